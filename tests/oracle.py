@@ -27,11 +27,11 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return v if digits is None else round(v, digits)
     if hasattr(v, "isoformat"):
         return v.isoformat()[:10]
-    if isinstance(v, (int,)) and not isinstance(v, bool):
-        return float(v) if digits is not None else v
+    if hasattr(v, "as_tuple"):
+        return float(v)
     return v
 
 
