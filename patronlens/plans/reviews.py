@@ -25,7 +25,7 @@ TRACKED_STEM = "love"
 @F.pandas_udf(T.StringType())
 def stem_terms(terms: pd.Series) -> pd.Series:
     """Porter2 stem of each (lower-case) term."""
-    return terms.map(porter2.stem)
+    return terms.map(porter2.stem, na_action="ignore")
 
 
 def token_rows(reviews: DataFrame, raw: bool = False) -> DataFrame:

@@ -165,3 +165,14 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clv_exact_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     clv = future_clv(spark, tables_dir)
     return exact_quantiles(clv, "clv", [0.25, 0.5, 0.75])
+
+
+def customer_sample_extract(spark: SparkSession, tables_dir: str, seed: int = 20160101) -> DataFrame:
+    """A tenth of customers with their whole history, written as CSV and read back."""
+    from patronlens.session import fresh_path
+
+    sample = src.sample_customers(read_table(spark, tables_dir, "purchases"), 0.10, seed)
+    path = fresh_path(spark, "customer-sample")
+    src.write_csv_extract(sample, path)
+    return (spark.read.schema(src.RAW_SCHEMA).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
