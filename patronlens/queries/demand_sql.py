@@ -73,6 +73,6 @@ FROM fits, (SELECT max(t) AS T FROM indexed) m, range(1, 6) h(r)
 DEMAND_CROSS_SECTION = MONTHLY + """
 SELECT customer_id, brand, customer_type, customer_state, count(*)::BIGINT AS num_periods,
        sum(num_trans)::BIGINT AS num_trans, avg(doses) AS mu_doses, sum(doses) AS total_doses,
-       min(t)::INTEGER AS first_t, max(t)::INTEGER AS last_t, arg_max(doses, t) AS last_doses
+       min(t)::INTEGER AS first_t, max(t)::INTEGER AS last_t, arg_max_null(doses, t) AS last_doses
 FROM indexed GROUP BY ALL
 """
