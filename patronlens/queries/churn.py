@@ -159,7 +159,7 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     values = _customers(spark, tables_dir).agg(
         F.percentile_approx("histvalue", probs, 10000).alias("v"))
     return values.select(F.posexplode("v").alias("i", "value")).select(
-        F.lit(probs).getItem(F.col("i")).alias("p"), "value")
+        F.element_at(F.lit(probs), F.col("i") + 1).alias("p"), "value")
 
 
 def clv_exact_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
