@@ -26,12 +26,15 @@ def _as_cols(order: Sequence[Column | str]) -> list[Column]:
 
 def cumulative_before(df: DataFrame, order: Sequence[Column | str],
                       weight: Column | str | None = None,
-                      out: str = "before", partitions: int | None = None) -> DataFrame:
+                      out: str = "before", partitions: int | None = None,
+                      total_out: str | None = None) -> DataFrame:
     """Add ``out`` = total weight of all rows strictly earlier in ``order``.
 
     With unit weights and a total order this is ``row_number() - 1``. The
     order should be total (end it with a unique key) so that the result does
-    not depend on how rows arrive.
+    not depend on how rows arrive. ``total_out`` adds the grand total weight
+    as a constant column; it is known from the per-range totals, so callers
+    need no second pass over the input to count it.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -52,15 +55,16 @@ def cumulative_before(df: DataFrame, order: Sequence[Column | str],
     offsets_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, _offset long")
     within = (Window.partitionBy(_PART).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (ranged.join(F.broadcast(offsets_df), _PART)
-            .withColumn(out, F.col("_offset") + F.coalesce(F.sum("_w").over(within), F.lit(0)))
-            .drop(_PART, "_offset", "_w"))
+    result = (ranged.join(F.broadcast(offsets_df), _PART)
+              .withColumn(out, F.col("_offset") + F.coalesce(F.sum("_w").over(within), F.lit(0)))
+              .drop(_PART, "_offset", "_w"))
+    return result.withColumn(total_out, F.lit(running).cast("long")) if total_out else result
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], out: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, total_out: str | None = None) -> DataFrame:
     """``row_number()`` over the whole table for a total ``order``."""
-    return (cumulative_before(df, order, None, _BEFORE, partitions)
+    return (cumulative_before(df, order, None, _BEFORE, partitions, total_out)
             .withColumn(out, (F.col(_BEFORE) + 1).cast("long")).drop(_BEFORE))
 
 
@@ -94,10 +98,8 @@ def tile_of(row_number: Column, n: Column, tiles: int) -> Column:
 def global_ntile(df: DataFrame, order: Sequence[Column | str], tiles: int,
                  out: str = "tile") -> DataFrame:
     """``ntile(tiles)`` over the whole table for a total ``order``."""
-    numbered = global_row_number(df, order, "_rn")
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return (numbered.crossJoin(F.broadcast(total))
-            .withColumn(out, tile_of(F.col("_rn"), F.col("_total"), tiles))
+    numbered = global_row_number(df, order, "_rn", total_out="_total")
+    return (numbered.withColumn(out, tile_of(F.col("_rn"), F.col("_total"), tiles))
             .drop("_rn", "_total"))
 
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,22 +230,27 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str],
     features = list(features)
     rows = (df.select(F.col(label).cast("double").alias("_label"),
                       *[F.col(c).cast("double").alias(c) for c in features]).dropna())
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(rows)
+    # IRLS passes over the rows once per iteration: keep them for the fit only.
+    assembled = (VectorAssembler(inputCols=features, outputCol="_features").transform(rows)
+                 .select("_label", "_features").persist(StorageLevel.MEMORY_AND_DISK))
     glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_features",
                                       labelCol="_label", maxIter=max_iter, tol=tol, regParam=0.0,
                                       fitIntercept=True)
-    model = glm.fit(assembled)
-    summary = model.summary
+    try:
+        model = glm.fit(assembled)
+        summary = model.summary
+        se = list(summary.coefficientStandardErrors)
+        deviance, null_deviance = float(summary.deviance), float(summary.nullDeviance)
+    finally:
+        assembled.unpersist()
     # MLlib lists the intercept last.
-    se = list(summary.coefficientStandardErrors)
     terms = [INTERCEPT] + features
     estimate = [float(model.intercept)] + [float(b) for b in model.coefficients]
     std_error = [se[-1]] + se[:-1]
     z_value = [b / s if s else None for b, s in zip(estimate, std_error)]
     p_value = [normal_two_sided_p(z) for z in z_value]
-    residual = float(summary.deviance)
     return LogisticFit(terms, estimate, std_error, z_value, p_value,
-                       float(summary.nullDeviance), residual, residual + 2.0 * len(terms))
+                       null_deviance, deviance, deviance + 2.0 * len(terms))
 
 
 def simple_trend_aggregates(x: str, y: str) -> list[Column]:

@@ -45,14 +45,18 @@ EXTRA_LIFE_WEEKS = 12
 WEEKLY_DISCOUNT = 0.05
 
 
-def weekly_panel(valid: DataFrame, period: str = "week") -> DataFrame:
+def weekly_panel(dated: DataFrame, period: str = "week") -> DataFrame:
     """One row per customer and active period: spend and item count.
 
     ``gross`` sums the non-null amounts (NULL when all are NULL); ``num_sku``
-    counts rows, i.e. items, not distinct products.
+    counts rows, i.e. items, not distinct products. Rows without a valid
+    ``purchase_day`` (NULL period) are dropped after the aggregation, by a
+    count of valid days that the optimizer cannot push below the parse.
     """
-    return (valid.groupBy("custKey", period)
-            .agg(F.sum("gross").alias("gross"), F.count(F.lit(1)).alias("num_sku")))
+    return (dated.groupBy("custKey", period)
+            .agg(F.sum("gross").alias("gross"), F.count(F.lit(1)).alias("num_sku"),
+                 F.count("purchase_day").alias("_valid_days"))
+            .where(F.col("_valid_days") > 0).drop("_valid_days"))
 
 
 def week_of_year_panel(valid: DataFrame) -> DataFrame:
@@ -158,13 +162,11 @@ def train_test_split(panel: DataFrame, share: float = 0.7, seed: int = 42,
     """
     order_key = unit_hash(seed, *[F.col(k) for k in keys])
     keyed = panel.withColumn("_u", order_key)
-    numbered = global_row_number(keyed, [F.col("_u")] + [F.col(k) for k in keys], "_rn")
+    numbered = global_row_number(keyed, [F.col("_u")] + [F.col(k) for k in keys], "_rn", total_out="_n")
     # Decimal arithmetic, so ceil(0.7 * 10) is 7 and not 8.
-    exact_share = F.lit(str(share)).cast("decimal(20,10)")
-    total = panel.agg(F.ceil(F.count(F.lit(1)).cast("decimal(38,0)") * exact_share).alias("_cut"))
-    return (numbered.crossJoin(F.broadcast(total))
-            .withColumn("split", F.when(F.col("_rn") <= F.col("_cut"), "train").otherwise("test"))
-            .drop("_u", "_rn", "_cut"))
+    cut = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)"))
+    return (numbered.withColumn("split", F.when(F.col("_rn") <= cut, "train").otherwise("test"))
+            .drop("_u", "_rn", "_n"))
 
 
 def fit_churn_model(split_panel: DataFrame, features=LOGIT_FEATURES) -> LogisticFit:

@@ -28,8 +28,8 @@ def churn_clv_job(spark: SparkSession, purchases: DataFrame, output_dir: str) ->
     Writes ``panel``, ``model``, ``metrics`` and ``customers``; returns the
     customer table (labels, remaining life, alive probability and CLV).
     """
-    valid = purchase_src.valid_purchases(purchases)
-    features = churn.training_panel(churn.customer_week_features(churn.weekly_panel(valid)))
+    dated = purchase_src.dated_purchases(purchases)
+    features = churn.training_panel(churn.customer_week_features(churn.weekly_panel(dated)))
     split = _stage(churn.train_test_split(features), f"{output_dir}/panel")
     fit = churn.fit_churn_model(split)
     fit.coefficients_frame(spark).write.mode("errorifexists").parquet(f"{output_dir}/model")

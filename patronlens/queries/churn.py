@@ -12,12 +12,12 @@ from patronlens.queries import read_table
 from patronlens.sources import purchases as src
 
 
-def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.valid_purchases(read_table(spark, tables_dir, "purchases"))
+def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return src.dated_purchases(read_table(spark, tables_dir, "purchases"))
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.customer_week_features(churn.weekly_panel(_valid(spark, tables_dir)))
+    return churn.customer_week_features(churn.weekly_panel(_dated(spark, tables_dir)))
 
 
 def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def purchases_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.weekly_panel(_valid(spark, tables_dir)).select(
+    return churn.weekly_panel(_dated(spark, tables_dir)).select(
         "custKey", "week", "gross", "num_sku")
 
 
 def purchases_week_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.week_of_year_panel(_valid(spark, tables_dir)).select(
+    return churn.week_of_year_panel(_dated(spark, tables_dir)).select(
         "custKey", "week_of_year", "gross", "num_sku")
 
 
@@ -150,8 +150,10 @@ def lifetime_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_weekly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (_valid(spark, tables_dir).groupBy("week")
-            .agg(F.approx_count_distinct("custKey", rsd=0.01).alias("customers")))
+    return (_dated(spark, tables_dir).groupBy("week")
+            .agg(F.approx_count_distinct("custKey", rsd=0.01).alias("customers"),
+                 F.count("purchase_day").alias("_valid_days"))
+            .where(F.col("_valid_days") > 0).drop("_valid_days"))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronlens.functions.dates import elapsed_week, month_start, parse_ymd, year_start
+from patronlens.functions.dates import elapsed_week, month_start, parse_ymd, with_ymd_day, year_start
 
 RAW_SCHEMA = T.StructType([
     T.StructField("custKey", T.LongType()),
@@ -32,7 +32,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t",
 
 def with_day(df: DataFrame) -> DataFrame:
     """Add ``purchase_day``: the parsed day, NULL when dtKey is invalid."""
-    return df.withColumn("purchase_day", parse_ymd(F.col("dtKey")))
+    return with_ymd_day(df, "dtKey", "purchase_day")
 
 
 def week_origin(valid: DataFrame) -> DataFrame:
@@ -53,10 +53,18 @@ def with_week(valid: DataFrame, origin: str | Column | None = None) -> DataFrame
     return valid.withColumn("week", elapsed_week(F.col("purchase_day"), d0))
 
 
+def dated_purchases(raw: DataFrame, origin: str | None = None) -> DataFrame:
+    """Every row with ``purchase_day`` and ``week``, both NULL for an invalid day.
+
+    Aggregations over this table drop the NULL-day group afterwards (see
+    ``weekly_panel``), which keeps the day parse to one evaluation per row.
+    """
+    return with_week(with_day(raw.select("custKey", "dtKey", "gross")), origin)
+
+
 def valid_purchases(raw: DataFrame, origin: str | None = None) -> DataFrame:
     """Rows with a valid day, with ``purchase_day`` and ``week``; repeats kept."""
-    dated = with_day(raw.select("custKey", "dtKey", "gross"))
-    return with_week(dated.where(F.col("purchase_day").isNotNull()), origin)
+    return dated_purchases(raw, origin).where(F.col("purchase_day").isNotNull())
 
 
 def split_purchases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,8 +98,9 @@ def load_purchases(spark: SparkSession, extract_path: str, output_path: str,
 
 def purchases_profile(raw: DataFrame) -> DataFrame:
     """Shape and date range of the raw extract, every row counted."""
-    day = parse_ymd(F.col("dtKey"))
-    return raw.agg(
+    dated = with_day(raw)
+    day = F.col("purchase_day")
+    return dated.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.lit(len(raw.columns)).cast("int").alias("n_columns"),
         F.count_distinct("custKey").alias("n_customers"),

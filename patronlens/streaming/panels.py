@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.functions.text import word_tokens
+from patronlens.plans.churn import weekly_panel
 from patronlens.plans.demand import PANEL_KEYS
 from patronlens.plans.reviews import TRACKED_STEM, stem_terms
 from patronlens.session import ensure_checkpoint_dir, ship_package
@@ -56,9 +57,7 @@ def purchases_weekly_stream(spark: SparkSession, landing_dir: str, table_path: s
     The week origin is fixed, since a stream cannot wait for its earliest day.
     """
     rows = spark.readStream.schema(purchase_src.RAW_SCHEMA).parquet(landing_dir)
-    valid = purchase_src.valid_purchases(rows, origin)
-    panel = valid.groupBy("custKey", "week").agg(F.sum("gross").alias("gross"),
-                                                 F.count(F.lit(1)).alias("num_sku"))
+    panel = weekly_panel(purchase_src.dated_purchases(rows, origin))
     return _run(panel, upsert_null_safe(table_path, ["custKey", "week"], "week"),
                 checkpoint_path, available_now)
 
