@@ -27,7 +27,7 @@ def _as_cols(order: Sequence[Column | str]) -> list[Column]:
 def cumulative_before(df: DataFrame, order: Sequence[Column | str],
                       weight: Column | str | None = None,
                       out: str = "before", partitions: int | None = None,
-                      total_out: str | None = None) -> DataFrame:
+                      total_out: str | None = None, bucket: Column | None = None) -> DataFrame:
     """Add ``out`` = total weight of all rows strictly earlier in ``order``.
 
     With unit weights and a total order this is ``row_number() - 1``. The
@@ -35,6 +35,11 @@ def cumulative_before(df: DataFrame, order: Sequence[Column | str],
     not depend on how rows arrive. ``total_out`` adds the grand total weight
     as a constant column; it is known from the per-range totals, so callers
     need no second pass over the input to count it.
+
+    ``bucket`` is an optional integer expression that never decreases along
+    ``order`` (for a key spread uniformly over [0, 1), ``floor(key * n)``).
+    It replaces the sampled range boundaries, so the input is computed once
+    instead of once for sampling and once for the shuffle.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -42,9 +47,12 @@ def cumulative_before(df: DataFrame, order: Sequence[Column | str],
     w_col = F.lit(1).cast("long") if weight is None else (
         F.col(weight) if isinstance(weight, str) else weight).cast("long")
     n_parts = partitions or shuffle_partitions(spark)
-    ranged = (df.withColumn("_w", w_col)
-              .repartitionByRange(n_parts, *order_cols)
-              .withColumn(_PART, F.spark_partition_id()))
+    if bucket is not None:
+        ranged = df.withColumn("_w", w_col).withColumn(_PART, bucket.cast("int"))
+    else:
+        ranged = (df.withColumn("_w", w_col)
+                  .repartitionByRange(n_parts, *order_cols)
+                  .withColumn(_PART, F.spark_partition_id()))
     ranged = ranged.checkpoint(eager=True)
     # One row per range partition: bounded by the partition count, not the data.
     totals = sorted(ranged.groupBy(_PART).agg(F.sum("_w").alias("t")).collect())
@@ -62,9 +70,10 @@ def cumulative_before(df: DataFrame, order: Sequence[Column | str],
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], out: str = "row_number",
-                      partitions: int | None = None, total_out: str | None = None) -> DataFrame:
+                      partitions: int | None = None, total_out: str | None = None,
+                      bucket: Column | None = None) -> DataFrame:
     """``row_number()`` over the whole table for a total ``order``."""
-    return (cumulative_before(df, order, None, _BEFORE, partitions, total_out)
+    return (cumulative_before(df, order, None, _BEFORE, partitions, total_out, bucket)
             .withColumn(out, (F.col(_BEFORE) + 1).cast("long")).drop(_BEFORE))
 
 

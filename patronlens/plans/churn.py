@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.dates import week_of_year
 from patronlens.operators.ranking import global_row_number
 from patronlens.operators.regression import LogisticFit, fit_logistic
+from patronlens.session import shuffle_partitions
 from patronlens.sources.purchases import unit_hash
 
 
@@ -162,7 +163,11 @@ def train_test_split(panel: DataFrame, share: float = 0.7, seed: int = 42,
     """
     order_key = unit_hash(seed, *[F.col(k) for k in keys])
     keyed = panel.withColumn("_u", order_key)
-    numbered = global_row_number(keyed, [F.col("_u")] + [F.col(k) for k in keys], "_rn", total_out="_n")
+    # The hash is uniform on [0, 1), so equal-width slices of it are ranges of
+    # the order with no sampling pass.
+    slices = F.floor(F.col("_u") * shuffle_partitions(panel.sparkSession))
+    numbered = global_row_number(keyed, [F.col("_u")] + [F.col(k) for k in keys], "_rn",
+                                 total_out="_n", bucket=slices)
     # Decimal arithmetic, so ceil(0.7 * 10) is 7 and not 8.
     cut = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)"))
     return (numbered.withColumn("split", F.when(F.col("_rn") <= cut, "train").otherwise("test"))

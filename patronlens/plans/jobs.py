@@ -29,7 +29,8 @@ def churn_clv_job(spark: SparkSession, purchases: DataFrame, output_dir: str) ->
     customer table (labels, remaining life, alive probability and CLV).
     """
     dated = purchase_src.dated_purchases(purchases)
-    features = churn.training_panel(churn.customer_week_features(churn.weekly_panel(dated)))
+    features = churn.training_panel(churn.customer_week_features(
+        churn.weekly_panel(dated), purchase_src.latest_week(purchases)))
     split = _stage(churn.train_test_split(features), f"{output_dir}/panel")
     fit = churn.fit_churn_model(split)
     fit.coefficients_frame(spark).write.mode("errorifexists").parquet(f"{output_dir}/model")

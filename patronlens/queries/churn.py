@@ -17,7 +17,8 @@ def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.customer_week_features(churn.weekly_panel(_dated(spark, tables_dir)))
+    raw = read_table(spark, tables_dir, "purchases")
+    return churn.customer_week_features(churn.weekly_panel(src.dated_purchases(raw)), src.latest_week(raw))
 
 
 def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,9 +35,26 @@ def with_day(df: DataFrame) -> DataFrame:
     return with_ymd_day(df, "dtKey", "purchase_day")
 
 
-def week_origin(valid: DataFrame) -> DataFrame:
+def calendar_bounds(dated: DataFrame) -> DataFrame:
+    """One-row table: ``_d0``, 1 January of the earliest valid day's year, and
+    ``today``, the week of the latest valid day (the largest week present).
+
+    Both come from one min/max aggregate over ``purchase_day``, so the week
+    origin and the latest week cost a single small scan together.
+    """
+    first_last = dated.agg(F.min("purchase_day").alias("_first"), F.max("purchase_day").alias("_last"))
+    d0 = year_start(F.col("_first"))
+    return first_last.select(d0.alias("_d0"), elapsed_week(F.col("_last"), d0).alias("today"))
+
+
+def week_origin(dated: DataFrame) -> DataFrame:
     """One-row table: 1 January of the year of the earliest valid day."""
-    return valid.agg(year_start(F.min("purchase_day")).alias("_d0"))
+    return calendar_bounds(dated).select("_d0")
+
+
+def latest_week(raw: DataFrame) -> DataFrame:
+    """One-row table with ``today``, the largest week of the raw purchases."""
+    return calendar_bounds(with_day(raw.select("dtKey"))).select("today")
 
 
 def with_week(valid: DataFrame, origin: str | Column | None = None) -> DataFrame:
