@@ -94,8 +94,7 @@ def review_mining_job(spark: SparkSession, raw_reviews: DataFrame, stop_terms: D
     """
     table = _stage(review_src.review_table(raw_reviews), f"{output_dir}/reviews")
     stems = _stage(reviews.stemmed_terms(reviews.document_terms(table, stop_terms)), f"{output_dir}/stems")
-    reviews.term_trend(table, reviews.document_length(table), reviews.term_count(table, stems)).write.parquet(
-        f"{output_dir}/term_trend")
+    reviews.term_trend(table, stems).write.parquet(f"{output_dir}/term_trend")
     model = _stage(reviews.naive_bayes_fit(table, stems), f"{output_dir}/nb_model")
     reviews.naive_bayes_predict(table, stems, model).write.parquet(f"{output_dir}/sentiment")
     reviews.product_positive_share(table).write.parquet(f"{output_dir}/product_share")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from patronlens.functions import porter2
 from patronlens.functions.text import raw_tokens, word_tokens
-from patronlens.session import ship_package
+from patronlens.session import ensure_checkpoint_dir, ship_package
 
 POSITIVE_RATING = 4.0
 TARGET_RATING = 1.0
@@ -48,9 +48,18 @@ def document_terms(reviews: DataFrame, stop_terms: DataFrame, raw: bool = False)
 
 
 def stem_vocabulary(terms: DataFrame) -> DataFrame:
-    """Distinct terms with their stems: the only rows Python sees."""
-    ship_package(terms.sparkSession)
-    return terms.select("term").distinct().withColumn("stem", stem_terms(F.col("term")))
+    """Distinct terms with their stems: the only rows Python sees.
+
+    The table is written to the checkpoint folder before use. That keeps
+    the optimizer from inferring a predicate on the stem (say, one tracked
+    stem) and pushing the stemmer through the join onto every token row,
+    and a retried task reads the stored stems instead of rerunning Python.
+    """
+    spark = terms.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    vocab = terms.select("term").distinct().withColumn("stem", stem_terms(F.col("term")))
+    return vocab.checkpoint(eager=True)
 
 
 def stemmed_terms(doc_terms: DataFrame) -> DataFrame:
@@ -75,12 +84,20 @@ def top_stems(stems: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "stem", "count")
 
 
-def term_trend(reviews: DataFrame, lengths: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per review date: hits of the stem over all tokens written that day."""
-    per_review = (reviews.select("review_id", "date").join(lengths, "review_id")
-                  .join(counts, "review_id"))
-    return (per_review.groupBy("date")
-            .agg(F.sum("count").cast("long").alias("hits"), F.sum("n_tokens").cast("long").alias("total"))
+def term_trend(reviews: DataFrame, stems: DataFrame, stem: str = TRACKED_STEM) -> DataFrame:
+    """Per review date: hits of the stem over all tokens written that day.
+
+    Each review contributes its token count (stop words included) and its
+    count of the stem; both are summed per date, so the share is a ratio of
+    sums. Date and token count come from one projection of the review row.
+    """
+    per_review = reviews.select(
+        "review_id", "date", F.size(word_tokens(F.col("text"))).cast("long").alias("n_tokens"))
+    hits = stems.where(F.col("stem") == stem).select("review_id", F.col("count").alias("_c"))
+    return (per_review.join(hits, "review_id", "left")
+            .groupBy("date")
+            .agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("hits"),
+                 F.sum("n_tokens").cast("long").alias("total"))
             .withColumn("pct", F.try_divide(F.col("hits").cast("double"),
                                             F.when(F.col("total") > 0, F.col("total")))))
 

@@ -60,7 +60,7 @@ def top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews, stems = _stems(spark, tables_dir)
-    return plan.term_trend(reviews, plan.document_length(reviews), plan.term_count(reviews, stems))
+    return plan.term_trend(reviews, stems)
 
 
 def term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

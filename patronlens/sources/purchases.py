@@ -35,39 +35,44 @@ def with_day(df: DataFrame) -> DataFrame:
     return with_ymd_day(df, "dtKey", "purchase_day")
 
 
-def calendar_bounds(dated: DataFrame) -> DataFrame:
+def calendar_bounds(rows: DataFrame) -> DataFrame:
     """One-row table: ``_d0``, 1 January of the earliest valid day's year, and
     ``today``, the week of the latest valid day (the largest week present).
 
-    Both come from one min/max aggregate over ``purchase_day``, so the week
-    origin and the latest week cost a single small scan together.
+    Only the distinct ``dtKey`` texts are parsed: a purchase day takes one of
+    a few thousand values however many rows there are, so the map-side
+    distinct leaves almost nothing to parse, and the rows themselves are
+    parsed once, in the pass that aggregates them. Week origin and latest
+    week come from this same subtree, so a plan that needs both computes it
+    once (Spark reuses the exchange).
     """
-    first_last = dated.agg(F.min("purchase_day").alias("_first"), F.max("purchase_day").alias("_last"))
+    days = with_day(rows.select("dtKey").distinct())
+    first_last = days.agg(F.min("purchase_day").alias("_first"), F.max("purchase_day").alias("_last"))
     d0 = year_start(F.col("_first"))
     return first_last.select(d0.alias("_d0"), elapsed_week(F.col("_last"), d0).alias("today"))
 
 
-def week_origin(dated: DataFrame) -> DataFrame:
+def week_origin(rows: DataFrame) -> DataFrame:
     """One-row table: 1 January of the year of the earliest valid day."""
-    return calendar_bounds(dated).select("_d0")
+    return calendar_bounds(rows).select("_d0")
 
 
-def latest_week(raw: DataFrame) -> DataFrame:
-    """One-row table with ``today``, the largest week of the raw purchases."""
-    return calendar_bounds(with_day(raw.select("dtKey"))).select("today")
+def latest_week(rows: DataFrame) -> DataFrame:
+    """One-row table with ``today``, the largest week of the purchases."""
+    return calendar_bounds(rows).select("today")
 
 
-def with_week(valid: DataFrame, origin: str | Column | None = None) -> DataFrame:
+def with_week(dated: DataFrame, origin: str | Column | None = None) -> DataFrame:
     """Add ``week``: 7-day blocks from the origin, week 1 holding the origin.
 
     Without an explicit origin it is 1 January of the earliest valid day's
     year, attached as a broadcast one-row table.
     """
     if origin is None:
-        return (valid.crossJoin(F.broadcast(week_origin(valid)))
+        return (dated.crossJoin(F.broadcast(week_origin(dated)))
                 .withColumn("week", elapsed_week(F.col("purchase_day"), F.col("_d0"))).drop("_d0"))
     d0 = F.to_date(F.lit(origin)) if isinstance(origin, str) else origin
-    return valid.withColumn("week", elapsed_week(F.col("purchase_day"), d0))
+    return dated.withColumn("week", elapsed_week(F.col("purchase_day"), d0))
 
 
 def dated_purchases(raw: DataFrame, origin: str | None = None) -> DataFrame:
@@ -87,7 +92,7 @@ def valid_purchases(raw: DataFrame, origin: str | None = None) -> DataFrame:
 def split_purchases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed purchases and quarantined rows (invalid day, unchanged)."""
     dated = with_day(raw)
-    valid = with_week(dated.where(F.col("purchase_day").isNotNull()))
+    valid = with_week(dated).where(F.col("purchase_day").isNotNull())
     typed = valid.select(
         "custKey", "purchase_day",
         F.year("purchase_day").alias("year"), F.month("purchase_day").alias("month"),
