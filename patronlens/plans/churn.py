@@ -272,6 +272,29 @@ def alive_probability(panel: DataFrame, fit: LogisticFit) -> DataFrame:
             .select("custKey", "last_week", F.when(F.col("_s").isNotNull(), rescaled).alias("alive")))
 
 
+def tenure_band(lifetime: Column) -> Column:
+    """Customer lifetime in weeks as a band: one week, a quarter, a year, two years, longer."""
+    return (F.when(lifetime <= 1, "1 week").when(lifetime <= 13, "2-13 weeks")
+            .when(lifetime <= 52, "14-52 weeks").when(lifetime <= 104, "53-104 weeks")
+            .otherwise("105+ weeks"))
+
+
+def clv_by_segment(customers: DataFrame, clv: DataFrame, z: float = BAND_Z) -> DataFrame:
+    """Future value summed and averaged per adaptive churn label and tenure band.
+
+    ``customers`` is the customer table, ``clv`` the per-customer future
+    value. ``valued`` counts customers with a value; the mean is over them.
+    Historical value is summed beside it, so a retention team sees what each
+    segment has spent and what it is still expected to spend.
+    """
+    joined = customers.select("custKey", "lifetime", "histvalue", adaptive_label(z).alias("churned")).join(
+        clv.select("custKey", "clv"), "custKey", "left")
+    return (joined.groupBy("churned", tenure_band(F.col("lifetime")).alias("tenure_band"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.count("clv").alias("valued"),
+                 F.sum("clv").alias("total_clv"), F.avg("clv").alias("mean_clv"),
+                 F.sum("histvalue").alias("total_histvalue")))
+
+
 def discounted_value(m: Column, n: Column, p: Column, d: float = WEEKLY_DISCOUNT) -> Column:
     """Sum over t = 1..n of m / g^t with g = (1 + d)(1 + p); 0 when n = 0.
 

@@ -125,3 +125,23 @@ def last_quantity_model(section: DataFrame) -> LinearFit:
     rows = section.where(F.col("last_doses") > -1).withColumn("_y", F.log1p("last_doses"))
     return fit_ols(rows, "_y", ["num_periods", "num_trans", "mu_doses", "last_t", "first_t"],
                    ["brand", "customer_type"])
+
+
+def brand_share_trend(indexed: DataFrame) -> DataFrame:
+    """Each brand's share of all doses per month with sales, and its linear trend.
+
+    share = brand doses / all doses of the month (NULL when the month's total
+    is 0 or unknown). The trend regresses share on the period index over the
+    brand's own months, so a brand that gains share grows faster than the
+    market. Brand-month rows are few (brands x months); the trend is a
+    window over the brand, so no second aggregation is joined back.
+    """
+    per = indexed.groupBy("brand", "month", "t").agg(F.sum("doses").alias("doses"))
+    market = per.groupBy("month").agg(F.sum("doses").alias("market_doses"))
+    brand = Window.partitionBy("brand")
+    shares = per.join(market, "month").withColumn(
+        "share", F.try_divide(F.col("doses"), F.when(F.col("market_doses") != 0, F.col("market_doses"))))
+    return (shares
+            .withColumn("share_slope", F.regr_slope("share", "t").over(brand))
+            .withColumn("share_intercept", F.regr_intercept("share", "t").over(brand))
+            .select("brand", "month", "t", "doses", "market_doses", "share", "share_slope", "share_intercept"))

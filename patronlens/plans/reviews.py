@@ -206,3 +206,18 @@ def exact_small_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01,
              .groupBy(key).agg(F.count(value).alias("_exact")))
     return (approx.join(exact, key, "left")
             .select(key, F.coalesce("_exact", "_est").cast("long").alias("reviewers")))
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: reviews, distinct products, rated reviews, mean rating and
+    the first and last review date, to tell heavy reviewers from one-off ones
+    before sentiment work. The distinct product count is aggregated on
+    (reviewer, product) first, so a prolific reviewer is split over tasks.
+    """
+    return reviews.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_distinct("sku").alias("n_products"),
+        F.count("overall").alias("n_rated"),
+        F.avg("overall").alias("mean_rating"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"))

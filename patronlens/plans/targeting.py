@@ -103,3 +103,23 @@ def segment_roi(quintiles: DataFrame, budget_rows: DataFrame, audience_value: fl
             .withColumn("value", F.lit(audience_value).cast("double"))
             .withColumn("roi", roi).withColumn("roi_pct", F.col("roi") * 100)
             .select("customers", "value", "spend", "roi", "roi_pct"))
+
+
+def uplift_by_decile(customers: DataFrame) -> DataFrame:
+    """Per income decile: the ad's true mean effect beside the observed uplift.
+
+    The campaign records both potential cart totals, so the true effect
+    Y1 - Y0 is known for every customer. Next to its mean stands what a plain
+    comparison of observed cart totals between assigned and unassigned
+    customers reports; where the two differ, the assignment was not random
+    within the decile or the outcome models would be misled. Customers with
+    no decile form a group of their own.
+    """
+    assigned = F.col("ASSIGNED_DISPLAY_AD") == 1
+    return (customers.groupBy(F.col("ESTIMATED_INCOME_DECILE").alias("decile"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg(F.col("CART_TOTAL_Y1") - F.col("CART_TOTAL_Y0")).alias("mean_effect"),
+                 F.count_if(assigned).alias("n_assigned"),
+                 F.avg(F.when(assigned, F.col("CART_TOTAL"))).alias("mean_assigned"),
+                 F.avg(F.when(~assigned, F.col("CART_TOTAL"))).alias("mean_control"))
+            .withColumn("observed_uplift", F.col("mean_assigned") - F.col("mean_control")))

@@ -179,3 +179,12 @@ def customer_sample_extract(spark: SparkSession, tables_dir: str, seed: int = 20
     src.write_csv_extract(sample, path)
     return (spark.read.schema(src.RAW_SCHEMA).option("header", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def clv_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Future and historical value per adaptive churn label and tenure band."""
+    split, fit = _model(spark, tables_dir)
+    customers = churn.remaining_lifetime(churn.customer_table(split))
+    clv = churn.future_clv(customers, churn.alive_probability(split, fit))
+    return churn.clv_by_segment(customers, clv).select(
+        "churned", "tenure_band", "customers", "valued", "total_clv", "mean_clv", "total_histvalue")

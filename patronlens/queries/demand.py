@@ -92,3 +92,8 @@ def brand_monthly_smooth(spark: SparkSession, tables_dir: str) -> DataFrame:
     smooth = loess_smooth(monthly, ["brand"], "_day", "doses", span=0.3)
     return smooth.select("brand", "point", F.date_from_unix_date(F.round("x").cast("int")).alias("month"),
                          "fit", "se", "lower", "upper")
+
+
+def brand_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of all doses per brand with the linear trend of that share."""
+    return demand.brand_share_trend(_indexed(spark, tables_dir))

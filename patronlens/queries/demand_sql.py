@@ -76,3 +76,17 @@ SELECT customer_id, brand, customer_type, customer_state, count(*)::BIGINT AS nu
        min(t)::INTEGER AS first_t, max(t)::INTEGER AS last_t, arg_max_null(doses, t) AS last_doses
 FROM indexed GROUP BY ALL
 """
+
+BRAND_SHARE_TREND = MONTHLY + """
+, per AS (SELECT brand, month, t, sum(doses) AS doses FROM indexed GROUP BY brand, month, t)
+, market AS (SELECT month, sum(doses) AS market_doses FROM per GROUP BY month)
+, shares AS (
+    SELECT p.brand, p.month, p.t, p.doses, m.market_doses,
+           CASE WHEN m.market_doses <> 0 THEN p.doses / m.market_doses END AS share
+    FROM per p JOIN market m USING (month)
+)
+SELECT brand, month, t, doses, market_doses, share,
+       regr_slope(share, t) OVER (PARTITION BY brand) AS share_slope,
+       regr_intercept(share, t) OVER (PARTITION BY brand) AS share_intercept
+FROM shares
+"""

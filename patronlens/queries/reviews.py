@@ -122,3 +122,9 @@ def product_mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_product_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "product_reviews")
     return plan.exact_small_distinct(raw, "asin", "reviewerID")
+
+
+def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews, products, ratings and active dates per reviewer."""
+    return plan.reviewer_activity(_reviews(spark, tables_dir)).select(
+        "reviewer_id", "n_reviews", "n_products", "n_rated", "mean_rating", "first_date", "last_date")

@@ -58,3 +58,10 @@ PRODUCT_POSITIVE_SHARE = REVIEWS + """
 SELECT sku, pos, tot, pos / tot::DOUBLE AS pct, (rank() OVER (ORDER BY pos / tot::DOUBLE))::INTEGER AS rank
 FROM shares
 """
+
+REVIEWER_ACTIVITY = REVIEWS + """
+SELECT reviewer_id, count(*)::BIGINT AS n_reviews, count(DISTINCT sku)::BIGINT AS n_products,
+       count(overall)::BIGINT AS n_rated, avg(overall) AS mean_rating,
+       min(date) AS first_date, max(date) AS last_date
+FROM reviews GROUP BY reviewer_id
+"""

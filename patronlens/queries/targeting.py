@@ -57,3 +57,9 @@ def segment_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     quintiles = _quintiles(spark, tables_dir)
     value = plan.target_group_mean(plan.target_top_quintile(quintiles)).estimate[0]
     return plan.segment_roi(quintiles, plan.budget_allocation(quintiles), value)
+
+
+def uplift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True mean ad effect and observed assigned-minus-control uplift per income decile."""
+    return plan.uplift_by_decile(_customers(spark, tables_dir)).select(
+        "decile", "n", "mean_effect", "n_assigned", "mean_assigned", "mean_control", "observed_uplift")

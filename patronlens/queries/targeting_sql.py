@@ -4,3 +4,15 @@ TREATMENT_EFFECT = """
 SELECT DISTINCT CUSTID, CART_TOTAL_Y0, CART_TOTAL_Y1, CART_TOTAL_Y1 - CART_TOTAL_Y0 AS cart_effect
 FROM ad_campaign
 """
+
+UPLIFT_BY_DECILE = """
+WITH customers AS (SELECT DISTINCT * FROM ad_campaign)
+SELECT ESTIMATED_INCOME_DECILE AS decile, count(*)::BIGINT AS n,
+       avg(CART_TOTAL_Y1 - CART_TOTAL_Y0) AS mean_effect,
+       count(*) FILTER (WHERE ASSIGNED_DISPLAY_AD = 1)::BIGINT AS n_assigned,
+       avg(CART_TOTAL) FILTER (WHERE ASSIGNED_DISPLAY_AD = 1) AS mean_assigned,
+       avg(CART_TOTAL) FILTER (WHERE ASSIGNED_DISPLAY_AD <> 1) AS mean_control,
+       avg(CART_TOTAL) FILTER (WHERE ASSIGNED_DISPLAY_AD = 1)
+         - avg(CART_TOTAL) FILTER (WHERE ASSIGNED_DISPLAY_AD <> 1) AS observed_uplift
+FROM customers GROUP BY ESTIMATED_INCOME_DECILE
+"""
