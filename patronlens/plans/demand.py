@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronlens.functions.distributions import t_two_sided_p
-from patronlens.operators.ranking import competition_rank, global_row_number
+from patronlens.operators.ranking import competition_rank
 from patronlens.operators.regression import LinearFit, finish_simple_trend, fit_ols, simple_trend_aggregates
 from patronlens.session import ship_package
 from patronlens.sources.sales import normalise
@@ -42,10 +42,15 @@ def busiest_series(sales: DataFrame) -> DataFrame:
 
 
 def month_index(monthly: DataFrame) -> DataFrame:
-    """``month`` → ``t``: rank among the months with any sales, 1 for the earliest."""
+    """``month`` → ``t``: rank among the months with any sales, 1 for the earliest.
+
+    The distinct months are bounded by the calendar (twelve per year of
+    history), not by the data volume, so one ordered window over them is
+    cheap; the months come from the monthly panel's own aggregation, whose
+    shuffle the plan shares with the panel itself.
+    """
     months = monthly.select("month").distinct()
-    return (global_row_number(months, [F.col("month")], "t")
-            .select("month", F.col("t").cast("int").alias("t")))
+    return months.select("month", F.row_number().over(Window.orderBy("month")).cast("int").alias("t"))
 
 
 def with_period_index(monthly: DataFrame) -> DataFrame:
