@@ -44,6 +44,8 @@ LOGIT_FEATURES = ("timelag", "lifetime_seq", "gross")
 PROBABILITY_CUT = 0.023
 EXTRA_LIFE_WEEKS = 12
 WEEKLY_DISCOUNT = 0.05
+# Width of an entry cohort in weeks: a quarter of a year.
+COHORT_WEEKS = 13
 
 
 def weekly_panel(dated: DataFrame, period: str = "week") -> DataFrame:
@@ -272,6 +274,26 @@ def alive_probability(panel: DataFrame, fit: LogisticFit) -> DataFrame:
             .select("custKey", "last_week", F.when(F.col("_s").isNotNull(), rescaled).alias("alive")))
 
 
+def cohort_retention(features: DataFrame, block: int = COHORT_WEEKS) -> DataFrame:
+    """Share of each entry cohort active a given number of weeks after entry.
+
+    A customer's cohort is the ``block``-week slice of the week scale that
+    holds its first active week (cohort 1 starts at week 1). Every active
+    week adds the customer at ``offset_weeks = week - first_week``; offsets
+    where no one of the cohort bought, or that lie beyond the data, have no
+    row. Each customer is active at offset 0 exactly once, so the cohort's
+    size is its offset-0 count: a window over the small (cohort, offset)
+    table instead of a second aggregation joined back.
+    """
+    rows = features.select(
+        (F.floor((F.col("first_week") - 1) / block) + 1).cast("int").alias("cohort"),
+        (F.col("week") - F.col("first_week")).cast("int").alias("offset_weeks"))
+    counts = rows.groupBy("cohort", "offset_weeks").agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("offset_weeks") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("active") / F.col("cohort_size").cast("double")))
+
+
 def tenure_band(lifetime: Column) -> Column:
     """Customer lifetime in weeks as a band: one week, a quarter, a year, two years, longer."""
     return (F.when(lifetime <= 1, "1 week").when(lifetime <= 13, "2-13 weeks")

@@ -188,3 +188,9 @@ def clv_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     clv = churn.future_clv(customers, churn.alive_probability(split, fit))
     return churn.clv_by_segment(customers, clv).select(
         "churned", "tenure_band", "customers", "valued", "total_clv", "mean_clv", "total_histvalue")
+
+
+def churn_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each 13-week entry cohort still buying n weeks after entry."""
+    return churn.cohort_retention(_features(spark, tables_dir)).select(
+        "cohort", "offset_weeks", "active", "cohort_size", "retention")

@@ -152,3 +152,17 @@ SELECT count(*)::BIGINT AS n, min(histvalue) AS min_value, quantile_cont(histval
        quantile_cont(histvalue, 0.75) AS q3, max(histvalue) AS max_value
 FROM customers
 """
+
+CHURN_COHORT_RETENTION = VALID_WEEKS + """
+, cohort_rows AS (
+    SELECT (floor((entry_week - 1) / 13) + 1)::INTEGER AS cohort, (week - entry_week)::INTEGER AS offset_weeks
+    FROM gaps
+), counts AS (
+    SELECT cohort, offset_weeks, count(*)::BIGINT AS active FROM cohort_rows GROUP BY cohort, offset_weeks
+), sized AS (
+    SELECT *, max(CASE WHEN offset_weeks = 0 THEN active END) OVER (PARTITION BY cohort) AS cohort_size
+    FROM counts
+)
+SELECT cohort, offset_weeks, active, cohort_size::BIGINT AS cohort_size, active / cohort_size::DOUBLE AS retention
+FROM sized
+"""
