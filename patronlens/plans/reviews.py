@@ -221,3 +221,20 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
         F.avg("overall").alias("mean_rating"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
+
+
+def rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per product and review month: reviews, rated reviews and mean rating,
+    with the product's linear trend of mean rating per month.
+
+    Months are numbered year * 12 + month, so the slope is rating points per
+    month. Reviews without a valid date form a NULL month that the trend
+    skips. A product has at most one row per month, so the trend is a window
+    over the product rather than an aggregate joined back.
+    """
+    monthly = reviews.groupBy("sku", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count("overall").alias("n_rated"),
+        F.avg("overall").alias("mean_rating"))
+    month_number = (F.year("month") * 12 + F.month("month")).cast("double")
+    return monthly.withColumn("rating_slope",
+                              F.regr_slope("mean_rating", month_number).over(Window.partitionBy("sku")))

@@ -128,3 +128,9 @@ def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews, products, ratings and active dates per reviewer."""
     return plan.reviewer_activity(_reviews(spark, tables_dir)).select(
         "reviewer_id", "n_reviews", "n_products", "n_rated", "mean_rating", "first_date", "last_date")
+
+
+def review_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly review count and mean rating per product, with its rating trend."""
+    return plan.rating_trend(_reviews(spark, tables_dir)).select(
+        "sku", "month", "n_reviews", "n_rated", "mean_rating", "rating_slope")

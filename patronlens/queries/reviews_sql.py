@@ -65,3 +65,14 @@ SELECT reviewer_id, count(*)::BIGINT AS n_reviews, count(DISTINCT sku)::BIGINT A
        min(date) AS first_date, max(date) AS last_date
 FROM reviews GROUP BY reviewer_id
 """
+
+REVIEW_RATING_TREND = REVIEWS + """
+, monthly AS (
+    SELECT sku, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS n_reviews,
+           count(overall)::BIGINT AS n_rated, avg(overall) AS mean_rating
+    FROM reviews GROUP BY ALL
+)
+SELECT sku, month, n_reviews, n_rated, mean_rating,
+       regr_slope(mean_rating, (year(month) * 12 + month(month))::DOUBLE) OVER (PARTITION BY sku) AS rating_slope
+FROM monthly
+"""
