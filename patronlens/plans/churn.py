@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronlens.functions.aggregates import null_aware_sum
 from patronlens.functions.dates import week_of_year
 from patronlens.operators.ranking import global_row_number
 from patronlens.operators.regression import LogisticFit, fit_logistic
@@ -48,16 +49,19 @@ WEEKLY_DISCOUNT = 0.05
 COHORT_WEEKS = 13
 
 
-def weekly_panel(dated: DataFrame, period: str = "week") -> DataFrame:
+def weekly_panel(dated: DataFrame, period: str = "week", skip_nulls: bool = True) -> DataFrame:
     """One row per customer and active period: spend and item count.
 
-    ``gross`` sums the non-null amounts (NULL when all are NULL); ``num_sku``
-    counts rows, i.e. items, not distinct products. Rows without a valid
-    ``purchase_day`` (NULL period) are dropped after the aggregation, by a
-    count of valid days that the optimizer cannot push below the parse.
+    ``gross`` sums the non-null amounts (NULL when all are NULL); with
+    ``skip_nulls=False`` one missing amount makes the week's spend NULL, as a
+    sum without NULL removal does. ``num_sku`` counts rows, i.e. items, not
+    distinct products. Rows without a valid ``purchase_day`` (NULL period)
+    are dropped after the aggregation, by a count of valid days that the
+    optimizer cannot push below the parse.
     """
     return (dated.groupBy("custKey", period)
-            .agg(F.sum("gross").alias("gross"), F.count(F.lit(1)).alias("num_sku"),
+            .agg(null_aware_sum("gross", skip_nulls).alias("gross"),
+                 F.count(F.lit(1)).alias("num_sku"),
                  F.count("purchase_day").alias("_valid_days"))
             .where(F.col("_valid_days") > 0).drop("_valid_days"))
 
@@ -73,14 +77,20 @@ def latest_week(panel: DataFrame) -> DataFrame:
     return panel.agg(F.max("week").cast("int").alias("today"))
 
 
-def customer_week_features(panel: DataFrame, today: DataFrame | None = None) -> DataFrame:
+def customer_week_features(panel: DataFrame, today: DataFrame | int | None = None) -> DataFrame:
     """Panel rows with every per-customer feature, on one partitioning.
 
     Adds purchase_seq, entry_week, lifetime_seq and timelag (row features),
     and first_week, last_week, lifetime, npurchases, currentperiod,
     muperiod, sdperiod, mupurchase and histvalue (customer features).
+    ``today`` is the week churn is judged at: a one-row table with column
+    ``today``, a week number (to judge as of a chosen week), or by default
+    the latest week of the panel.
     """
-    today = latest_week(panel) if today is None else today
+    if today is None:
+        today = latest_week(panel)
+    elif isinstance(today, int):
+        today = panel.sparkSession.range(1).select(F.lit(today).cast("int").alias("today"))
     gap = F.col("week") - F.lag("week").over(_customer_by_week())
     stage = (panel
              .withColumn("purchase_seq", F.row_number().over(_customer_by_week()).cast("int"))
@@ -317,24 +327,34 @@ def clv_by_segment(customers: DataFrame, clv: DataFrame, z: float = BAND_Z) -> D
                  F.sum("histvalue").alias("total_histvalue")))
 
 
-def discounted_value(m: Column, n: Column, p: Column, d: float = WEEKLY_DISCOUNT) -> Column:
+def discounted_value(m: Column, n: Column, p: Column, d: float = WEEKLY_DISCOUNT,
+                     zero_life_as_loop: bool = False) -> Column:
     """Sum over t = 1..n of m / g^t with g = (1 + d)(1 + p); 0 when n = 0.
 
     Closed form of the geometric sum: m (1 - g^-n) / (g - 1), or m n when
-    g is 1, so no per-row loop is needed.
+    g is 1, so no per-row loop is needed. ``zero_life_as_loop`` reproduces
+    a loop over ``1:n`` in a language where ``1:0`` counts down to 0: it
+    visits t = 1 and t = 0, so a customer with no remaining life is worth
+    m / g + m instead of 0.
     """
     g = (F.lit(1.0) + F.lit(d)) * (F.lit(1.0) + p)
     closed = m * (F.lit(1.0) - F.pow(g, -n.cast("double"))) / (g - F.lit(1.0))
+    at_zero = m / g + m if zero_life_as_loop else F.lit(0.0)
     return (F.when(m.isNull() | p.isNull() | n.isNull(), F.lit(None).cast("double"))
-            .when(n <= 0, F.lit(0.0))
+            .when(n <= 0, at_zero)
             .when(g == 1.0, m * n)
             .otherwise(closed))
 
 
 def future_clv(customers_remaining: DataFrame, alive: DataFrame,
-               d: float = WEEKLY_DISCOUNT) -> DataFrame:
-    """Discounted future value per customer from spend, remaining life and churn."""
+               d: float = WEEKLY_DISCOUNT, zero_life_as_loop: bool = False) -> DataFrame:
+    """Discounted future value per customer from spend, remaining life and churn.
+
+    ``zero_life_as_loop`` values customers with no remaining life as the
+    original per-row loop did (see ``discounted_value``).
+    """
     joined = customers_remaining.select("custKey", "mupurchase", "remaining").join(
         alive.select("custKey", "alive"), "custKey", "left")
     return joined.withColumn(
-        "clv", discounted_value(F.col("mupurchase"), F.col("remaining"), F.lit(1.0) - F.col("alive"), d))
+        "clv", discounted_value(F.col("mupurchase"), F.col("remaining"), F.lit(1.0) - F.col("alive"), d,
+                                zero_life_as_loop))

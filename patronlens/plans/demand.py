@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patronlens.functions.aggregates import null_aware_sum
 from patronlens.functions.distributions import t_two_sided_p
 from patronlens.operators.ranking import competition_rank
 from patronlens.operators.regression import LinearFit, finish_simple_trend, fit_ols, simple_trend_aggregates
@@ -24,15 +25,16 @@ SERIES_KEYS = ["customer_id", "brand", "customer_type", "customer_state"]
 HORIZON = 5
 
 
-def monthly_resample(sales: DataFrame) -> DataFrame:
+def monthly_resample(sales: DataFrame, skip_nulls: bool = True) -> DataFrame:
     """One row per customer, month, type, state and brand present.
 
     NULL type or state forms a group of its own; sums skip NULLs and are
-    NULL when every value is NULL.
+    NULL when every value is NULL. With ``skip_nulls=False`` one missing
+    value makes the month's sum NULL, as a sum without NULL removal does.
     """
     return (normalise(sales).groupBy(*PANEL_KEYS)
-            .agg(F.count(F.lit(1)).alias("num_trans"), F.sum("doses").alias("doses"),
-                 F.sum("gross").alias("gross")))
+            .agg(F.count(F.lit(1)).alias("num_trans"), null_aware_sum("doses", skip_nulls).alias("doses"),
+                 null_aware_sum("gross", skip_nulls).alias("gross")))
 
 
 def busiest_series(sales: DataFrame) -> DataFrame:
@@ -86,6 +88,22 @@ def horizon_rows(fits: DataFrame, last: DataFrame, horizon: int = HORIZON) -> Da
             .withColumn("yhat", F.col("intercept") + F.col("slope") * F.col("t")))
 
 
+def brand_forecast_single_series(indexed: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Every brand's forecast from the busiest customer-brand series' trend.
+
+    This is how the original analysis scored its brand grid: with the model
+    of one series (the pair with the most transactions, ties broken by
+    customer and brand), so every brand gets the same forecast. Kept to
+    reproduce that result; ``brand_trend`` gives each brand its own line.
+    """
+    busiest = (indexed.groupBy("customer_id", "brand").agg(F.sum("num_trans").alias("_n"))
+               .orderBy(F.desc("_n"), "customer_id", "brand").limit(1).drop("_n"))
+    # One fitted row: broadcasting it to the brands is bounded.
+    fit = series_trend(indexed).join(busiest, ["customer_id", "brand"]).select("intercept", "slope")
+    brands = indexed.select("brand").distinct().crossJoin(F.broadcast(fit))
+    return horizon_rows(brands, last_period(indexed), horizon).select("brand", "t", "yhat")
+
+
 @F.pandas_udf(T.DoubleType())
 def _t_p_value(t, df):
     return t.combine(df, lambda a, b: t_two_sided_p(a, b) if a == a and b == b else None)
