@@ -77,7 +77,8 @@ def latest_week(panel: DataFrame) -> DataFrame:
     return panel.agg(F.max("week").cast("int").alias("today"))
 
 
-def customer_week_features(panel: DataFrame, today: DataFrame | int | None = None) -> DataFrame:
+def customer_week_features(panel: DataFrame, today: DataFrame | int | None = None,
+                           default_sd: float = DEFAULT_GAP_SD) -> DataFrame:
     """Panel rows with every per-customer feature, on one partitioning.
 
     Adds purchase_seq, entry_week, lifetime_seq and timelag (row features),
@@ -85,7 +86,8 @@ def customer_week_features(panel: DataFrame, today: DataFrame | int | None = Non
     muperiod, sdperiod, mupurchase and histvalue (customer features).
     ``today`` is the week churn is judged at: a one-row table with column
     ``today``, a week number (to judge as of a chosen week), or by default
-    the latest week of the panel.
+    the latest week of the panel. ``default_sd`` is the gap deviation taken
+    for a customer with fewer than two gaps.
     """
     if today is None:
         today = latest_week(panel)
@@ -102,7 +104,7 @@ def customer_week_features(panel: DataFrame, today: DataFrame | int | None = Non
             .withColumn("npurchases", F.count(F.lit(1)).over(_customer()).cast("int"))
             .withColumn("_ngaps", F.count("_gap").over(_customer()))
             .withColumn("muperiod", F.coalesce(F.avg("_gap").over(_customer()).cast("int"), F.lit(0)))
-            .withColumn("sdperiod", F.when(F.col("_ngaps") >= 2, gap_sd).otherwise(F.lit(DEFAULT_GAP_SD)))
+            .withColumn("sdperiod", F.when(F.col("_ngaps") >= 2, gap_sd).otherwise(F.lit(float(default_sd))))
             .withColumn("mupurchase", F.avg("gross").over(_customer()))
             .withColumn("histvalue", F.coalesce(F.sum("gross").over(_customer()), F.lit(0.0)))
             .withColumn("entry_week", F.col("first_week"))
