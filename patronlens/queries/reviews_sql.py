@@ -76,3 +76,28 @@ SELECT sku, month, n_reviews, n_rated, mean_rating,
        regr_slope(mean_rating, (year(month) * 12 + month(month))::DOUBLE) OVER (PARTITION BY sku) AS rating_slope
 FROM monthly
 """
+
+RAW_WORDS = REVIEWS + r"""
+, raw_words AS (
+    SELECT review_id, sku,
+           regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}]+(?:[''\-][\p{L}\p{Nd}]+)*|[^\s\p{Z}]') AS tokens
+    FROM reviews
+)
+"""
+
+REVIEW_TOKENS_RAW = RAW_WORDS + """
+SELECT review_id, (i)::INTEGER AS position, tokens[i] AS token
+FROM raw_words, range(1, len(tokens) + 1) r(i)
+"""
+
+PRODUCT_TOP_TERMS = RAW_WORDS + """
+, terms AS (SELECT sku, lower(unnest(tokens)) AS term FROM raw_words)
+, counts AS (
+    SELECT sku, term, count(*)::BIGINT AS count
+    FROM terms WHERE term NOT IN (SELECT term FROM stop_terms) GROUP BY sku, term
+)
+SELECT sku, rank, term, count FROM (
+    SELECT sku, (row_number() OVER (PARTITION BY sku ORDER BY count DESC, term))::INTEGER AS rank, term, count
+    FROM counts
+) WHERE rank <= 10
+"""
