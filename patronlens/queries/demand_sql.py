@@ -90,3 +90,27 @@ SELECT brand, month, t, doses, market_doses, share,
        regr_intercept(share, t) OVER (PARTITION BY brand) AS share_intercept
 FROM shares
 """
+
+BRAND_FITS = MONTHLY + """
+, brand_agg AS (
+    SELECT brand, regr_sxx(doses, t) AS sxx, regr_sxy(doses, t) AS sxy,
+           regr_avgx(doses, t) AS mx, regr_avgy(doses, t) AS my
+    FROM indexed GROUP BY brand
+), brand_fits AS (
+    SELECT brand, CASE WHEN sxx > 0 THEN sxy / sxx END AS slope,
+           CASE WHEN sxx > 0 THEN my - (sxy / sxx) * mx END AS intercept
+    FROM brand_agg
+), horizon AS (
+    SELECT (m.T + r)::INTEGER AS t FROM (SELECT max(t) AS T FROM indexed) m, range(1, 6) h(r)
+)
+"""
+
+BRAND_FORECAST = BRAND_FITS + """
+SELECT brand, t, intercept + slope * t AS yhat FROM brand_fits, horizon
+"""
+
+ACTUAL_AND_FORECAST = BRAND_FITS + """
+SELECT brand, t, 'actual' AS kind, avg(doses) AS value FROM indexed GROUP BY brand, t
+UNION ALL
+SELECT brand, t, 'forecast' AS kind, intercept + slope * t AS value FROM brand_fits, horizon
+"""
