@@ -166,3 +166,24 @@ CHURN_COHORT_RETENTION = VALID_WEEKS + """
 SELECT cohort, offset_weeks, active, cohort_size::BIGINT AS cohort_size, active / cohort_size::DOUBLE AS retention
 FROM sized
 """
+
+LIFETIME_DENSITY = VALID_WEEKS + """
+, xs AS (SELECT lifetime / 4.0 AS x FROM customers WHERE npurchases > 1)
+, stats AS (
+    SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo_x, max(x) AS hi_x,
+           quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
+    FROM xs
+), bw AS (
+    SELECT *, 0.9 * CASE WHEN least(sd, iqr / 1.34) > 0 THEN least(sd, iqr / 1.34)
+                         WHEN sd > 0 THEN sd WHEN abs(lo_x) > 0 THEN abs(lo_x) ELSE 1.0 END
+              * pow(n, -0.2) AS h
+    FROM stats
+), grid AS (
+    SELECT k::INTEGER AS point, (lo_x - 3 * h) + (k - 1) * ((hi_x + 3 * h) - (lo_x - 3 * h)) / 511.0 AS gx
+    FROM bw, range(1, 513) g(k)
+)
+SELECT point, gx AS x,
+       sum(exp(-0.5 * pow((gx - xs.x) / h, 2)) / sqrt(2 * pi())) / (n * h) AS density
+FROM grid, bw, xs
+GROUP BY point, gx, n, h
+"""
