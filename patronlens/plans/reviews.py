@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from patronlens.functions import porter2
 from patronlens.functions.text import raw_tokens, word_tokens
+from patronlens.operators.distinct import distinct_count
 from patronlens.session import ensure_checkpoint_dir, ship_package
 
 POSITIVE_RATING = 4.0
@@ -194,18 +195,8 @@ def product_top_terms(doc_terms: DataFrame, reviews: DataFrame, k: int = 10) ->
 
 def exact_small_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01,
                          exact_below: int = 100) -> DataFrame:
-    """Distinct values per key: HyperLogLog estimate, made exact for small keys.
-
-    Keys whose estimate is under twice ``exact_below`` are recounted exactly
-    with a two-level (key, value) aggregation restricted to those keys, so a
-    key with fewer than ``exact_below`` distinct values is always exact.
-    """
-    approx = df.groupBy(key).agg(F.approx_count_distinct(value, rsd=rsd).alias("_est"))
-    small = approx.where(F.col("_est") < 2 * exact_below).select(key)
-    exact = (df.join(small, key, "left_semi").select(key, value).distinct()
-             .groupBy(key).agg(F.count(value).alias("_exact")))
-    return (approx.join(exact, key, "left")
-            .select(key, F.coalesce("_exact", "_est").cast("long").alias("reviewers")))
+    """Distinct reviewers per product, exact for products with few reviewers."""
+    return distinct_count(df, key, value, "reviewers", rsd, exact_below)
 
 
 def reviewer_activity(reviews: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators import distributions as dist
+from patronlens.operators.distinct import distinct_count
 from patronlens.operators.ranking import exact_quantiles
 from patronlens.plans import churn
 from patronlens.queries import read_table
@@ -151,10 +152,9 @@ def lifetime_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_weekly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (_dated(spark, tables_dir).groupBy("week")
-            .agg(F.approx_count_distinct("custKey", rsd=0.01).alias("customers"),
-                 F.count("purchase_day").alias("_valid_days"))
-            .where(F.col("_valid_days") > 0).drop("_valid_days"))
+    """Distinct customers per week: a sketch for busy weeks, exact for quiet ones."""
+    valid = _dated(spark, tables_dir).where(F.col("week").isNotNull())
+    return distinct_count(valid, "week", "custKey", "customers")
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
