@@ -12,11 +12,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job of this library is tuned for: adaptive execution (runtime
-# re-planning, skew splitting of sort-merge joins, partition coalescing) and
-# UTC so that DATE arithmetic never depends on the cluster's time zone.
+# re-planning, skew splitting of sort-merge joins, partition coalescing to
+# about 128 MiB per reduce task) and UTC so that DATE arithmetic never
+# depends on the cluster's time zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
