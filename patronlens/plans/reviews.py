@@ -64,7 +64,13 @@ def stem_vocabulary(terms: DataFrame) -> DataFrame:
 
 
 def stemmed_terms(doc_terms: DataFrame) -> DataFrame:
-    """Counts per review and stem: counts of terms sharing a stem are added."""
+    """Counts per review and stem: counts of terms sharing a stem are added.
+
+    The (review, term) counts feed both the vocabulary and the join, so they
+    are stored in the checkpoint folder once; the corpus is tokenized once.
+    """
+    ensure_checkpoint_dir(doc_terms.sparkSession)
+    doc_terms = doc_terms.checkpoint(eager=True)
     vocab = stem_vocabulary(doc_terms)
     return (doc_terms.join(vocab, "term").groupBy("review_id", "stem")
             .agg(F.sum("count").cast("int").alias("count")))
