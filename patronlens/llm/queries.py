@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.llm import fingerprints as prints
 from patronlens.llm import mixing
 from patronlens.llm.tables import stored, word_count
 from patronlens.queries import read_table
@@ -30,3 +31,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.source_cuts(docs)).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every text and of an edited copy whose second half is the next text's start."""
+    docs = prints.with_next(prints.fingerprints(read_table(spark, tables_dir, "documents")), ["text", "sketch"])
+    n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
+    docs = docs.select("doc_id", n.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
+    docs = docs.withColumn("edited_sketch", prints.sketch(F.col("edited")))
+    a = F.col("sketch")
+    return docs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        prints.to_text(a).alias("fingerprint"), prints.to_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        prints.resemblance(a, F.col("edited_sketch")).alias("near_edited"),
+        prints.resemblance(a, F.col("next_sketch")).alias("near_next"),
+        prints.shingle_count(a).alias("n_shingles"))
