@@ -116,12 +116,12 @@ def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
                             F.struct(F.get(hosts, at).alias("at"), F.lit(1).alias("guest")))
                     ).otherwise(F.array(F.struct(at.alias("at"), F.lit(0).alias("guest"))))
     placed = (docs.withColumn("_slice", _slice_of(F.col("doc_id"), bounds))
-              .withColumn("_visit", F.explode(visits)))
-    order_in = Window.partitionBy("_visit.at").orderBy(
-        "_visit.guest", F.col("doc_id").desc_nulls_last(), *[F.col(c).desc() for c in carried])
-    for c in carried:
-        placed = placed.withColumn(f"next_{c}", F.lead(c).over(order_in))
-    return placed.where("_visit.guest = 0").drop("_slice", "_visit")
+              .select("*", F.inline(visits)))
+    order_in = Window.partitionBy("at").orderBy(
+        "guest", F.col("doc_id").desc_nulls_last(), *[F.col(c).desc() for c in carried])
+    # One projection for all of them: a second window would shuffle the texts again.
+    return (placed.select("*", *[F.lead(c).over(order_in).alias(f"next_{c}") for c in carried])
+            .where("guest = 0").drop("_slice", "at", "guest"))
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
