@@ -6,13 +6,21 @@ whole of the tables it names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm import fingerprints as prints
-from patronlens.llm import mixing
+from patronlens.llm import mixing, packing, token_files
 from patronlens.llm.tables import stored, word_count
 from patronlens.queries import read_table
+from patronlens.session import fresh_path
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer definition in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,3 +56,16 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         prints.resemblance(a, F.col("edited_sketch")).alias("near_edited"),
         prints.resemblance(a, F.col("next_sketch")).alias("near_next"),
         prints.shingle_count(a).alias("n_shingles"))
+
+
+def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all texts as a token table, each ended by id 0, and read it back with checksums."""
+    path = fresh_path(spark, "tokens")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file(), path, end_id=0)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place every piece of every text, each ended by id 1, in sequences of 2048 tokens."""
+    return packing.packed_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(), end_id=1)
