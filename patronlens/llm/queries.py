@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm import fingerprints as prints
-from patronlens.llm import embeddings, mixing, packing, token_files, toxicity
+from patronlens.llm import embeddings, mixing, packing, secret_scan, shingle_join, token_files, toxicity
 from patronlens.llm.tables import stored, word_count
 from patronlens.queries import read_table
 from patronlens.session import fresh_path
@@ -83,3 +83,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors of equal label within cosine 0.93: links, groups, and the one of each group to keep."""
     return embeddings.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more over 4-word shingles."""
+    return shingle_join.near_documents(read_table(spark, tables_dir, "documents"), width=4, threshold=0.85)
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of credentials in every text, by pattern and by character models."""
+    docs = secret_scan.with_patterns(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = secret_scan.scan(docs, secret_scan.train(docs))
+    kinds = [kind for kind, *_ in secret_scan.PATTERNS]
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(secret_scan.listed(kinds), 256).alias("base_sha256"),
+        secret_scan.listed([*kinds, "markov"]).alias("spans"), F.size("markov").cast("long").alias("n_markov"))

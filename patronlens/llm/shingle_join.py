@@ -100,7 +100,7 @@ def tile_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
         if not differ:
             continue  # such partners are equal sets
         for cut in range(CUTS):
-            own = shingles if cut == 0 else np.sort(mixed(shingles + _STEP * np.uint64(cut)))
+            own = shingles if cut == 0 else np.sort(mixed(shingles ^ np.uint64(cut)))
             ends = np.concatenate([[0], np.searchsorted(own, bounds), [len(own)]])
             sums = np.append(np.uint64(0), np.cumsum(mixed(own ^ _STEP), dtype=np.uint64))
             place = np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64((band * CUTS + cut) << 32)

@@ -28,14 +28,16 @@ from patronlens.llm.bytewords import LOWER_VALUES, blocks, span_hashes, words
 from patronlens.session import ship_package
 
 #: Labelled documents of each class that training reads at most.
-TRAIN_DOCS = 1500
+TRAIN_DOCS = 1000
 #: Longer texts are left out of training, never out of scoring.
 TRAIN_CHARS = 50_000
-LANDMARKS = 128
+LANDMARKS = 256
 DECAY = 0.6
 #: Distances between the letters of a triple.
-GAPS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1)]
-MARGINS = (0.3, 0.5, 0.7, 0.9)
+GAPS = [(1, 1), (1, 2), (2, 1), (2, 2)]
+RIDGE = 2e-4
+#: Margins at which a text's words are counted.
+MARGINS = (0.2, 0.3, 0.45, 0.6)
 
 # Letters and digits as 6-bit symbols; 0 marks a word's start, 63 is skipped.
 # Letters beyond ASCII are told apart by their last byte.
@@ -161,15 +163,21 @@ def _word_machine(texts: list[str], toxic: np.ndarray) -> Model:
     values, vectors = np.linalg.eigh(rows @ rows.T)
     held = values > 1e-4
     whiten = vectors[:, held] / np.sqrt(values[held])
-    features = np.empty((len(starts), held.sum()))
-    table = np.zeros(1 << 18)
-    for j, direction in enumerate((rows.T @ whiten).T):  # one Nyström feature at a time
-        table[used] = direction
-        features[:, j] = similarity(data, starts, ends, table)
-    x, y = np.vstack([features, features]), np.repeat([1.0, -1.0], len(starts))
+    row_of = np.full(1 << 18, -1)
+    row_of[used] = np.arange(len(used))
+    norm, met = np.zeros(len(starts)), []
+    for word, code, weight in triples(data, starts, ends):
+        norm += np.bincount(word, minlength=len(starts)) * weight**2
+        shared = row_of[code] >= 0
+        met.append((word[shared], row_of[code[shared]], np.full(shared.sum(), weight)))
+    word, row, weight = (np.concatenate(m) for m in zip(*met))
+    x = np.column_stack([np.bincount(word, direction[row] * weight, len(starts)) for direction in (rows.T @ whiten).T])
+    x /= np.sqrt(np.maximum(norm, 1))[:, None]
+    # Every word counts as toxic and as clean by its share of the texts of either
+    # class. Harmless words cancel out; the triples of insults do not.
     weight = np.concatenate([bad, good])
     some = weight > 0
-    fitted = fit_svm(x[some], y[some], weight[some])
+    fitted = fit_svm(np.vstack([x, x])[some], np.repeat([1.0, -1.0], len(x))[some], weight[some], RIDGE)
     weights = np.zeros(1 << 18, np.float32)
     weights[used] = rows.T @ whiten @ fitted[:-1]
     return Model(weights, float(fitted[-1]), np.zeros(0))
