@@ -14,6 +14,7 @@ Everything is column expressions. Spans count code points, end exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ from patronlens.llm.fingerprints import let
 #: Kind, pattern, group that must have a least length, and that length.
 PATTERNS = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-#: What the Markov models judge: long runs that hold a digit.
+#: What the Markov models judge: long runs that hold letters and digits.
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 #: Log-likelihood ratio per character above which a token counts as random.
 RATIO = 0.5
@@ -35,14 +36,14 @@ _OPEN, _SHUT, _PLAIN = "\x01", "\x02", "\x03"
 _SPAN = "array<struct<start:int,end:int,text:string>>"
 
 
-def spans(text: Column, pattern: str, prefilter: str | None = None) -> Column:
+def spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches of ``pattern``: start, end and text of each.
 
     Matches are put between two control characters; the lengths of the parts
     between those give the positions. The text's own ones of that kind are
     replaced first, which moves nothing.
     """
-    marked = F.regexp_replace(F.translate(text, _OPEN + _SHUT, _PLAIN * 2), f"{pattern}", f"{_OPEN}$0{_SHUT}")
+    marked = F.regexp_replace(F.translate(text, _OPEN + _SHUT, _PLAIN * 2), pattern, f"{_OPEN}$0{_SHUT}")
     # Every part after the first begins with a match and goes on with plain text.
     parts = F.split(marked, _OPEN)
     step = lambda found, part: let(F.instr(part, _SHUT) - 1, lambda n: F.struct(
@@ -52,17 +53,16 @@ def spans(text: Column, pattern: str, prefilter: str | None = None) -> Column:
     walk = lambda p: F.aggregate(
         F.slice(p, F.lit(2), F.size(p)),
         F.struct(F.char_length(p[0]).alias("at"), F.array().cast(_SPAN).alias("spans")), step)["spans"]
-    return F.when(F.rlike(text, F.lit(prefilter or pattern)), let(parts, walk)).otherwise(F.array().cast(_SPAN))
+    return F.when(F.rlike(text, F.lit(pattern)), let(parts, walk)).otherwise(F.array().cast(_SPAN))
+
+
+def _long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
+    return lambda s: F.char_length(F.regexp_extract(s["text"], pattern, group)) >= least
 
 
 def pattern_spans(text: Column) -> list[Column]:
     """Spans of each entry of ``PATTERNS``; matches that are too short are dropped."""
-    out = []
-    for _, pattern, group, least in PATTERNS:
-        part = (lambda s, p=pattern, g=group: F.regexp_extract(s["text"], p, g)) if group else (lambda s: s["text"])
-        prefilter = pattern[:-1] + f"{{{least - (4 if 'AKIA' in pattern else 0)},}}" if not group else pattern
-        out.append(F.filter(spans(text, pattern, prefilter), lambda s, part=part, least=least: F.char_length(part(s)) >= least))
-    return out
+    return [F.filter(spans(text, pattern), _long_enough(pattern, group, least)) for _, pattern, group, least in PATTERNS]
 
 
 def with_patterns(docs: DataFrame) -> DataFrame:
@@ -72,9 +72,8 @@ def with_patterns(docs: DataFrame) -> DataFrame:
 
 
 def tokens(text: Column) -> Column:
-    """Spans of long tokens that hold a digit."""
-    found = spans(text, TOKEN)
-    return F.filter(found, lambda s: F.rlike(s["text"], F.lit("[0-9]")))
+    """Spans of long tokens that hold letters and digits."""
+    return F.filter(spans(text, TOKEN), lambda s: F.rlike(s["text"], F.lit("[0-9]")) & F.rlike(s["text"], F.lit("[A-Za-z]")))
 
 
 def apart(span: Column, others: list[Column]) -> Column:
@@ -123,16 +122,19 @@ def train(docs: DataFrame) -> list[float]:
 
 def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """Add ``markov``: long tokens outside the patterns' spans that look random."""
-    table = F.lit(ratios)
+    table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")  # folds into one constant
     ratio = lambda token: F.aggregate(pair_codes(token), F.lit(0.0), lambda a, p: a + table[p]) / (F.char_length(token) - 1)
     kinds = [F.col(kind) for kind, *_ in PATTERNS]
     return docs.withColumn("markov", F.filter(
         tokens(F.coalesce("text", F.lit(""))), lambda s: apart(s, kinds) & (ratio(s["text"]) > RATIO)))
 
 
+def _named(rank: int, kind: str) -> Callable[[Column], Column]:
+    return lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"),
+                              F.concat_ws(":", F.lit(kind), s["start"], s["end"]).alias("text"))
+
+
 def listed(kinds: list[str]) -> Column:
     """``kind:start:end`` of all spans by start, then in the order of ``kinds``, joined by commas."""
-    ranked = [F.transform(F.col(kind), lambda s, i=i, kind=kind: F.struct(
-        s["start"].alias("start"), F.lit(i).alias("rank"), F.concat_ws(":", F.lit(kind), s["start"], s["end"]).alias("text")))
-        for i, kind in enumerate(kinds)]
-    return F.array_join(F.transform(F.array_sort(F.concat(*ranked)), lambda s: s["text"]), ",")
+    named = F.concat(*[F.transform(F.col(kind), _named(rank, kind)) for rank, kind in enumerate(kinds)])
+    return F.array_join(F.transform(F.array_sort(named), lambda s: s["text"]), ",")
