@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm import fingerprints as prints
-from patronlens.llm import embeddings, mixing, packing, secret_scan, shingle_join, token_files, toxicity
+from patronlens.llm import embeddings, mixing, packing, repeats, secret_scan, shingle_join, token_files, toxicity
 from patronlens.llm.tables import stored, word_count
 from patronlens.queries import read_table
 from patronlens.session import fresh_path
@@ -99,3 +99,9 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(secret_scan.listed(kinds), 256).alias("base_sha256"),
         secret_scan.listed([*kinds, "markov"]).alias("spans"), F.size("markov").cast("long").alias("n_markov"))
+
+
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text without the words of 35-word sequences that occur more than once."""
+    kept = repeats.without_repeats(read_table(spark, tables_dir, "documents"), width=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
