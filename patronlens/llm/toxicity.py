@@ -28,10 +28,10 @@ from patronlens.llm.bytewords import LOWER_VALUES, blocks, span_hashes, words
 from patronlens.session import ship_package
 
 #: Labelled documents of each class that training reads at most.
-TRAIN_DOCS = 1000
+TRAIN_DOCS = 600
 #: Longer texts are left out of training, never out of scoring.
 TRAIN_CHARS = 50_000
-LANDMARKS = 256
+LANDMARKS = 192
 DECAY = 0.6
 #: Distances between the letters of a triple.
 GAPS = [(1, 1), (1, 2), (2, 1), (2, 2)]
@@ -81,15 +81,22 @@ def similarity(data, starts, ends, weights: np.ndarray) -> np.ndarray:
     return total / np.sqrt(np.maximum(norm, 1))
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Linear SVM with squared hinge loss; the last coefficient is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))])
-    coefficients = np.zeros(x.shape[1])
-    keep = ridge * np.eye(x.shape[1])
+def fit_svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, ridge: float) -> np.ndarray:
+    """Linear SVM with squared hinge loss; the last coefficient is the intercept.
+
+    Each row of ``x`` counts as toxic and as clean with the given weights. Rows
+    are summed in portions, so the fit needs little memory beside ``x``.
+    """
+    coefficients = np.zeros(x.shape[1] + 1)
     for _ in range(8):
-        inside = y * (x @ coefficients) < 1
-        a = x[inside] * weight[inside, None]
-        new = np.linalg.solve(a.T @ x[inside] + keep, a.T @ y[inside])
+        left, right = ridge * np.eye(len(coefficients)), np.zeros(len(coefficients))
+        for i in range(0, len(x), 20_000):
+            part = np.column_stack([x[i: i + 20_000], np.ones(len(x[i: i + 20_000]))])
+            margin = part @ coefficients
+            more, less = toxic[i: i + 20_000] * (margin < 1), clean[i: i + 20_000] * (margin > -1)
+            left += (part * (more + less)[:, None]).T @ part
+            right += part.T @ (more - less)
+        new = np.linalg.solve(left, right)
         if np.abs(new - coefficients).max() < 1e-4:
             break
         coefficients = new
@@ -152,14 +159,13 @@ def _word_machine(texts: list[str], toxic: np.ndarray) -> Model:
     starts, ends = starts[sample], ends[sample]
     typical = np.argsort(-(bad - good) * np.log((bad + 1e-3) / (good + 1e-3)) * np.sign(bad - good), kind="stable")
     marks = typical[:LANDMARKS]
-    rows = np.zeros((len(marks), 1 << 18), np.float32)
-    norm = np.zeros(len(marks))
-    for word, code, weight in triples(data, starts[marks], ends[marks]):
-        np.add.at(rows, (word, code), weight)
+    found = list(triples(data, starts[marks], ends[marks]))
+    used = np.unique(np.concatenate([code for _, code, _ in found]))
+    rows, norm = np.zeros((len(marks), len(used)), np.float32), np.zeros(len(marks))
+    for word, code, weight in found:
+        np.add.at(rows, (word, np.searchsorted(used, code)), weight)
         norm += np.bincount(word, minlength=len(marks)) * weight**2
     rows /= np.sqrt(np.maximum(norm, 1))[:, None]
-    used = np.flatnonzero(rows.any(axis=0))
-    rows = rows[:, used]
     values, vectors = np.linalg.eigh(rows @ rows.T)
     held = values > 1e-4
     whiten = vectors[:, held] / np.sqrt(values[held])
@@ -169,15 +175,14 @@ def _word_machine(texts: list[str], toxic: np.ndarray) -> Model:
     for word, code, weight in triples(data, starts, ends):
         norm += np.bincount(word, minlength=len(starts)) * weight**2
         shared = row_of[code] >= 0
-        met.append((word[shared], row_of[code[shared]], np.full(shared.sum(), weight)))
+        met.append((word[shared].astype(np.int32), row_of[code[shared]].astype(np.int32), np.full(shared.sum(), weight, np.float32)))
     word, row, weight = (np.concatenate(m) for m in zip(*met))
-    x = np.column_stack([np.bincount(word, direction[row] * weight, len(starts)) for direction in (rows.T @ whiten).T])
-    x /= np.sqrt(np.maximum(norm, 1))[:, None]
+    x = np.empty((len(starts), whiten.shape[1]), np.float32)
+    for j, direction in enumerate((rows.T @ whiten).T.astype(np.float32)):
+        x[:, j] = np.bincount(word, direction[row] * weight, len(starts)) / np.sqrt(np.maximum(norm, 1))
     # Every word counts as toxic and as clean by its share of the texts of either
     # class. Harmless words cancel out; the triples of insults do not.
-    weight = np.concatenate([bad, good])
-    some = weight > 0
-    fitted = fit_svm(np.vstack([x, x])[some], np.repeat([1.0, -1.0], len(x))[some], weight[some], RIDGE)
+    fitted = fit_svm(x, bad, good, RIDGE)
     weights = np.zeros(1 << 18, np.float32)
     weights[used] = rows.T @ whiten @ fitted[:-1]
     return Model(weights, float(fitted[-1]), np.zeros(0))
