@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm import fingerprints as prints
-from patronlens.llm import embeddings, mixing, packing, repeats, secret_scan, shingle_join, token_files, toxicity
+from patronlens.llm import embeddings, line_dedup, mixing, packing, repeats, secret_scan, shingle_join, token_files, toxicity
 from patronlens.llm.tables import stored, word_count
 from patronlens.queries import read_table
 from patronlens.session import fresh_path
@@ -105,3 +105,9 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text without the words of 35-word sequences that occur more than once."""
     kept = repeats.without_repeats(read_table(spark, tables_dir, "documents"), width=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def lines_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one matches within two edits."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs).select("doc_id", "removed_lines", "text")
