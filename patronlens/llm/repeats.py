@@ -29,7 +29,7 @@ from patronlens.session import ship_package, shuffle_partitions
 #: Row keys up to this number are sent to every executor to pick their texts (16 MB).
 SENT_KEYS = 2_000_000
 #: Slices of the hash range for each shuffle partition.
-SLICES = 8
+SLICES = 4
 
 _PACKED = "slice int, block bigint, at binary, hashes binary, grid binary, keys array<bigint>, firsts array<int>"
 _FOUND = "block bigint, at binary, keys array<bigint>, firsts array<int>"
