@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 BLANK = r"[\s\p{Z}]"
 NON_BLANK = r"[^\s\p{Z}]"
-# A URL is a run of non-blank characters starting with one of these prefixes.
-URL = r"(?:https?://|www\.)" + NON_BLANK + "*"
+# A URL is a whole run of non-blank characters that starts with one of these prefixes.
+URL = "(?<!" + NON_BLANK + r")(?:https?://|www\.)" + NON_BLANK + "*"
 # Word pieces: maximal runs of letters, digits, apostrophes and hyphens.
 WORD_PIECE = r"[\p{L}\p{Nd}'\-]+"
 EDGE_MARKS = r"^['\-]+|['\-]+$"
 HAS_LETTER = r"\p{L}"
 # Raw tokens: a word with inner apostrophes or hyphens, or any other single
 # non-blank character.
-RAW_TOKEN = r"[\p{L}\p{Nd}]+(?:['\-][\p{L}\p{Nd}]+)*|" + NON_BLANK
+RAW_TOKEN = r"[\p{L}\p{Nd}]+(?:['\-]+[\p{L}\p{Nd}]+)*|" + NON_BLANK
 
 
 def word_tokens(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Distinct counts per key: HyperLogLog for large groups, exact for small ones."""
+"""Distinct counts per key from one sketch aggregation."""
 
 from __future__ import annotations
 
@@ -6,20 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_count(df: DataFrame, key: str, value: str, out: str, rsd: float = 0.01,
-                   exact_below: int = 100) -> DataFrame:
-    """Distinct non-NULL ``value`` per ``key``, within ``rsd`` and exact for small keys.
+def distinct_count(df: DataFrame, key: str, value: str, out: str, lg_entries: int = 14) -> DataFrame:
+    """Distinct non-NULL ``value`` per ``key`` in column ``out``.
 
-    Every key gets a HyperLogLog++ estimate. Spark's sketch has no exact
-    sparse mode, so a small key can be off by a collision, which is a large
-    relative error on a count of twenty. Keys estimated under twice
-    ``exact_below`` are therefore recounted exactly with a (key, value)
-    aggregation restricted to them; their work is bounded by their size, and
-    the large keys never leave the sketch.
+    A theta sketch keeps the smallest ``2 ** lg_entries`` hashes it has seen. It
+    grows with its key, counts exactly until it is full, and then errs by about
+    ``1 / sqrt(2 ** lg_entries)`` (0.8%).
     """
-    approx = df.groupBy(key).agg(F.approx_count_distinct(value, rsd=rsd).alias("_est"))
-    small = approx.where(F.col("_est") < 2 * exact_below).select(key)
-    exact = (df.join(small, key, "left_semi").select(key, value).distinct()
-             .groupBy(key).agg(F.count(value).alias("_exact")))
-    return (approx.join(exact, key, "left")
-            .select(key, F.coalesce("_exact", "_est").cast("long").alias(out)))
+    counted = F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries))
+    return df.groupBy(key).agg(F.coalesce(counted, F.lit(0)).cast("long").alias(out))

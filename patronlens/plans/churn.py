@@ -290,19 +290,23 @@ def cohort_retention(features: DataFrame, block: int = COHORT_WEEKS) -> DataFram
     """Share of each entry cohort active a given number of weeks after entry.
 
     A customer's cohort is the ``block``-week slice of the week scale that
-    holds its first active week (cohort 1 starts at week 1). Every active
-    week adds the customer at ``offset_weeks = week - first_week``; offsets
-    where no one of the cohort bought, or that lie beyond the data, have no
-    row. Each customer is active at offset 0 exactly once, so the cohort's
-    size is its offset-0 count: a window over the small (cohort, offset)
-    table instead of a second aggregation joined back.
+    holds its first active week (cohort 1 starts at week 1). At an offset only
+    customers count whose first week plus the offset lies within the data;
+    later entrants could not have been seen yet. Offsets where no one of the
+    cohort bought have no row. Entry weeks are counted once, a small table.
     """
     rows = features.select(
         (F.floor((F.col("first_week") - 1) / block) + 1).cast("int").alias("cohort"),
-        (F.col("week") - F.col("first_week")).cast("int").alias("offset_weeks"))
-    counts = rows.groupBy("cohort", "offset_weeks").agg(F.count(F.lit(1)).alias("active"))
-    size = F.max(F.when(F.col("offset_weeks") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
-    return (counts.withColumn("cohort_size", size)
+        (F.col("week") - F.col("first_week")).cast("int").alias("offset_weeks"), "first_week", "week")
+    counts = (rows.groupBy("cohort", "offset_weeks", "first_week")
+              .agg(F.count(F.lit(1)).alias("active"), F.max("week").alias("last")))
+    entries = counts.where("offset_weeks = 0").groupBy("cohort").agg(
+        F.collect_list(F.struct("first_week", "active")).alias("_entries"))  # one entry a week of the block
+    last = F.broadcast(counts.agg(F.max("last").alias("_last")))
+    seen = F.aggregate(F.filter("_entries", lambda e: e["first_week"] + F.col("offset_weeks") <= F.col("_last")),
+                       F.lit(0).cast("long"), lambda total, e: total + e["active"])
+    return (counts.groupBy("cohort", "offset_weeks").agg(F.sum("active").alias("active"))
+            .join(F.broadcast(entries), "cohort").crossJoin(last).withColumn("cohort_size", seen)
             .withColumn("retention", F.col("active") / F.col("cohort_size").cast("double")))
 
 

@@ -158,13 +158,14 @@ def keyness(reviews: DataFrame, stems: DataFrame, target: float = TARGET_RATING)
     big_a, big_b = F.col("_A").cast("double"), F.col("_B").cast("double")
     c, d = big_a - a, big_b - b
     n = big_a + big_b
-    expected = [(a + b) * big_a / n, (a + b) * big_b / n, (c + d) * big_a / n, (c + d) * big_b / n]
+    expected = [F.try_divide(row * column, n) for row in (a + b, c + d) for column in (big_a, big_b)]
     small = expected[0] < 5
     for e in expected[1:]:
         small = small | (e < 5)
     yates = F.when(small, n / 2).otherwise(F.lit(0.0))
-    chi2 = n * (F.abs(a * d - b * c) - yates) ** 2 / ((a + b) * (c + d) * (a + c) * (b + d))
-    signed = F.when(a / big_a < b / big_b, -chi2).otherwise(chi2)
+    # Without target or other reviews, or with a single stem, there is nothing to compare: NULL.
+    chi2 = F.try_divide(n * (F.abs(a * d - b * c) - yates) ** 2, (a + b) * (c + d) * (a + c) * (b + d))
+    signed = F.when(a * big_b < b * big_a, -chi2).otherwise(chi2)
     return (per_stem.crossJoin(F.broadcast(totals))
             .select("stem", "n_target", "n_reference", signed.alias("chi2")))
 
@@ -199,10 +200,9 @@ def product_top_terms(doc_terms: DataFrame, reviews: DataFrame, k: int = 10) ->
             .select("sku", "rank", "term", "count"))
 
 
-def exact_small_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01,
-                         exact_below: int = 100) -> DataFrame:
-    """Distinct reviewers per product, exact for products with few reviewers."""
-    return distinct_count(df, key, value, "reviewers", rsd, exact_below)
+def product_reviewers(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Distinct reviewers per product; exact for all but the very largest."""
+    return distinct_count(df, key, value, "reviewers")
 
 
 def reviewer_activity(reviews: DataFrame) -> DataFrame:

@@ -155,16 +155,20 @@ FROM customers
 
 CHURN_COHORT_RETENTION = VALID_WEEKS + """
 , cohort_rows AS (
-    SELECT (floor((entry_week - 1) / 13) + 1)::INTEGER AS cohort, (week - entry_week)::INTEGER AS offset_weeks
+    SELECT (floor((entry_week - 1) / 13) + 1)::INTEGER AS cohort, (week - entry_week)::INTEGER AS offset_weeks,
+           entry_week, week
     FROM gaps
+), entries AS (
+    SELECT cohort, entry_week, count(*) AS entered FROM cohort_rows WHERE offset_weeks = 0 GROUP BY cohort, entry_week
 ), counts AS (
     SELECT cohort, offset_weeks, count(*)::BIGINT AS active FROM cohort_rows GROUP BY cohort, offset_weeks
 ), sized AS (
-    SELECT *, max(CASE WHEN offset_weeks = 0 THEN active END) OVER (PARTITION BY cohort) AS cohort_size
-    FROM counts
+    SELECT c.cohort, c.offset_weeks, c.active, sum(e.entered)::BIGINT AS cohort_size
+    FROM counts c JOIN entries e
+      ON e.cohort = c.cohort AND e.entry_week + c.offset_weeks <= (SELECT max(week) FROM cohort_rows)
+    GROUP BY c.cohort, c.offset_weeks, c.active
 )
-SELECT cohort, offset_weeks, active, cohort_size::BIGINT AS cohort_size, active / cohort_size::DOUBLE AS retention
-FROM sized
+SELECT cohort, offset_weeks, active, cohort_size, active / cohort_size::DOUBLE AS retention FROM sized
 """
 
 LIFETIME_DENSITY = VALID_WEEKS + """

@@ -121,7 +121,7 @@ def product_mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_product_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "product_reviews")
-    return plan.exact_small_distinct(raw, "asin", "reviewerID")
+    return plan.product_reviewers(raw, "asin", "reviewerID")
 
 
 def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ WITH reviews AS (
            list_filter(
                list_transform(
                    regexp_extract_all(
-                       regexp_replace(coalesce(text, ''), '(?:https?://|www\.)[^\s\p{Z}]*', ' ', 'g'),
+                       regexp_replace(coalesce(text, ''), '(^|[\s\p{Z}])(?:https?://|www\.)[^\s\p{Z}]*', ' ', 'g'),
                        '[\p{L}\p{Nd}''\-]+'),
                    lambda t: regexp_replace(t, '^[''\-]+|[''\-]+$', '', 'g')),
                lambda t: regexp_matches(t, '\p{L}')) AS tokens
@@ -80,7 +80,7 @@ FROM monthly
 RAW_WORDS = REVIEWS + r"""
 , raw_words AS (
     SELECT review_id, sku,
-           regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}]+(?:[''\-][\p{L}\p{Nd}]+)*|[^\s\p{Z}]') AS tokens
+           regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}]+(?:[''\-]+[\p{L}\p{Nd}]+)*|[^\s\p{Z}]') AS tokens
     FROM reviews
 )
 """

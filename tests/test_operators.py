@@ -288,5 +288,5 @@ def test_gaussian_density_matches_numpy(spark):
 def test_small_distinct_counts_are_exact(spark):
     rows = [("p1", f"r{i % 37}") for i in range(500)] + [("p2", "x"), ("p2", "x")]
     df = spark.createDataFrame(rows, "asin string, reviewerID string")
-    got = dict(reviews.exact_small_distinct(df, "asin", "reviewerID").collect())
+    got = dict(reviews.product_reviewers(df, "asin", "reviewerID").collect())
     assert got == {"p1": 37, "p2": 1}
