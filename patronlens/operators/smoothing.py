@@ -34,16 +34,18 @@ def _local_weights(x: np.ndarray, n: np.ndarray, x0: float, q: int) -> np.ndarra
 
 
 def _operator_row(x, n, x0, q, degree=2):
-    """Weights l_x such that the fit at x0 is sum over x of l_x * (sum of y at x)."""
+    """Weights l_x such that the fit at x0 is sum over x of l_x * (sum of y at x).
+
+    Distances are scaled to the neighbourhood, so its width doesn't matter. Where
+    its points don't determine the polynomial, one of a lower degree is fitted.
+    """
     w = _local_weights(x, n, x0, q)
-    u = x - x0
+    u = (x - x0) / (np.abs(x - x0)[w > 0].max(initial=0) or 1.0)
     basis = np.vstack([u ** p for p in range(degree + 1)]).T
-    a = (basis * (w * n)[:, None]).T @ basis
-    try:
-        coef_row = np.linalg.solve(a, np.eye(degree + 1)[0])
-    except np.linalg.LinAlgError:
-        return None
-    return w * (basis @ coef_row)
+    values, vectors = np.linalg.eigh((basis * (w * n)[:, None]).T @ basis)
+    if values[0] <= 1e-5 * values[-1]:
+        return _operator_row(x, n, x0, q, degree - 1) if degree else None
+    return w * (basis @ (vectors @ (vectors[0] / values)))
 
 
 def loess_fit(x: np.ndarray, n: np.ndarray, sy: np.ndarray, syy: np.ndarray,
@@ -51,24 +53,23 @@ def loess_fit(x: np.ndarray, n: np.ndarray, sy: np.ndarray, syy: np.ndarray,
     """Fit, standard error and band on ``grid`` from per-x aggregates."""
     total = int(n.sum())
     q = max(int(np.floor(span * total)), 3)
-    m = len(x)
-    # Operator at the data points: L[i, j] = weight of x_j's points in the fit at x_i.
-    rows = [_operator_row(x, n, xi, q) for xi in x]
-    fitted = np.array([r @ sy if r is not None else np.nan for r in rows])
-    rss = float(np.nansum(syy - 2 * fitted * sy + n * fitted ** 2))
-    lmat = np.array([r if r is not None else np.zeros(m) for r in rows])
-    trace_l = float(np.sum(n * np.diag(lmat)))
-    trace_ltl = float(np.sum(n[:, None] * n[None, :] * lmat ** 2))
+    # Residuals and the traces of L and L'L, with L the operator at the data points, add up row by row.
+    rss = trace_l = trace_ltl = 0.0
+    for i, xi in enumerate(x):
+        row = _operator_row(x, n, xi, q)
+        if row is not None:
+            fitted = float(row @ sy)
+            rss += syy[i] - 2 * fitted * sy[i] + n[i] * fitted ** 2
+            trace_l += n[i] * row[i]
+            trace_ltl += n[i] * float(n @ row ** 2)
     resid_df = total - 2 * trace_l + trace_ltl
-    sigma = np.sqrt(rss / resid_df) if resid_df > 0 else np.nan
-    tq = t_quantile(0.5 + level / 2, resid_df) if resid_df > 0 else np.nan
+    sigma = np.sqrt(max(rss, 0.0) / resid_df) if resid_df > 1e-9 else np.nan
+    tq = t_quantile(0.5 + level / 2, resid_df) if resid_df > 1e-9 else np.nan
     out = []
     for x0 in grid:
-        r = _operator_row(x, n, x0, q)
-        if r is None:
-            out.append((x0, np.nan, np.nan))
-            continue
-        out.append((x0, float(r @ sy), float(sigma * np.sqrt(np.sum(n * r ** 2)))))
+        row = _operator_row(x, n, x0, q)
+        out.append((x0, np.nan, np.nan) if row is None
+                   else (x0, float(row @ sy), float(sigma * np.sqrt(n @ row ** 2))))
     res = pd.DataFrame(out, columns=["x", "fit", "se"])
     res["lower"] = res["fit"] - tq * res["se"]
     res["upper"] = res["fit"] + tq * res["se"]
