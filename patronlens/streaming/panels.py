@@ -3,12 +3,12 @@
 Each stream reads new files from a landing folder, keeps the running
 aggregate per key in Structured Streaming state (so late rows of any age
 update the right key), and hands every micro-batch's changed keys, with
-their full current values, to ``foreachBatch``. The batch is upserted into
-a parquet table partitioned by period: only the touched partitions are
-rewritten (dynamic partition overwrite), each keeping its untouched rows.
-Because the values written are absolute, a batch replayed after a failure
-writes the same rows again: no loss, no double counting. Progress lives in
-the checkpoint folder, so a restarted query continues where it stopped.
+their full current values, to ``foreachBatch``. A batch is written to a folder
+of its own in the panel's table, named by its number, and nothing else is
+touched: late rows cost what they change, and a batch replayed after a crash
+replaces its own half-written folder. ``read_panel`` takes the newest row of
+each key from the complete folders. ``compact`` now and then writes the current
+rows as a new version, which counts once it is complete.
 
 With no watermark the state keeps every key; on a cluster, use the RocksDB
 state store provider so state lives on local disk rather than the heap.
@@ -16,17 +16,21 @@ state store provider so state lives on local disk rather than the heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from patronlens.functions import porter2
 from patronlens.functions.text import word_tokens
 from patronlens.plans.churn import weekly_panel
 from patronlens.plans.demand import PANEL_KEYS
-from patronlens.plans.reviews import TRACKED_STEM, stem_terms
-from patronlens.session import ensure_checkpoint_dir, ship_package
+from patronlens.plans.reviews import TRACKED_STEM
+from patronlens.session import ship_package
 from patronlens.sources import purchases as purchase_src
 from patronlens.sources import reviews as review_src
 from patronlens.sources import sales as sales_src
@@ -34,12 +38,66 @@ from patronlens.sources import sales as sales_src
 STREAM_WEEK_ORIGIN = "2016-01-01"
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """The table folder exists (partitions appear only when a write commits)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+@dataclass(frozen=True)
+class Panel:
+    """What a stream's table holds: its key columns and all columns with their types."""
+
+    keys: tuple[str, ...]
+    schema: str
+
+
+WEEKLY_PURCHASES = Panel(("custKey", "week"), "custKey bigint, week int, gross double, num_sku bigint")
+MONTHLY_SALES = Panel(tuple(PANEL_KEYS), "customer_id string, month date, customer_type string, customer_state string, "
+                                         "brand string, num_trans bigint, doses double, gross double")
+DAILY_TERM_SHARE = Panel(("date",), "date date, hits bigint, total bigint, pct double")
+
+
+def _complete(spark: SparkSession, table_path: str) -> list[tuple[str, int]]:
+    """The table's finished folders: kind (``batch`` or ``version``) and batch number."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        kind, _, number = status.getPath().getName().partition("=")
+        if kind in ("batch", "version") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append((kind, int(number)))
+    return found
+
+
+def write_changes(table_path: str, panel: Panel) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler that writes a batch's changed keys to the batch's own folder."""
+    columns = T.StructType.fromDDL(panel.schema).names
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed.select(*columns).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    return handle
+
+
+def read_panel(spark: SparkSession, table_path: str, panel: Panel) -> DataFrame:
+    """The current state of a stream's table: the newest row of each key (NULL is a key of its own)."""
+    found = _complete(spark, table_path)
+    version = max((n for kind, n in found if kind == "version"), default=-1)
+    rows = spark.createDataFrame([], panel.schema).withColumn("_batch", F.lit(-1))
+    if version >= 0:
+        rows = spark.read.schema(panel.schema).parquet(f"{table_path}/version={version}").withColumn("_batch", F.lit(-1))
+    newer = [f"{table_path}/batch={n}" for kind, n in found if kind == "batch" and n > version]
+    if newer:
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/[^/]*$", 1).cast("int")
+        rows = rows.unionByName(spark.read.schema(panel.schema).parquet(*newer).withColumn("_batch", number))
+    names = T.StructType.fromDDL(panel.schema).names
+    newest = rows.groupBy(*panel.keys).agg(F.max_by(F.struct(*names), "_batch").alias("_row"))
+    return newest.select("_row.*")
+
+
+def compact(spark: SparkSession, table_path: str, panel: Panel) -> None:
+    """Write the current rows as a version of their own, from which readers then start.
+
+    Folders that the version replaces stay until someone deletes them. Run it between batches.
+    """
+    last = max((n for kind, n in _complete(spark, table_path) if kind == "batch"), default=None)
+    if last is not None:
+        read_panel(spark, table_path, panel).write.mode("overwrite").parquet(f"{table_path}/version={last}")
 
 
 def _run(df: DataFrame, handler, checkpoint_path: str, available_now: bool) -> StreamingQuery:
@@ -58,50 +116,32 @@ def purchases_weekly_stream(spark: SparkSession, landing_dir: str, table_path: s
     """
     rows = spark.readStream.schema(purchase_src.RAW_SCHEMA).parquet(landing_dir)
     panel = weekly_panel(purchase_src.dated_purchases(rows, origin))
-    return _run(panel, upsert_null_safe(table_path, ["custKey", "week"], "week"),
-                checkpoint_path, available_now)
+    return _run(panel, write_changes(table_path, WEEKLY_PURCHASES), checkpoint_path, available_now)
 
 
 def monthly_sales_stream(spark: SparkSession, landing_dir: str, table_path: str,
                          checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Monthly customer-brand panel from sales files as they land.
-
-    NULL type or state is a group of its own; the key comparison used for
-    the upsert treats NULLs as equal so such rows are replaced, not doubled.
-    """
+    """Monthly customer-brand panel from sales files as they land."""
     rows = spark.readStream.schema(sales_src.RAW_SCHEMA).parquet(landing_dir)
     panel = (sales_src.normalise(rows).groupBy(*PANEL_KEYS)
              .agg(F.count(F.lit(1)).alias("num_trans"), F.sum("doses").alias("doses"),
                   F.sum("gross").alias("gross")))
-    return _run(panel, upsert_null_safe(table_path, PANEL_KEYS, "month"), checkpoint_path, available_now)
+    return _run(panel, write_changes(table_path, MONTHLY_SALES), checkpoint_path, available_now)
 
 
-def upsert_null_safe(table_path: str, keys: Sequence[str], partition: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler replacing the changed keys' rows, partition by partition.
+def _stem_hits(stem: str):
+    """Number of terms in a list whose stem is ``stem``; each distinct term is stemmed once a batch."""
+    @F.pandas_udf(T.LongType())
+    def hits(terms: pd.Series) -> pd.Series:
+        known: dict[str, bool] = {}
 
-    Keys may be NULL (NULL matches NULL). The merged rows of the touched
-    partitions are checkpointed before the overwrite, since they are read
-    from the same table.
-    """
+        def hit(term: str) -> bool:
+            if term not in known:
+                known[term] = porter2.stem(term) == stem
+            return known[term]
+        return terms.map(lambda row: sum(map(hit, row)))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        ensure_checkpoint_dir(spark)
-        changed = changed.checkpoint(eager=True)
-        if _table_exists(spark, table_path):
-            touched = changed.select(partition).distinct()
-            current = spark.read.parquet(table_path).join(touched, partition, "left_semi").alias("cur")
-            new_keys = changed.select(*keys).alias("chg")
-            cond = [F.col(f"cur.{k}").eqNullSafe(F.col(f"chg.{k}")) for k in keys]
-            kept = current.join(new_keys, cond, "left_anti")
-            merged = kept.unionByName(changed.select(*kept.columns))
-        else:
-            merged = changed
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(table_path))
-
-    return handle
+    return hits
 
 
 def review_term_stream(spark: SparkSession, landing_dir: str, stop_terms: DataFrame, table_path: str,
@@ -109,28 +149,18 @@ def review_term_stream(spark: SparkSession, landing_dir: str, stop_terms: DataFr
                        available_now: bool = True) -> StreamingQuery:
     """Daily share of one stem among all word tokens, from review files as they land.
 
-    Review ids seen before are dropped (streaming de-duplication state).
-    Each word token adds 1 to the day's total, and 1 to its hits when it is
-    not a stop word and its stem is the tracked one.
+    Review ids seen before are dropped (streaming de-duplication state). A
+    review adds its number of word tokens to the day's total, and those that are
+    no stop words and have the tracked stem to its hits. The stop-word list is
+    read once at the start.
     """
     ship_package(spark)
     rows = spark.readStream.schema(review_src.JSON_SCHEMA).parquet(landing_dir)
-    reviews = review_src.review_table(rows)
-    # explode_outer keeps reviews without tokens, so their day still appears.
-    tokens = reviews.select("review_id", "date", F.explode_outer(word_tokens(F.col("text"))).alias("token"))
-    terms = tokens.withColumn("term", F.lower("token"))
-    stops = F.broadcast(stop_terms.select(F.col("term").alias("_stop")).distinct())
-    flagged = (terms.join(stops, F.col("term") == F.col("_stop"), "left")
-               .withColumn("_hit", F.coalesce((F.col("_stop").isNull() & (stem_terms(F.col("term")) == stem))
-                                              .cast("long"), F.lit(0))))
-    daily = (flagged.groupBy("date")
-             .agg(F.sum("_hit").alias("hits"), F.count("token").alias("total"))
-             .withColumn("pct", F.try_divide(F.col("hits").cast("double"),
-                                             F.when(F.col("total") > 0, F.col("total")).cast("double")))
-             .withColumn("month", F.trunc("date", "month")))
-    return _run(daily, upsert_null_safe(table_path, ["date"], "month"), checkpoint_path, available_now)
-
-
-def read_panel(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:
-    """The current state of a stream's table."""
-    return spark.read.parquet(table_path).select(*columns)
+    stops = F.lit([r.term for r in stop_terms.select("term").distinct().collect()])
+    terms = F.transform(word_tokens(F.col("text")), F.lower)
+    reviews = review_src.review_table(rows).select("date", terms.alias("terms"))
+    counted = reviews.select("date", F.size("terms").cast("long").alias("tokens"), _stem_hits(stem)(
+        F.filter("terms", lambda t: ~F.array_contains(stops, t))).alias("found"))
+    daily = (counted.groupBy("date").agg(F.sum("found").alias("hits"), F.sum("tokens").alias("total"))
+             .withColumn("pct", F.try_divide(F.col("hits").cast("double"), F.col("total").cast("double"))))
+    return _run(daily, write_changes(table_path, DAILY_TERM_SHARE), checkpoint_path, available_now)
