@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.components import components
-from patronlens.llm.tables import stored
+from patronlens.llm.tables import stored, whole_units, work_units
 from patronlens.session import ship_package
 
 #: Chance that a pair exactly at the threshold shares no key.
@@ -151,15 +151,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                    .withColumn("node", F.xxhash64("label", "embedding")), "vectors")
     bits, tables = key_plan(nodes.count(), threshold)
     placed = stored(keyed(nodes.select("node", "copies", "label", "embedding"), bits, tables), "vector-keys")
-    at = ["label", "table", "key"]
-    blocks = placed.groupBy(*at).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")).where("blocks > 1")
-    own = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
-    tiles = F.transform(F.sequence(F.lit(0).cast("bigint"), F.coalesce("blocks", F.lit(1)) - 1), lambda other: F.struct(
-        F.least(F.col("side"), other).alias("low"), F.greatest(F.col("side"), other).alias("high")))
-    work = (placed.join(blocks, at, "left").withColumn("side", own).select("*", F.inline(tiles))
-            .withColumn("unit", F.xxhash64(*at, "low", "high"))
-            .repartition("unit").sortWithinPartitions("unit")
-            .select("unit", "node", "copies", "embedding", "keys", "side", (F.col("low") == F.col("high")).alias("within")))
+    work = (work_units(placed, ["label", "table", "key"], "node", BLOCK_VECTORS)
+            .select("unit", "node", "copies", "embedding", "keys", "side", "within"))
     found = stored(work.mapInArrow(_matcher(threshold), "node bigint, links bigint, root bigint"), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -175,27 +168,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
 
 def _matcher(threshold: float):
-    def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """Join batches so that no unit of work is split; rows arrive sorted by unit."""
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            unit = batch.column("unit").to_numpy()
-            cut = int(np.searchsorted(unit, unit[-1]))
-            if cut:
-                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-                held = []
-            elif held and held[-1].column("unit")[-1].as_py() != unit[0]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield pa.Table.from_batches(held)
-
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_units(batches):
-            batch = table.combine_chunks().to_batches()[0]
+        for batch in whole_units(batches):
             unit, node, copies, side = (batch.column(c).to_numpy() for c in ("unit", "node", "copies", "side"))
             within = batch.column("within").to_numpy(zero_copy_only=False)
             sizes = np.array([len(v) for v in batch.column("embedding")])

@@ -8,8 +8,9 @@ compared. The number of parts grows with the size band. A band also files the
 sets up to 1/t times larger, as their smaller partners live there. No pair at or
 above the threshold is missed.
 
-Sets that share a tile are first compared with the tile's leader, which joins
-large groups of copies in linear time. Pairs still in different groups follow.
+Sets that share a tile are first compared with a few leaders of the tile, which
+joins most of a large group of copies in linear time. Pairs still in different
+groups follow, within each tile.
 A comparison starts with bitmaps of hashed shingles: the bits that one set has
 alone bound the overlap from above. Pairs that pass are intersected exactly, as
 sorted arrays.
@@ -28,13 +29,17 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.bytewords import LOWER_VALUES, blocks, mixed, runs, span_hashes, words
 from patronlens.llm.components import components
-from patronlens.llm.tables import stored
+from patronlens.llm.tables import stored, whole_units, work_units
 from patronlens.session import ship_package
 
 #: Bits of the bitmap that bounds an overlap.
 BITMAP = 2048
 #: Further cuts of the hash range for sets that leave too many parts empty.
 CUTS = 4
+#: Leaders of a tile: its smallest members by each of several orders of the hashes.
+ORDERS = [int(v) for v in mixed(np.arange(8, dtype=np.uint64)).view(np.int64)]
+#: Sets in a block of a tile that holds more of them.
+BLOCK_SETS = 1024
 #: Ids up to this number are sent to every executor to pick their texts (16 MB).
 SENT_IDS = 2_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -183,6 +188,29 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .select("a", "b", "shingles_a", "shingles_b").mapInArrow(exact, "a bigint, b bigint"))
 
 
+def _open_pairs(threshold: float):
+    """Pairs of one tile in different groups whose bitmaps leave the threshold within reach."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_units(batches):
+            unit, node, grp, size, side = (batch.column(c).to_numpy() for c in ("unit", "node", "grp", "size", "side"))
+            within = batch.column("within").to_numpy(zero_copy_only=False)
+            bitmap = batch.column("bitmap").flatten().to_numpy().reshape(len(unit), -1)
+            ends = np.searchsorted(unit, unit, "right")
+            found = [np.zeros((0, 2), np.int64)]
+            for i, end in enumerate(ends.tolist()):
+                j = np.arange(i + 1, end)
+                j = j[(grp[j] != grp[i]) & (within[i] | (side[j] != side[i]))
+                      & (np.minimum(size[j], size[i]) >= threshold * np.maximum(size[j], size[i]) - 1e-9)]
+                if len(j):
+                    own = size[i] - np.bitwise_count(bitmap[i] & ~bitmap[j]).sum(axis=1, dtype=np.int64)
+                    other = size[j] - np.bitwise_count(bitmap[j] & ~bitmap[i]).sum(axis=1, dtype=np.int64)
+                    j = j[np.minimum(own, other) * (1 + threshold) + 1e-6 >= threshold * (size[i] + size[j])]
+                    found.append(np.column_stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
+            found = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+    return pairs
+
+
 def near_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -193,10 +221,11 @@ def near_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = stored(filed(docs, width, threshold), "shingle-keys")
-    keyed = sets.select("node", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
-    tiles = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    members = stored(keyed.join(tiles.select("key", "leader"), "key").groupBy("key", "node")
-                     .agg(F.min("leader").alias("leader"), F.min("size").alias("size")), "tiles")
+    keyed = sets.select("node", F.explode("keys").alias("key"))
+    leaders = F.array(*[F.min(F.col("node").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)) for o in ORDERS])
+    tiles = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), leaders.alias("leaders"))
+             .where("low < high").select("key", "leaders"))
+    members = stored(keyed.join(tiles, "key").dropDuplicates(["key", "node"]), "tiles")
 
     wanted = stored(sets.join(members.select("node").distinct(), "node", "left_semi")
                     .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "compared")
@@ -204,17 +233,15 @@ def near_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     texts = docs.join(F.broadcast(ids) if wanted.count() <= SENT_IDS else ids, "doc_id")
     compared = stored(node_sets(texts, width).join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
-    led = stored(members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), "led-pairs")
-    links = stored(verified(led, compared, threshold), "led-links")
+    led = members.select("node", F.explode("leaders").alias("leader")).where("node <> leader").select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    links = stored(verified(stored(led, "led-pairs"), compared, threshold), "led-links")
     group = components(links)
-    members = members.join(group, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("grp"))
+    members = members.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("grp"))
     split = members.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
-    rest = stored(members.join(split, "key", "left_semi"), "open-tiles")
-    a, b = (rest.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "grp")]) for s in "ab")
-    near = (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
-    open_ = (a.join(b, "key").where((F.col("node_a") < F.col("node_b")) & (F.col("grp_a") != F.col("grp_b")) & near)
-             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(led, ["a", "b"], "left_anti"))
-    more = stored(verified(open_, compared, threshold), "other-links")
+    rest = members.join(split, "key", "left_semi").join(compared.select("node", "size", "bitmap"), "node")
+    open_ = work_units(rest, ["key"], "node", BLOCK_SETS).mapInArrow(_open_pairs(threshold), "a bigint, b bigint").distinct()
+    more = stored(verified(stored(open_, "open-pairs"), compared, threshold), "other-links")
     if not more.isEmpty():
         group = components(links.union(more))
 

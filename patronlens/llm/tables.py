@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +29,41 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def work_units(rows: DataFrame, at: list[str], node: str, block: int) -> DataFrame:
+    """Rows that share ``at`` as sorted units of bounded size, for comparing all pairs among them.
+
+    A group of more than ``block`` rows is cut into blocks, and every pair of
+    blocks is a unit. Adds ``unit``, ``side`` (the row's block) and ``within``:
+    whether the unit is a block with itself. Where it is not, only rows of
+    different sides are to be compared.
+    """
+    blocks = rows.groupBy(*at).agg(F.ceil(F.count("*") / block).alias("_blocks")).where("_blocks > 1")
+    count = F.coalesce("_blocks", F.lit(1))
+    tiles = F.transform(F.sequence(F.lit(0).cast("bigint"), count - 1), lambda other: F.struct(
+        F.least(F.col("side"), other).alias("_low"), F.greatest(F.col("side"), other).alias("_high")))
+    return (rows.join(blocks, at, "left").withColumn("side", F.pmod(F.xxhash64(node), count)).select("*", F.inline(tiles))
+            .withColumn("unit", F.xxhash64(*at, "_low", "_high")).withColumn("within", F.col("_low") == F.col("_high"))
+            .drop("_blocks", "_low", "_high").repartition("unit").sortWithinPartitions("unit"))
+
+
+def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join and cut batches sorted by ``unit`` so that no unit is split between two."""
+    held: list[pa.RecordBatch] = []
+    joined = lambda: pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        unit = batch.column("unit").to_numpy()
+        if held and held[-1].column("unit")[-1].as_py() != unit[0]:
+            yield joined()
+            held = []
+        cut = int(np.argmax(unit == unit[-1]))
+        if cut:
+            held.append(batch.slice(0, cut))
+            yield joined()
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield joined()
