@@ -31,6 +31,8 @@ PATTERNS = [
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 #: Log-likelihood ratio per character above which a token counts as random.
 RATIO = 0.5
+#: Weight of a character's overall frequency beside its frequency after another one.
+BACKOFF = 16.0
 
 _OPEN, _SHUT, _PLAIN = "\x01", "\x02", "\x03"
 _SPAN = "array<struct<start:int,end:int,text:string>>"
@@ -113,10 +115,14 @@ def train(docs: DataFrame) -> list[float]:
         counts[r.random][r.pair] = r.n
     logs = []
     for known in counts:
-        first = [1.0 * 64] * 128
+        # A pair seldom seen after its first character falls back on how common the second is.
+        first, second = [0.0] * 128, [0.5] * 128
         for pair, n in known.items():
             first[pair // 128] += n
-        logs.append([math.log((known.get(p, 0) + 1.0) / first[p // 128]) for p in range(128 * 128)])
+            second[pair % 128] += n
+        total = sum(second)
+        logs.append([math.log((known.get(p, 0) + BACKOFF * second[p % 128] / total) / (first[p // 128] + BACKOFF))
+                     for p in range(128 * 128)])
     return [a - b for a, b in zip(logs[1], logs[0])]
 
 
