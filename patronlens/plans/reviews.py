@@ -191,10 +191,11 @@ def product_positive_share(reviews: DataFrame, threshold: float = POSITIVE_RATIN
     return competition_rank(shares, "pct", descending=False, out="rank")
 
 
-def product_top_terms(doc_terms: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
-    """Per product, its k most frequent terms (count desc, then term)."""
-    per = (doc_terms.join(reviews.select("review_id", "sku"), "review_id")
-           .groupBy("sku", "term").agg(F.sum("count").cast("long").alias("count")))
+def product_top_terms(reviews: DataFrame, stop_terms: DataFrame, k: int = 10) -> DataFrame:
+    """Per product, its k most frequent raw terms without stop words (count desc, then term)."""
+    terms = reviews.select("sku", F.explode(raw_tokens(F.col("text"))).alias("token")).select("sku", F.lower("token").alias("term"))
+    per = (terms.join(stop_terms.select("term"), "term", "left_anti")
+           .groupBy("sku", "term").agg(F.count(F.lit(1)).alias("count")))
     w = Window.partitionBy("sku").orderBy(F.desc("count"), F.asc("term"))
     return (per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("sku", "rank", "term", "count"))

@@ -100,9 +100,7 @@ def product_positive_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = _reviews(spark, tables_dir)
-    terms = plan.document_terms(reviews, _stop_terms(spark, tables_dir), raw=True)
-    return plan.product_top_terms(terms, reviews, 10)
+    return plan.product_top_terms(_reviews(spark, tables_dir), _stop_terms(spark, tables_dir), 10)
 
 
 def product_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,19 +15,16 @@ RAW_SCHEMA = T.StructType([
 ])
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t",
-                   partitions: int | None = None) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Read a delimited extract with a header and the declared schema.
 
     ``dtKey`` stays text so that leading blanks and junk survive to
-    validation. Gzipped files are not splittable, so a ``partitions`` count
-    spreads the rows before any wide work.
+    validation. A gzipped file is one task; extracts of many files spread the work.
     """
-    df = (spark.read.schema(RAW_SCHEMA)
+    return (spark.read.schema(RAW_SCHEMA)
           .option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
-    return df.repartition(partitions) if partitions else df
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -109,7 +106,7 @@ def load_purchases(spark: SparkSession, extract_path: str, output_path: str,
     jobs prune by time) and ``{output_path}/quarantine``; returns the typed
     table as read back.
     """
-    raw = read_delimited(spark, extract_path, sep, spark.sparkContext.defaultParallelism)
+    raw = read_delimited(spark, extract_path, sep)
     typed, quarantine = split_purchases(raw)
     typed.write.mode("errorifexists").partitionBy("year").parquet(f"{output_path}/purchases")
     quarantine.write.mode("errorifexists").parquet(f"{output_path}/quarantine")

@@ -34,8 +34,11 @@ def normalise(sales: DataFrame) -> DataFrame:
 
 
 def load_sales(spark: SparkSession, extract_path: str, output_path: str, sep: str = "\t") -> DataFrame:
-    """Read the extract, normalise brands and write the typed table partitioned by month."""
-    typed = normalise(read_delimited(spark, extract_path, sep)).select(*COLUMNS)
+    """Read the extract, normalise brands and write the typed table partitioned by month.
+
+    Rows are gathered by month first, so a month gets few files; a large month is split.
+    """
+    typed = normalise(read_delimited(spark, extract_path, sep)).select(*COLUMNS).hint("rebalance", "month")
     typed.write.mode("errorifexists").partitionBy("month").parquet(output_path)
     return spark.read.parquet(output_path).select(*COLUMNS)
 
