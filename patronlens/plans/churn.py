@@ -228,27 +228,22 @@ def hmean(x: Column, y: Column) -> Column:
 def cross_table(scores: DataFrame) -> DataFrame:
     """Actual against predicted churn: counts, shares and chi-square cells.
 
-    All four cells of the 2 x 2 grid are present (count 0 allowed); the
-    margins come from one-row and per-value aggregates, not a window.
+    All four cells of the 2 x 2 grid are present (count 0 allowed). One pass
+    counts them, and all margins are sums of these four numbers.
     """
-    s = scores.where(F.col("predicted").isNotNull()).select("churned", "predicted")
-    spark = scores.sparkSession
-    grid = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "churned int, predicted int")
-    counts = s.groupBy("churned", "predicted").agg(F.count(F.lit(1)).alias("n"))
-    rows = s.groupBy("churned").agg(F.count(F.lit(1)).alias("_rt"))
-    cols = s.groupBy("predicted").agg(F.count(F.lit(1)).alias("_ct"))
-    total = s.agg(F.count(F.lit(1)).alias("_t"))
-    cells = (grid.join(counts, ["churned", "predicted"], "left")
-             .join(rows, "churned", "left").join(cols, "predicted", "left")
-             .crossJoin(F.broadcast(total))
-             .fillna(0, ["n", "_rt", "_ct"]))
-    expected = F.try_divide(F.col("_rt") * F.col("_ct"), F.col("_t").cast("double"))
-    return (cells.select(
-        "churned", "predicted", F.col("n").cast("long").alias("n"),
-        ratio(F.col("n"), F.col("_rt")).alias("row_share"),
-        ratio(F.col("n"), F.col("_ct")).alias("col_share"),
-        ratio(F.col("n"), F.col("_t")).alias("table_share"),
-        F.try_divide((F.col("n") - expected) ** 2, F.when(expected != 0, expected)).alias("chi2_contribution")))
+    cells = [(a, p) for a in (0, 1) for p in (0, 1)]
+    counts = scores.where(F.col("predicted").isNotNull()).agg(*[
+        F.count_if((F.col("churned") == a) & (F.col("predicted") == p)).alias(f"_{a}{p}") for a, p in cells])
+    total = F.expr("_00 + _01 + _10 + _11")
+    rows = []
+    for a, p in cells:
+        n, row, column = F.col(f"_{a}{p}"), F.col(f"_{a}0") + F.col(f"_{a}1"), F.col(f"_0{p}") + F.col(f"_1{p}")
+        expected = ratio(row * column, total)
+        rows.append(F.struct(
+            F.lit(a).alias("churned"), F.lit(p).alias("predicted"), n.alias("n"), ratio(n, row).alias("row_share"),
+            ratio(n, column).alias("col_share"), ratio(n, total).alias("table_share"),
+            F.try_divide((n - expected) ** 2, F.when(expected != 0, expected)).alias("chi2_contribution")))
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def frequency_table(customers: DataFrame, horizon: int = FIXED_HORIZON_WEEKS,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.ranking import global_ntile
 from patronlens.operators.regression import LinearFit, fit_ols
+from patronlens.session import ensure_checkpoint_dir
 
 CART_FEATURES = ["PREVIOUS_CHECKOUTS", "PAGE_VIEWS", "ESTIMATED_INCOME_DECILE", "PRODUCT_VIEWS"]
 NON_FEATURES = ["CUSTID", "CART_TOTAL", "CART_TOTAL_Y0", "CART_TOTAL_Y1",
@@ -34,9 +35,14 @@ def outcome_features(customers: DataFrame) -> list[str]:
 
 
 def potential_outcome_models(customers: DataFrame) -> DataFrame:
-    """One least-squares fit per potential outcome on all customer features."""
+    """One least-squares fit per potential outcome on all customer features.
+
+    Each fit passes over the customers twice, so they are stored first.
+    """
     spark = customers.sparkSession
     features = outcome_features(customers)
+    ensure_checkpoint_dir(spark)
+    customers = customers.select("CART_TOTAL_Y0", "CART_TOTAL_Y1", *features).checkpoint()
     frames = []
     for outcome, column in (("Y1", "CART_TOTAL_Y1"), ("Y0", "CART_TOTAL_Y0")):
         fit = fit_ols(customers, column, features)
