@@ -37,7 +37,7 @@ BITMAP = 2048
 #: Further cuts of the hash range for sets that leave too many parts empty.
 CUTS = 4
 #: Leaders of a tile: its smallest members by each of several orders of the hashes.
-ORDERS = [int(v) for v in mixed(np.arange(8, dtype=np.uint64)).view(np.int64)]
+ORDERS = [int(v) for v in mixed(np.arange(4, dtype=np.uint64)).view(np.int64)]
 #: Sets in a block of a tile that holds more of them.
 BLOCK_SETS = 1024
 #: Ids up to this number are sent to every executor to pick their texts (16 MB).
@@ -222,10 +222,9 @@ def near_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = stored(filed(docs, width, threshold), "shingle-keys")
     keyed = sets.select("node", F.explode("keys").alias("key"))
-    leaders = F.array(*[F.min(F.col("node").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)) for o in ORDERS])
-    tiles = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), leaders.alias("leaders"))
-             .where("low < high").select("key", "leaders"))
-    members = stored(keyed.join(tiles, "key").dropDuplicates(["key", "node"]), "tiles")
+    shared = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low < high").select("key"))
+    members = stored(keyed.join(shared, "key").distinct(), "tiles")
 
     wanted = stored(sets.join(members.select("node").distinct(), "node", "left_semi")
                     .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "compared")
@@ -233,8 +232,10 @@ def near_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     texts = docs.join(F.broadcast(ids) if wanted.count() <= SENT_IDS else ids, "doc_id")
     compared = stored(node_sets(texts, width).join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
-    led = members.select("node", F.explode("leaders").alias("leader")).where("node <> leader").select(
-        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    leaders = members.groupBy("key").agg(F.array_distinct(F.array(*[
+        F.min(F.col("node").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)) for o in ORDERS])).alias("leaders"))
+    led = (members.join(leaders, "key").select("node", F.explode("leaders").alias("leader")).where("node <> leader")
+           .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
     links = stored(verified(stored(led, "led-pairs"), compared, threshold), "led-links")
     group = components(links)
     members = members.join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("grp"))
