@@ -28,9 +28,10 @@ SENT_IDS = 2_000_000
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """Every line of ``LEAST_CHARS`` or more: its document, place, text without outer blanks, and hash."""
+    """Every line of ``LEAST_CHARS`` or more: its document, place, text without outer blanks, length and hash."""
     return (docs.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .withColumn("line", F.btrim("line", F.lit(" \t\r"))).where(F.char_length("line") >= LEAST_CHARS)
+            .withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("length", F.char_length("line"))
+            .where(F.col("length") >= LEAST_CHARS)
             .withColumn("id", F.xxhash64("line")))
 
 
@@ -42,9 +43,8 @@ def _segment(length: Column, edits: int, i: int) -> tuple[Column, Column]:
     return (size * i + extra + 1).cast("int"), (size + F.when(i >= edits + 1 - longer, 1).otherwise(0)).cast("int")
 
 
-def segment_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: Column, length: Column, edits: int) -> Column:
     """Hashes under which a line is filed (``filed``) and those that it probes."""
-    length = F.char_length(line)
     entry = lambda start, size, total, i, filed: F.struct(
         F.xxhash64(F.substring(line, start, size), total, F.lit(i)).alias("segment"), F.lit(filed).alias("filed"))
     entries = []
@@ -67,7 +67,7 @@ def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
 def line_groups(found: DataFrame, edits: int = EDITS) -> DataFrame:
     """``id, grp`` of lines (see ``lines``) that others resemble within ``edits``."""
-    keyed = found.select("id", F.inline(segment_keys(F.col("line"), edits)))
+    keyed = found.select("id", F.inline(segment_keys(F.col("line"), F.col("length"), edits)))
     shared = (keyed.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low < high").select("segment", F.col("low").alias("leader")))
     members = stored(keyed.join(shared, "segment").groupBy("segment", "id", "filed").agg(F.min("leader").alias("leader")), "segments")
