@@ -7,7 +7,7 @@ lines that are as long or a little shorter with its own substrings at the few
 places they could have moved to. Lines that meet are compared by edit distance,
 computed only within the band the limit allows.
 
-All lines that meet at a segment are first compared with one of them, which
+All lines that meet at a segment are first compared with a few of them, which
 joins large groups of copies in linear time; lines still in different groups
 are then compared pair by pair. Everything is DataFrame operations.
 """
@@ -23,6 +23,8 @@ from patronlens.llm.tables import stored
 EDITS = 2
 #: Shorter lines always stay: they repeat by nature.
 LEAST_CHARS = 30
+#: Masks that reorder the line hashes; the smallest hash in each order leads its segment.
+ORDERS = [0, 0x1F3D5B79A2C4E608, 0x3A5C7E9012B4D6F8, 0x5E1F90A7C36B48D2]
 #: Ids up to this number are sent to every executor to pick their lines or texts (16 MB).
 SENT_IDS = 2_000_000
 
@@ -69,12 +71,15 @@ def line_groups(found: DataFrame, edits: int = EDITS) -> DataFrame:
     """``id, grp`` of lines (see ``lines``) that others resemble within ``edits``."""
     keyed = found.select("id", F.inline(segment_keys(F.col("line"), F.col("length"), edits)))
     shared = (keyed.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low < high").select("segment", F.col("low").alias("leader")))
-    members = stored(keyed.join(shared, "segment").groupBy("segment", "id", "filed").agg(F.min("leader").alias("leader")), "segments")
+              .where("low < high").select("segment"))
+    members = stored(keyed.join(shared, "segment").distinct(), "segments")
     ids = stored(members.select("id").distinct(), "line-ids")
     ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
     texts = stored(found.join(ids, "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "line-texts")
-    led = stored(members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "led-lines")
+    leaders = members.groupBy("segment").agg(F.array_distinct(F.array(*[
+        F.min(F.col("id").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)) for o in ORDERS])).alias("leaders"))
+    led = stored(members.join(leaders, "segment").select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "led-lines")
     links = stored(_near(led, texts, edits), "line-links")
     groups = components(links)
     members = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
