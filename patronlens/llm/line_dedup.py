@@ -9,7 +9,9 @@ computed only within the band the limit allows.
 
 All lines that meet at a segment are first compared with a few of them, which
 joins large groups of copies in linear time; lines still in different groups
-are then compared pair by pair. Everything is DataFrame operations.
+are then compared pair by pair. Lines of a word or two, which a few edits turn
+into another word, only match when they are equal. Everything is DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from patronlens.llm.components import components
 from patronlens.llm.tables import stored
 
 EDITS = 2
-#: Shorter lines always stay: they repeat by nature.
-LEAST_CHARS = 30
+#: Shorter lines match only exactly: two edits would change more than a sixth of them.
+NEAR_CHARS = 12
 #: Masks that reorder the line hashes; the smallest hash in each order leads its segment.
 ORDERS = [0, 0x1F3D5B79A2C4E608, 0x3A5C7E9012B4D6F8, 0x5E1F90A7C36B48D2]
 #: Ids up to this number are sent to every executor to pick their lines or texts (16 MB).
@@ -30,10 +32,10 @@ SENT_IDS = 2_000_000
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """Every line of ``LEAST_CHARS`` or more: its document, place, text without outer blanks, length and hash."""
+    """Every line that is not blank: its document, place, text without outer blanks, length and hash."""
     return (docs.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("length", F.char_length("line"))
-            .where(F.col("length") >= LEAST_CHARS)
+            .withColumn("line", F.btrim("line", F.lit(" \t\r\v\f"))).withColumn("length", F.char_length("line"))
+            .where(F.col("length") > 0)
             .withColumn("id", F.xxhash64("line")))
 
 
@@ -68,7 +70,8 @@ def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
 
 def line_groups(found: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``id, grp`` of lines (see ``lines``) that others resemble within ``edits``."""
+    """``id, grp`` of lines (see ``lines``) that others resemble within ``edits``; equal lines share an id."""
+    found = found.where(F.col("length") >= NEAR_CHARS)
     keyed = found.select("id", F.inline(segment_keys(F.col("line"), F.col("length"), edits)))
     shared = (keyed.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low < high").select("segment"))

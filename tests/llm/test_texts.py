@@ -92,7 +92,14 @@ def test_near_lines_keep_their_first(spark, documents):
     line, other = "The quick brown fox jumps over the lazy dog", "Pack my box with five dozen liquor jugs, please"
     docs = documents((3, f"{line}\nshort\n{other}"), (1, line), (2, f"x{line[:-1]}\nshort"), (4, None), (5, ""), (6, line[5:]))
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert got == {1: (line, 0), 2: ("short", 1), 3: (f"short\n{other}", 1), 4: (None, 0), 5: ("", 0), 6: (line[5:], 0)}
+    assert got == {1: (line, 0), 2: ("short", 1), 3: (other, 2), 4: (None, 0), 5: ("", 0), 6: (line[5:], 0)}
+
+
+def test_short_lines_keep_their_first(spark, documents):
+    notice = "All rights reserved."
+    docs = documents(f"{notice}\nYes\n\n \f\n7", f"No\n{notice}\n\n \f\n Yes\t", f"all rights reserved\n8\nYes\n{notice[:9]}", f"{notice[:10]}\n7")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: (f"{notice}\nYes\n\n \f\n7", 0), 1: ("No\n\n \f", 2), 2: (f"8\n{notice[:9]}", 2), 3: (notice[:10], 1)}
 
 
 def test_fingerprints(spark, documents):
