@@ -6,7 +6,7 @@ two first-order Markov models of characters, one of random strings and one of
 ordinary identifiers: a string whose log-likelihood ratio favours the first is
 reported as ``markov``. Both models are counts of character pairs over all
 documents. The patterns label the samples: values they find are the random
-strings, all other long tokens the ordinary ones.
+strings, all other long tokens, with digits or without, the ordinary ones.
 
 Everything is column expressions. Spans count code points, end exclusive.
 """
@@ -27,12 +27,16 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-#: What the Markov models judge: long runs that hold letters and digits.
+#: What the Markov models judge.
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+#: What the model of ordinary strings learns from, outside the patterns' spans.
+ORDINARY = r"[A-Za-z0-9+/_=-]{8,}"
 #: Log-likelihood ratio per character above which a token counts as random.
 RATIO = 0.5
-#: Weight of a character's overall frequency beside its frequency after another one.
+#: Weight of a character's expected frequency beside its frequency after another one.
 BACKOFF = 16.0
+#: Number of characters a token can hold.
+ALPHABET = 66
 
 _OPEN, _SHUT, _PLAIN = "\x01", "\x02", "\x03"
 _SPAN = "array<struct<start:int,end:int,text:string>>"
@@ -58,8 +62,12 @@ def spans(text: Column, pattern: str) -> Column:
     return F.when(F.rlike(text, F.lit(pattern)), let(parts, walk)).otherwise(F.array().cast(_SPAN))
 
 
+def _group(pattern: str, group: int) -> Callable[[Column], Column]:
+    return lambda s: F.regexp_extract(s["text"], pattern, group)
+
+
 def _long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
-    return lambda s: F.char_length(F.regexp_extract(s["text"], pattern, group)) >= least
+    return lambda s: F.char_length(_group(pattern, group)(s)) >= least
 
 
 def pattern_spans(text: Column) -> list[Column]:
@@ -73,11 +81,6 @@ def with_patterns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *[s.alias(kind) for (kind, *_), s in zip(PATTERNS, pattern_spans(text))])
 
 
-def tokens(text: Column) -> Column:
-    """Spans of long tokens that hold letters and digits."""
-    return F.filter(spans(text, TOKEN), lambda s: F.rlike(s["text"], F.lit("[0-9]")) & F.rlike(s["text"], F.lit("[A-Za-z]")))
-
-
 def apart(span: Column, others: list[Column]) -> Column:
     """Whether a span overlaps none of the spans in ``others``."""
     clear = F.lit(True)
@@ -86,6 +89,12 @@ def apart(span: Column, others: list[Column]) -> Column:
     return clear
 
 
+def without(text: Column, others: list[Column]) -> Column:
+    """``text`` with blanks in place of the spans in ``others``."""
+    blank = lambda t, s: F.overlay(t, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"])
+    return F.aggregate(F.flatten(F.array(*others)), text, blank)
+
+
 def pair_codes(token: Column) -> Column:
     """Codes of neighbouring ASCII characters, 128 times the first plus the second."""
     return F.transform(F.sequence(F.lit(1), F.char_length(token) - 1),
@@ -95,14 +104,14 @@ def pair_codes(token: Column) -> Column:
 def train(docs: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random strings over identifiers.
 
-    ``docs`` has the columns of ``with_patterns``. Identifiers are all words of
-    eight or more token characters outside the found spans. Pairs are counted
-    over all documents; the counts, at most one per pair and class, reach the driver.
+    ``docs`` has the columns of ``with_patterns``. Random strings are the values in
+    the found spans, without the names they are assigned to; identifiers are all runs
+    of eight or more token characters outside the spans. Pairs are counted over all
+    documents; the counts, at most one per pair and class, reach the driver.
     """
     kinds = [F.col(kind) for kind, *_ in PATTERNS]
-    random = F.transform(F.flatten(F.array(*kinds)), lambda s: F.regexp_extract(s["text"], r"[A-Za-z0-9+/_=-]+(?=[^A-Za-z0-9]*$)", 0))
-    text = F.coalesce("text", F.lit(""))
-    plain = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_-]{7,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    random = F.concat(*[F.transform(kind, _group(pattern, group)) for kind, (_, pattern, group, _) in zip(kinds, PATTERNS)])
+    plain = F.regexp_extract_all(without(F.coalesce("text", F.lit("")), kinds), F.lit(ORDINARY), F.lit(0))
     sampled = docs.select(F.inline(F.concat(
         F.transform(random, lambda s: F.struct(F.lit(1).alias("random"), s.alias("token"))),
         F.transform(plain, lambda s: F.struct(F.lit(0).alias("random"), s.alias("token"))))))
@@ -112,18 +121,23 @@ def train(docs: DataFrame) -> list[float]:
             .groupBy("random", "pair").agg(F.sum("count").alias("n")).collect())
     counts = [{}, {}]
     for r in rows:
-        counts[r.random][r.pair] = r.n
+        # One ordinary sighting is left out: it may be the very string to be judged.
+        counts[r.random][r.pair] = r.n if r.random else r.n - 1
     logs = []
-    for known in counts:
-        # A pair seldom seen after its first character falls back on how common the second is.
+    for random_class, known in enumerate(counts):
+        # A pair seldom seen after its first character falls back on how common the second
+        # is. In random strings all are expected alike, also those no sample happens to hold.
         first, second = [0.0] * 128, [0.5] * 128
         for pair, n in known.items():
             first[pair // 128] += n
             second[pair % 128] += n
         total = sum(second)
-        logs.append([math.log((known.get(p, 0) + BACKOFF * second[p % 128] / total) / (first[p // 128] + BACKOFF))
+        expected = [1 / ALPHABET] * 128 if random_class else [n / total for n in second]
+        logs.append([math.log((known.get(p, 0) + BACKOFF * expected[p % 128]) / (first[p // 128] + BACKOFF))
                      for p in range(128 * 128)])
-    return [a - b for a, b in zip(logs[1], logs[0])]
+    # Separators join the parts of any identifier: pairs with one speak for neither class.
+    told = [chr(c).isalnum() for c in range(128)]
+    return [a - b if told[p // 128] and told[p % 128] else 0.0 for p, (a, b) in enumerate(zip(logs[1], logs[0]))]
 
 
 def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -132,7 +146,7 @@ def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
     ratio = lambda token: F.aggregate(pair_codes(token), F.lit(0.0), lambda a, p: a + table[p]) / (F.char_length(token) - 1)
     kinds = [F.col(kind) for kind, *_ in PATTERNS]
     return docs.withColumn("markov", F.filter(
-        tokens(F.coalesce("text", F.lit(""))), lambda s: apart(s, kinds) & (ratio(s["text"]) > RATIO)))
+        spans(F.coalesce("text", F.lit("")), TOKEN), lambda s: apart(s, kinds) & (ratio(s["text"]) > RATIO)))
 
 
 def _named(rank: int, kind: str) -> Callable[[Column], Column]:

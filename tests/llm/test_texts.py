@@ -146,6 +146,16 @@ def test_character_models_find_other_random_strings(spark, documents):
     assert got[50] == [(6, 38)] and got[51] == []
 
 
+def test_character_models_judge_letters_and_dates(spark, documents):
+    draw = random.Random(6)
+    values = ["".join(draw.choices("0123456789abcdef", k=32)) for _ in range(50)]  # made up
+    clean = [f"report-2023-10-{d}-final image_202304{d}_1530{d + 9} my-{d}-notes-on-2023-travel {'=' * 40} {'-' * 40}" for d in range(10, 30)]
+    random_letters = "QwXzRtYpLkJhGfDsVbNmKqTz"  # made up
+    docs = secret_scan.with_patterns(documents(*clean, f"look: {random_letters}", *[f"secret={v} for the customer_account_history" for v in values]))
+    found = secret_scan.scan(docs, secret_scan.train(docs)).select("doc_id", F.explode("markov.text").alias("text")).collect()
+    assert [tuple(r) for r in found] == [(20, random_letters)]
+
+
 def test_source_targets_and_samples(spark):
     rows = [(i, s, 1 + i % 9, 1.0) for i, s in enumerate(["a"] * 40 + ["b"] * 400 + ["c"] * 400 + [None] * 5)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, weight double").withColumn(
