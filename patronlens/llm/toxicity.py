@@ -33,8 +33,8 @@ TRAIN_DOCS = 600
 TRAIN_CHARS = 50_000
 LANDMARKS = 192
 DECAY = 0.6
-#: Distances between the letters of a triple.
-GAPS = [(1, 1), (1, 2), (2, 1), (2, 2)]
+#: Distances between the letters of a triple; up to two inserted letters are bridged.
+GAPS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1)]
 RIDGE = 2e-4
 #: Margins at which a text's words are counted.
 MARGINS = (0.2, 0.3, 0.45, 0.6)

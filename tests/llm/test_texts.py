@@ -187,6 +187,16 @@ def test_toxicity_of_held_out_and_disguised_insults(spark, documents):
     assert got[120] > 0.5 > got[121] and 0 <= got[122] == got[123] < 0.5
 
 
+def test_triples_bridge_two_inserted_letters():
+    data = np.frombuffer(b"nit nixxt nxxit", np.uint8)
+    found = [set(), set(), set()]
+    for word, code, _ in toxicity.triples(data, np.array([0, 4, 10]), np.array([3, 9, 15])):
+        for w, c in zip(word, code):
+            found[w].add(int(c))
+    whole = 14 << 12 | 9 << 6 | 20  # n, i, t
+    assert all(whole in codes for codes in found)
+
+
 def test_empty_tables(spark, documents):
     none = documents("x").where("false")
     assert shingle_join.near_documents(none).count() == 0
