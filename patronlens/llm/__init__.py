@@ -12,6 +12,9 @@ One module per operator, each a function from DataFrames to a DataFrame:
 - ``fingerprints``: bottom-k sketches of documents
 - ``embeddings``: near-duplicate vectors by binary codes
 - ``toxicity``: a string-kernel classifier
+- ``quality``: a quadratic discriminant over document statistics
+- ``dialogue_repair``: the cheapest edits that make a conversation alternate properly
+- ``dialogue_trie``: shared beginnings of conversations as a tree
 
 ``queries`` applies them to the tables of a folder. Intermediate tables are
 written below ``spark.checkpoint.dir``.

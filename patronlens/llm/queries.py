@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm import fingerprints as prints
-from patronlens.llm import embeddings, line_dedup, mixing, packing, repeats, secret_scan, shingle_join, token_files, toxicity
+from patronlens.llm import embeddings, line_dedup, mixing, packing, quality, repeats, secret_scan, shingle_join, token_files, toxicity
 from patronlens.llm.tables import stored, word_count
 from patronlens.queries import read_table
 from patronlens.session import fresh_path
@@ -80,6 +80,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every text; labels of a fifth of the documents are held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    rows = stored(quality.measured(docs), "statistics")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = quality.score(rows, quality.train(rows, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors of equal label within cosine 0.93: links, groups, and the one of each group to keep."""
     return embeddings.near_vectors(read_table(spark, tables_dir, "embeddings"))
