@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 BLANK = r"[\s\p{Z}]"
 NON_BLANK = r"[^\s\p{Z}]"
-# A URL is a whole run of non-blank characters that starts with one of these prefixes.
-URL = "(?<!" + NON_BLANK + r")(?:https?://|www\.)" + NON_BLANK + "*"
+# A URL is a whole run of non-blank characters that starts with one of these prefixes, in any case.
+URL = "(?<!" + NON_BLANK + r")(?i:https?://|www\.)" + NON_BLANK + "*"
 # Word pieces: maximal runs of letters, digits, apostrophes and hyphens.
 WORD_PIECE = r"[\p{L}\p{Nd}'\-]+"
 EDGE_MARKS = r"^['\-]+|['\-]+$"

@@ -112,16 +112,19 @@ def _t_p_value(t, df):
 def brand_trend(indexed: DataFrame) -> DataFrame:
     """Intercept and slope per brand with errors pooled over all brands.
 
-    slope_se uses RSS / (N - 2B), summed over brands, and the p-value has
-    N - 2B degrees of freedom.
+    One regression with an intercept for every brand and a slope for those seen in
+    two or more periods; the pooled variance and the p-value have as many degrees
+    of freedom as there are rows beyond these coefficients. A brand seen in one
+    period has its mean as intercept and no slope. Rows without doses, and brands
+    that have no others, are left out.
     """
     ship_package(indexed.sparkSession)
-    per_brand = finish_simple_trend(indexed.groupBy("brand").agg(*simple_trend_aggregates("t", "doses")))
-    pooled = per_brand.agg((F.sum(F.coalesce("_rss", "_syy")) / (F.sum("n") - 2 * F.count(F.lit(1))))
-                           .alias("_s2"), (F.sum("n") - 2 * F.count(F.lit(1))).alias("_df"))
+    per_brand = finish_simple_trend(indexed.groupBy("brand").agg(*simple_trend_aggregates("t", "doses"))).where("n > 0")
+    per_brand = per_brand.withColumn("intercept", F.coalesce("intercept", "_my"))
+    freedom = F.sum("n") - F.count(F.lit(1)) - F.count("slope")
+    pooled = per_brand.agg(F.try_divide(F.sum(F.coalesce("_rss", "_syy")), freedom.cast("double")).alias("_s2"), freedom.alias("_df"))
     out = (per_brand.crossJoin(F.broadcast(pooled))
-           .withColumn("slope_se", F.when(F.col("slope").isNotNull() & (F.col("_df") > 0),
-                                          F.sqrt(F.col("_s2") / F.col("_sxx"))))
+           .withColumn("slope_se", F.when(F.col("_df") > 0, F.sqrt(F.col("_s2") / F.when(F.col("slope").isNotNull(), F.col("_sxx")))))
            .withColumn("t_value", F.try_divide(F.col("slope"), F.col("slope_se"))))
     return out.withColumn("p_value", _t_p_value(F.col("t_value"), F.col("_df").cast("double")))
 

@@ -14,7 +14,7 @@ WITH reviews AS (
            list_filter(
                list_transform(
                    regexp_extract_all(
-                       regexp_replace(coalesce(text, ''), '(^|[\s\p{Z}])(?:https?://|www\.)[^\s\p{Z}]*', ' ', 'g'),
+                       regexp_replace(coalesce(text, ''), '(^|[\s\p{Z}])(?i:https?://|www\.)[^\s\p{Z}]*', ' ', 'g'),
                        '[\p{L}\p{Nd}''\-]+'),
                    lambda t: regexp_replace(t, '^[''\-]+|[''\-]+$', '', 'g')),
                lambda t: regexp_matches(t, '\p{L}')) AS tokens

@@ -16,7 +16,7 @@ state store provider so state lives on local disk rather than the heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from patronlens.functions import porter2
 from patronlens.functions.text import word_tokens
-from patronlens.plans.churn import weekly_panel
+from patronlens.plans.churn import FIXED_HORIZON_WEEKS, weekly_panel
 from patronlens.plans.demand import PANEL_KEYS
 from patronlens.plans.reviews import TRACKED_STEM
 from patronlens.session import ship_package
@@ -40,15 +41,20 @@ STREAM_WEEK_ORIGIN = "2016-01-01"
 
 @dataclass(frozen=True)
 class Panel:
-    """What a stream's table holds: its key columns and all columns with their types."""
+    """What a stream's table holds: its key columns and all columns with their types.
+
+    A stream that withdraws rows writes them again with NULL in the column ``withdrawn``.
+    """
 
     keys: tuple[str, ...]
     schema: str
+    withdrawn: str | None = None
 
 
 WEEKLY_PURCHASES = Panel(("custKey", "week"), "custKey bigint, week int, gross double, num_sku bigint")
 MONTHLY_SALES = Panel(tuple(PANEL_KEYS), "customer_id string, month date, customer_type string, customer_state string, "
                                          "brand string, num_trans bigint, doses double, gross double")
+RETURNING_CUSTOMERS = Panel(("custKey", "week"), "custKey bigint, week int, away int, gross double", "away")
 DAILY_TERM_SHARE = Panel(("date",), "date date, hits bigint, total bigint, pct double")
 
 
@@ -87,7 +93,8 @@ def read_panel(spark: SparkSession, table_path: str, panel: Panel) -> DataFrame:
         rows = rows.unionByName(spark.read.schema(panel.schema).parquet(*newer).withColumn("_batch", number))
     names = T.StructType.fromDDL(panel.schema).names
     newest = rows.groupBy(*panel.keys).agg(F.max_by(F.struct(*names), "_batch").alias("_row"))
-    return newest.select("_row.*")
+    current = newest.select("_row.*")
+    return current.where(F.col(panel.withdrawn).isNotNull()) if panel.withdrawn else current
 
 
 def compact(spark: SparkSession, table_path: str, panel: Panel) -> None:
@@ -119,6 +126,51 @@ def purchases_weekly_stream(spark: SparkSession, landing_dir: str, table_path: s
     return _run(panel, write_changes(table_path, WEEKLY_PURCHASES), checkpoint_path, available_now)
 
 
+def _partial_weeks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Spend per customer and week within each batch of rows, so that a busy customer sends few rows on."""
+    for frame in frames:
+        yield frame.groupby(["custKey", "week"], as_index=False)["gross"].sum(min_count=1)
+
+
+def returns(spend: dict[int, float | None], weeks_away: int) -> dict[int, tuple[int, float | None]]:
+    """Weeks in which a customer came back after more than ``weeks_away`` weeks: weeks away and spend."""
+    weeks = sorted(spend)
+    return {b: (b - a, spend[b]) for a, b in zip(weeks, weeks[1:]) if b - a > weeks_away}
+
+
+def returning_customers_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
+                               weeks_away: int = FIXED_HORIZON_WEEKS, origin: str = STREAM_WEEK_ORIGIN,
+                               available_now: bool = True) -> StreamingQuery:
+    """Customers who bought again after more than ``weeks_away`` weeks, from purchase files as they land.
+
+    The state of a customer is its spend in each active week, so it is bounded by
+    the calendar. A late purchase may fill a gap: the rows that this changes are
+    written again, and those that no longer hold are withdrawn.
+    """
+    ship_package(spark)
+
+    def update(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        spend = dict(zip(*state.get)) if state.exists else {}
+        before = returns(spend, weeks_away)
+        for frame in frames:
+            for week, gross in zip(frame["week"].tolist(), frame["gross"].tolist()):
+                known = spend.get(week)
+                spend[week] = known if gross is None or gross != gross else gross + (known or 0.0)
+        state.update((list(spend), list(spend.values())))
+        after = returns(spend, weeks_away)
+        changed = [(*key, week, *after.get(week, (None, None))) for week in sorted(before | after)
+                   if before.get(week) != after.get(week)]
+        frame = pd.DataFrame(changed, columns=["custKey", "week", "away", "gross"])
+        yield frame.astype({"custKey": "int64", "week": "int32", "away": "Int32", "gross": "float64"})
+
+    rows = spark.readStream.schema(purchase_src.RAW_SCHEMA).parquet(landing_dir)
+    weekly = (purchase_src.valid_purchases(rows, origin).select("custKey", "week", "gross")
+              .mapInPandas(_partial_weeks, "custKey bigint, week int, gross double"))
+    found = weekly.groupBy("custKey").applyInPandasWithState(
+        update, RETURNING_CUSTOMERS.schema, "weeks array<int>, gross array<double>", "update", GroupStateTimeout.NoTimeout)
+    return _run(found, write_changes(table_path, RETURNING_CUSTOMERS), checkpoint_path, available_now)
+
+
 def monthly_sales_stream(spark: SparkSession, landing_dir: str, table_path: str,
                          checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Monthly customer-brand panel from sales files as they land."""

@@ -25,6 +25,18 @@ def test_brand_trend_pools_its_errors(spark):
         assert got[b].t_value == pytest.approx(estimate[3 + k] / error[3 + k])
 
 
+def test_brand_trend_with_a_brand_of_one_period(spark):
+    rows = [("A", 1, 1.0), ("A", 2, 3.0), ("A", 3, 4.0), ("A", 4, 6.0), ("B", 2, 5.0), ("B", 2, 6.0), ("C", 1, None)]
+    got = {r.brand: r for r in demand.brand_trend(spark.createDataFrame(rows, "brand string, t int, doses double")).collect()}
+    x = np.array([[b == "A", b == "B", t * (b == "A")] for b, t, y in rows if y], float)
+    estimate, error = least_squares(x, np.array([y for *_, y in rows if y]))
+    assert got.keys() == {"A", "B"} and got["B"].intercept == pytest.approx(5.5)
+    assert (got["A"].slope, got["A"].slope_se) == pytest.approx((estimate[2], error[2]))
+    assert (got["B"].slope, got["B"].slope_se, got["B"].t_value, got["B"].p_value) == (None,) * 4
+    exact = demand.brand_trend(spark.createDataFrame(rows[:2] + rows[4:5], "brand string, t int, doses double")).collect()
+    assert {(r.brand, r.slope, r.slope_se, r.p_value) for r in exact} == {("A", 2.0, None, None), ("B", None, None, None)}
+
+
 def test_last_quantity_model(spark):
     draw = np.random.default_rng(1)
     rows = [(*(float(v) for v in draw.uniform(1, 9, 5)), "XY"[i % 2], ["CLINIC", "HOSPITAL", "PHARMACY"][i % 3], float(draw.uniform(0, 50)))

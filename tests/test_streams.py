@@ -1,6 +1,8 @@
 """Stream tables: restarts, half-written batches, late rows. All rows are made up for the tests."""
 
+import datetime
 import os
+import random
 
 import pytest
 
@@ -38,6 +40,47 @@ def test_late_rows_update_their_old_week_only(spark, folders):
     assert sorted((r[0], r[2], r[3]) for r in run(spark, folders)) == [(1, 1.0, 1), (1, 7.5, 2), (2, 7.0, 1)]
 
 
+def day(week):
+    """A purchase day in this week, counted from 1 January 2016."""
+    return (datetime.date(2016, 1, 3) + datetime.timedelta(weeks=week - 1)).strftime("%Y%m%d")
+
+
+def returning(spark, folders):
+    landing, table, progress = folders
+    panels.returning_customers_stream(spark, f"{landing}/*", table, progress).awaitTermination()
+    return sorted(map(tuple, panels.read_panel(spark, table, panels.RETURNING_CUSTOMERS).collect()))
+
+
+def test_late_purchases_correct_and_withdraw_returns(spark, folders):
+    land(spark, folders[0], "a", [(1, day(w), float(w)) for w in (18, 1, 9, 3, 14)] + [(2, day(1), 1.0), (2, day(30), None), (3, "junk", 1.0)])
+    assert returning(spark, folders) == [(1, 9, 6, 9.0), (1, 14, 5, 14.0), (2, 30, 29, None)]
+    # Week 11 fills the gap before week 14; week 10 shortens the absence before week 30.
+    land(spark, folders[0], "b", [(1, day(11), 1.0), (2, day(10), 2.0), (2, day(30), 3.0)])
+    assert returning(spark, folders) == [(1, 9, 6, 9.0), (2, 10, 9, 2.0), (2, 30, 20, 3.0)]
+    land(spark, folders[0], "c", [(2, day(30), 0.5)])
+    assert returning(spark, folders) == [(1, 9, 6, 9.0), (2, 10, 9, 2.0), (2, 30, 20, 3.5)]
+    panels.compact(spark, folders[1], panels.RETURNING_CUSTOMERS)
+    assert returning(spark, folders) == [(1, 9, 6, 9.0), (2, 10, 9, 2.0), (2, 30, 20, 3.5)]
+
+
+def test_order_of_arrival_does_not_matter(spark, folders, tmp_path):
+    draw = random.Random(6)
+    rows = [(draw.randrange(5), day(draw.randrange(1, 80)), float(draw.randrange(9))) for _ in range(90)]
+    spend = {}
+    for customer, text, gross in rows:
+        week = (datetime.datetime.strptime(text, "%Y%m%d").date() - datetime.date(2016, 1, 1)).days // 7 + 1
+        spend.setdefault(customer, {}).setdefault(week, []).append(gross)
+    want = []
+    for customer, weeks in spend.items():
+        for week in weeks:
+            last = max((w for w in weeks if w < week), default=week)
+            want += [(customer, week, week - last, sum(weeks[week]))] if week - last > 4 else []
+    for i in range(3):
+        land(spark, folders[0], str(i), rows[i::3])
+        got = returning(spark, folders)
+    assert got == sorted(want) and want
+
+
 def test_half_written_batch_is_ignored_and_replaced(spark, folders):
     _, table, _ = folders
     handle = panels.write_changes(table, panels.DAILY_TERM_SHARE)

@@ -12,6 +12,8 @@ from patronlens.plans import churn, reviews
 @pytest.mark.parametrize("text, tokens", [
     ("Awww. so cute", ["Awww", "so", "cute"]),
     ("www.shop.example nice", ["nice"]),
+    ("SEE WWW.X.TEST NOW", ["SEE", "NOW"]),
+    ("Https://a.example Fine", ["Fine"]),
     ("see\nhttps://a.example/x?y http://b.example now", ["see", "now"]),
 ])
 def test_urls_start_a_run(spark, text, tokens):
