@@ -1,4 +1,4 @@
-"""The four end-to-end jobs, each writing its result tables to one folder.
+"""The end-to-end jobs, each writing its result tables to one folder.
 
 A job computes its shared intermediate once, writes it as a table under the
 output folder and reads it back: later steps (labels, model fit, scoring)
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.plans import churn, demand, reviews, targeting
+from patronlens.plans import churn, cross_selling, demand, reviews, targeting
 from patronlens.sources import campaign as campaign_src
 from patronlens.sources import purchases as purchase_src
 from patronlens.sources import reviews as review_src
@@ -100,3 +100,13 @@ def review_mining_job(spark: SparkSession, raw_reviews: DataFrame, stop_terms: D
     reviews.product_positive_share(table).write.parquet(f"{output_dir}/product_share")
     scores = _stage(reviews.keyness(table, stems), f"{output_dir}/keyness")
     return _stage(reviews.keyness_extremes(scores), f"{output_dir}/keyness_extremes")
+
+
+def cross_sell_job(spark: SparkSession, sales: DataFrame, output_dir: str) -> DataFrame:
+    """Sales → brands per customer → strength of every brand pair → brands to offer.
+
+    Writes ``holdings``, ``brand_pairs`` and ``recommendations``; returns the last.
+    """
+    holdings = _stage(cross_selling.customer_brands(sales), f"{output_dir}/holdings")
+    pairs = _stage(cross_selling.brand_pairs(holdings), f"{output_dir}/brand_pairs")
+    return _stage(cross_selling.recommendations(holdings, pairs), f"{output_dir}/recommendations")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronlens.operators import distributions as dist
 from patronlens.operators.distinct import distinct_count
 from patronlens.operators.ranking import exact_quantiles
-from patronlens.plans import churn
+from patronlens.plans import churn, repeat_purchases, survival
 from patronlens.queries import read_table
 from patronlens.sources import purchases as src
 
@@ -194,3 +194,14 @@ def churn_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each 13-week entry cohort still buying n weeks after entry."""
     return churn.cohort_retention(_features(spark, tables_dir)).select(
         "cohort", "offset_weeks", "active", "cohort_size", "retention")
+
+
+def customer_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers still alive after each number of weeks, under both churn rules."""
+    return survival.survival_curve(survival.lifetimes(_customers(spark, tables_dir)))
+
+
+def purchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active weeks to expect per customer in the coming half year, and the last one in hindsight."""
+    raw = read_table(spark, tables_dir, "purchases")
+    return repeat_purchases.purchase_forecast(churn.weekly_panel(src.dated_purchases(raw)), src.latest_week(raw))

@@ -191,3 +191,26 @@ SELECT point, gx AS x,
 FROM grid, bw, xs
 GROUP BY point, gx, n, h
 """
+
+CUSTOMER_SURVIVAL_CURVE = VALID_WEEKS + """
+, labels AS (
+    SELECT 'fixed' AS rule, lifetime, currentperiod, currentperiod > 4 AS churned FROM customers
+    UNION ALL
+    SELECT 'adaptive', lifetime, currentperiod, currentperiod > muperiod + 1.96 * sdperiod FROM customers
+), times AS (
+    SELECT rule, churned, CASE WHEN churned THEN lifetime ELSE lifetime + currentperiod END AS weeks FROM labels
+), steps AS (
+    SELECT rule, weeks, count(*) FILTER (WHERE churned) AS churned,
+           sum(count(*)) OVER (PARTITION BY rule ORDER BY weeks DESC) AS at_risk
+    FROM times GROUP BY rule, weeks
+), curve AS (
+    SELECT rule, weeks, at_risk, churned,
+           product(1 - churned / at_risk) OVER (PARTITION BY rule ORDER BY weeks) AS survival,
+           sum(CASE WHEN at_risk > churned THEN churned / (at_risk * (at_risk - churned)) END)
+               OVER (PARTITION BY rule ORDER BY weeks) AS spread
+    FROM steps WHERE churned > 0
+)
+SELECT rule, weeks::INTEGER AS weeks, at_risk::BIGINT AS at_risk, churned::BIGINT AS churned, survival,
+       CASE WHEN survival > 0 THEN survival * sqrt(spread) END AS std_error
+FROM curve
+"""

@@ -26,3 +26,7 @@ def ad_targeting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_mining_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.review_mining_job(spark, read_table(spark, tables_dir, "product_reviews"),
                                   read_table(spark, tables_dir, "stop_terms"), fresh_path(spark, "review-mining"))
+
+
+def cross_sell_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.cross_sell_job(spark, read_table(spark, tables_dir, "dose_orders"), fresh_path(spark, "cross-sell"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators.smoothing import loess_smooth
+from patronlens.plans import phrases, sentiment_validation, topics
 from patronlens.plans import reviews as plan
 from patronlens.queries import read_table
 from patronlens.sources import reviews as src
@@ -132,3 +133,18 @@ def review_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly review count and mean rating per product, with its rating trend."""
     return plan.rating_trend(_reviews(spark, tables_dir)).select(
         "sku", "month", "n_reviews", "n_rated", "mean_rating", "rating_slope")
+
+
+def review_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-word phrases: occurrences, reviews, their mean rating and how firmly the words belong together."""
+    return phrases.phrases(phrases.neighbours(_reviews(spark, tables_dir), _stop_terms(spark, tables_dir)))
+
+
+def sentiment_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the sentiment classifier does on each fifth of the reviews when trained on the others."""
+    return sentiment_validation.fold_metrics(sentiment_validation.held_out_scores(*_stems(spark, tables_dir)))
+
+
+def complaint_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recurring topics in reviews rated below 4, with their typical stems and share."""
+    return topics.topics(topics.complaint_stems(*_stems(spark, tables_dir)))

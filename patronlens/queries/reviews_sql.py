@@ -101,3 +101,22 @@ SELECT sku, rank, term, count FROM (
     FROM counts
 ) WHERE rank <= 10
 """
+
+REVIEW_PHRASES = REVIEWS + """
+, terms AS (
+    SELECT review_id, overall, list_transform(tokens, lambda t: lower(t)) AS t FROM reviews JOIN words USING (review_id)
+), pairs AS (
+    SELECT review_id, overall, t[i] AS first, t[i + 1] AS second FROM terms, range(1, len(t)) r(i)
+    WHERE t[i] NOT IN (SELECT term FROM stop_terms) AND t[i + 1] NOT IN (SELECT term FROM stop_terms)
+), per_review AS (
+    SELECT review_id, first, second, count(*) AS n, max(overall) AS overall FROM pairs GROUP BY review_id, first, second
+), phrases AS (
+    SELECT first, second, sum(n) AS a, count(*) AS n_reviews, avg(overall) AS mean_rating,
+           sum(sum(n)) OVER (PARTITION BY first) - sum(n) AS b,
+           sum(sum(n)) OVER (PARTITION BY second) - sum(n) AS c, sum(sum(n)) OVER () AS total
+    FROM per_review GROUP BY first, second
+)
+SELECT first || ' ' || second AS phrase, a::BIGINT AS count, n_reviews::BIGINT AS n_reviews, mean_rating,
+       ln((a + 0.5) * (total - a - b - c + 0.5) / ((b + 0.5) * (c + 0.5))) AS strength
+FROM phrases
+"""
