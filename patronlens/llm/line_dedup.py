@@ -5,32 +5,41 @@ segments, at least one segment appears unchanged in the other, near its old
 place. So every line is filed under its segments, and probes the segments of
 lines that are as long or a little shorter with its own substrings at the few
 places they could have moved to. Lines that meet are compared by edit distance,
-computed only within the band the limit allows.
+computed only within the band the limit allows. Whatever its length, edits may
+change no more than ``EDIT_SHARE`` of the shorter line.
 
 All lines that meet at a segment are first compared with a few of them, which
-joins large groups of copies in linear time; lines still in different groups
-are then compared pair by pair. Lines of a word or two, which a few edits turn
-into another word, only match when they are equal. Everything is DataFrame
-operations.
+joins large groups of copies in linear time. Lines still in different groups are
+then compared with each other if they could be close by their letters: an edit
+changes the counts of two letters at most, so of ``2 * edits + 2`` classes of
+letters two must have the same counts in both lines. That leaves out most variants
+of a line that differ by whole words. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.components import components
 from patronlens.llm.tables import stored
 
 EDITS = 2
-#: Shorter lines match only exactly: two edits would change more than a sixth of them.
-NEAR_CHARS = 12
+#: Share of a line's characters that edits may change; more would turn a short line into another one.
+EDIT_SHARE = 0.11
 #: Masks that reorder the line hashes; the smallest hash in each order leads its segment.
 ORDERS = [0, 0x1F3D5B79A2C4E608, 0x3A5C7E9012B4D6F8, 0x5E1F90A7C36B48D2]
-#: Ids up to this number are sent to every executor to pick their lines or texts (16 MB).
+#: Hashes up to this number are sent to every executor to pick their lines or texts (16 MB).
 SENT_IDS = 2_000_000
 
 
+def sent(keys: DataFrame) -> DataFrame:
+    """``keys`` marked for broadcast if they are few enough."""
+    return F.broadcast(keys) if keys.count() <= SENT_IDS else keys
+
+
 def lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank: its document, place, text without outer blanks, length and hash."""
     return (docs.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
@@ -39,46 +48,53 @@ def lines(docs: DataFrame) -> DataFrame:
             .withColumn("id", F.xxhash64("line")))
 
 
-def _segment(length: Column, edits: int, i: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment ``i`` of a line; the last ones take what is left over."""
-    size = F.floor(length / (edits + 1))
-    longer = length % (edits + 1)
-    extra = F.greatest(F.lit(0), i - (edits + 1 - longer))
-    return (size * i + extra + 1).cast("int"), (size + F.when(i >= edits + 1 - longer, 1).otherwise(0)).cast("int")
-
-
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Hashes under which a line is filed (``filed``) and those that it probes."""
-    entry = lambda start, size, total, i, filed: F.struct(
-        F.xxhash64(F.substring(line, start, size), total, F.lit(i)).alias("segment"), F.lit(filed).alias("filed"))
-    entries = []
-    for i in range(edits + 1):
-        start, size = _segment(length, edits, i)
-        entries.append(entry(start, size, length, i, True))
-        for shorter in range(edits + 1):
-            total = length - shorter
-            start, size = _segment(total, edits, i)
+def segment_keys(found: DataFrame, edits: int) -> DataFrame:
+    """``segment, id, filed, line``: the hashes under which a line is filed and those that it probes.
+
+    The kinds of keys are rows of a constant, so that one short expression serves all.
+    """
+    parts = edits + 1
+    kinds = [(i, 0, 0, True) for i in range(parts)]
+    for i in range(parts):
+        for shorter in range(parts):
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
             # At the same length and place the probe is the line's own segment.
-            entries += [entry(start + move, size, total, i, False) for move in range(low, high + 1) if shorter or move]
-    return F.array(*entries)
+            kinds += [(i, shorter, move, False) for move in range(low, high + 1) if shorter or move]
+    kind = F.array(*[F.struct(F.lit(i).alias("part"), F.lit(shorter).alias("shorter"), F.lit(move).alias("move"), F.lit(filed).alias("filed"))
+                     for i, shorter, move, filed in kinds])
+    total, part = F.col("length") - F.col("shorter"), F.col("part")
+    size, even = F.expr(f"int((length - shorter) div {parts})"), parts - total % parts  # the last segments take what is left over
+    start = size * part + F.greatest(F.lit(0), part - even) + 1 + F.col("move")
+    segment = F.substring("line", start, size + F.when(part >= even, 1).otherwise(0))
+    return (found.select("id", "line", "length", F.inline(kind))
+            .select(F.xxhash64(segment, total, part).alias("segment"), "id", "filed", "line"))
+
+
+def letter_keys(texts: DataFrame, edits: int) -> DataFrame:
+    """``id, classes, counts``: a hash of how often a line has each character, for every two classes of characters."""
+    n = 2 * edits + 2
+    of = lambda k: F.xxhash64(F.array_sort(F.filter(F.split("line", ""), lambda c: F.ascii(c) % n == k)))
+    hashes = texts.select("id", F.array(*map(of, range(n))).alias("hashes"))
+    both = [F.struct(F.lit(n * i + j).alias("classes"), F.xxhash64(F.col("hashes")[i], F.col("hashes")[j]).alias("counts"))
+            for i, j in combinations(range(n), 2)]
+    return hashes.select("id", F.inline(F.array(*both)))
 
 
 def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     a, b = (texts.select(F.col("id").alias(s), F.col("line").alias(f"line_{s}")) for s in "ab")
-    return (pairs.join(a, "a").join(b, "b").where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+    allowed = F.least(F.char_length("line_a"), F.char_length("line_b")) * EDIT_SHARE
+    apart = F.levenshtein("line_a", "line_b", edits)
+    return pairs.join(a, "a").join(b, "b").where((apart >= 0) & (apart <= allowed)).select("a", "b")
 
 
 def line_groups(found: DataFrame, edits: int = EDITS) -> DataFrame:
     """``id, grp`` of lines (see ``lines``) that others resemble within ``edits``; equal lines share an id."""
-    found = found.where(F.col("length") >= NEAR_CHARS)
-    keyed = found.select("id", F.inline(segment_keys(F.col("line"), F.col("length"), edits)))
-    shared = (keyed.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low < high").select("segment"))
-    members = stored(keyed.join(shared, "segment").distinct(), "segments")
-    ids = stored(members.select("id").distinct(), "line-ids")
-    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-    texts = stored(found.join(ids, "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "line-texts")
+    keyed = segment_keys(found.where(F.col("length") * EDIT_SHARE >= 1), edits)  # others allow no edit
+    shared = stored(keyed.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                    .where("low < high").select("segment"), "shared-segments")
+    met = stored(keyed.join(sent(shared), "segment", "left_semi").distinct(), "segments")
+    texts = stored(met.select("id", "line").distinct(), "line-texts")
+    members = met.drop("line")
     leaders = members.groupBy("segment").agg(F.array_distinct(F.array(*[
         F.min(F.col("id").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)) for o in ORDERS])).alias("leaders"))
     led = stored(members.join(leaders, "segment").select("id", F.explode("leaders").alias("leader")).where("id <> leader")
@@ -89,34 +105,38 @@ def line_groups(found: DataFrame, edits: int = EDITS) -> DataFrame:
         "segment", "id", "filed", F.coalesce("component", "id").alias("grp"))
     split = members.groupBy("segment").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("segment")
     rest = stored(members.join(split, "segment", "left_semi"), "open-segments")
-    a = rest.where("filed").select("segment", F.col("id").alias("id_a"), F.col("grp").alias("grp_a"))
-    b = rest.select("segment", F.col("id").alias("id_b"), F.col("grp").alias("grp_b"))
-    open_ = (a.join(b, "segment").where("grp_a <> grp_b").select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+    letters = stored(letter_keys(texts.join(rest.select("id").distinct(), "id", "left_semi"), edits), "letters")
+    rest = rest.join(letters, "id")
+    at = ["segment", "classes", "counts"]
+    a = rest.where("filed").select(*at, F.col("id").alias("id_a"), F.col("grp").alias("grp_a"))
+    b = rest.select(*at, F.col("id").alias("id_b"), F.col("grp").alias("grp_b"))
+    open_ = (a.join(b, at).where("grp_a <> grp_b").select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
              .distinct().join(led, ["a", "b"], "left_anti"))
     more = stored(_near(open_, texts, edits), "more-line-links")
     return (groups if more.isEmpty() else components(links.union(more))).select(F.col("node").alias("id"), F.col("component").alias("grp"))
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``docs`` with a shorter ``text`` and ``removed_lines``, their number.
+    """``docs`` with a shorter ``text`` and ``removed_lines``, their number; a column of that name is replaced.
 
     Of the lines that resemble each other the first stays, by ``doc_id`` (null
     last) and place. Null and empty texts stay as they are; rows that are equal in
-    ``doc_id`` and ``text`` count as one document.
+    ``doc_id`` and ``text`` count as one document. An empty table stays empty.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = lines(keyed.select("doc_id", F.col("_key").alias("key"), "text"))
+    docs = docs.drop("removed_lines")
+    key = F.xxhash64("doc_id", "text")
+    found = lines(docs.select("doc_id", key.alias("key"), "text"))
     groups = line_groups(found, edits)
     placed = (found.select("id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "key", "place")
-              .join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id")))
+              .join(sent(groups), "id", "left").withColumn("grp", F.coalesce("grp", "id")))
     placed = stored(placed.select("grp", F.struct("doc_id", "key", "place").alias("at")), "placed-lines")
     first = placed.groupBy("grp").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
-    gone = stored(placed.join(first, "grp").where("at <> first").groupBy(F.col("at.key").alias("_key"))
-                  .agg(F.collect_set("at.place").alias("_gone")), "removed-lines")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    keys = gone.select("_key")
-    keys = F.broadcast(keys) if keys.count() <= SENT_IDS else keys
-    changed = keyed.join(keys, "_key", "left_semi").join(gone, "_key").withColumn("text", kept)
-    same = keyed.join(keys, "_key", "left_anti").withColumn("removed_lines", F.lit(0))
-    return (changed.withColumn("removed_lines", F.size("_gone")).select(*docs.columns, "removed_lines")
-            .union(same.select(*docs.columns, "removed_lines")))
+    gone = stored(placed.join(first, "grp").where("at <> first").groupBy("at.key").agg(F.collect_set("at.place").alias("gone")), "removed-lines")
+    # The row is packed, so that its columns cannot clash with these names.
+    packed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    keys = sent(gone.select("key"))
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    changed = packed.join(keys, "key", "left_semi").join(gone, "key").select(
+        F.col("row").withField("text", kept).alias("row"), F.size("gone").alias("removed_lines"))
+    same = packed.join(keys, "key", "left_anti").select("row", F.lit(0).alias("removed_lines"))
+    return changed.union(same).select("row.*", "removed_lines")
