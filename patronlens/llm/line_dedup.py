@@ -24,20 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.components import components
-from patronlens.llm.tables import stored
+from patronlens.llm.tables import sent, stored
 
 EDITS = 2
 #: Share of a line's characters that edits may change; more would turn a short line into another one.
 EDIT_SHARE = 0.11
 #: Masks that reorder the line hashes; the smallest hash in each order leads its segment.
 ORDERS = [0, 0x1F3D5B79A2C4E608, 0x3A5C7E9012B4D6F8, 0x5E1F90A7C36B48D2]
-#: Hashes up to this number are sent to every executor to pick their lines or texts (16 MB).
-SENT_IDS = 2_000_000
-
-
-def sent(keys: DataFrame) -> DataFrame:
-    """``keys`` marked for broadcast if they are few enough."""
-    return F.broadcast(keys) if keys.count() <= SENT_IDS else keys
 
 
 def lines(docs: DataFrame) -> DataFrame:

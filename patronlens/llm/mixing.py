@@ -6,7 +6,7 @@ is shared out again among the others. A source whose target exceeds its size is
 taken whole as often as it fits; the rest is a weighted sample without
 replacement after Efraimidis and Spirakis: each document draws the key
 ``-ln(u) / weight``, and documents enter by rising key until the budget is
-spent. ``u`` is a hash of the document id, so a rerun takes the same documents.
+spent. ``u`` is a hash that names the document, so a rerun takes the same documents.
 
 The budget's cut is found from sums over slices of the key range; only the one
 slice per source that holds the cut is ever sorted.
@@ -44,9 +44,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
             .select("source", "source_size", F.least("most", F.col("level") * F.col("w")).alias("target")))
 
 
-def sampling_key(doc_id: Column, weight: Column, seed: int = 0) -> Column:
-    """Position of a document in its source's sample, from 0 (first) to 1."""
-    u = (F.xxhash64(doc_id, F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
+def sampling_key(document: Column, weight: Column, seed: int = 0) -> Column:
+    """Position of a document in its source's sample, from 0 (first) to 1.
+
+    ``document`` tells documents apart. Those that it doesn't are taken together,
+    so where ids are missing or repeated it should be a hash of id and text.
+    """
+    u = (F.xxhash64(document, F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     return 1.0 - F.pow(u, 1.0 / weight)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm import fingerprints as prints
 from patronlens.llm import embeddings, line_dedup, mixing, packing, quality, repeats, secret_scan, shingle_join, token_files, toxicity
-from patronlens.llm.tables import stored, word_count
+from patronlens.llm.tables import sent, stored, word_count
 from patronlens.queries import read_table
 from patronlens.session import fresh_path
 
@@ -26,15 +26,15 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``quality`` (best label of a document id, else null)."""
     best = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return docs.join(best, "doc_id", "left")
+    return docs.join(sent(best), "doc_id", "left")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"))
+        "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("row_key"))
     docs = with_quality(docs, read_table(spark, tables_dir, "labels"))
-    key = mixing.sampling_key(F.col("doc_id"), mixing.quality_weight(F.col("quality")))
+    key = mixing.sampling_key(F.col("row_key"), mixing.quality_weight(F.col("quality")))
     docs = stored(docs.select("doc_id", "source", "size", key.alias("key")), "mix-sizes")
     return mixing.mix(docs, mixing.source_cuts(docs)).select(
         "doc_id", "size", "source_size", "target",

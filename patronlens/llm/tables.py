@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.session import fresh_path
@@ -16,16 +17,38 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
+#: Keys up to this number are sent to every executor, to pick or mark rows there (16 MB).
+SENT_KEYS = 2_000_000
+_written: list[str] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
     The copy cuts the lineage: a lost executor costs a read, not a recomputation.
     """
     path = fresh_path(df.sparkSession, name)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def only_last_stored(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` wrote within the block when it ends, all but the last."""
+    start = len(_written)
+    yield
+    for path in _written[start:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _written[start:-1]
+
+
+def sent(keys: DataFrame) -> DataFrame:
+    """``keys`` marked for broadcast if they are few enough."""
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
