@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm import line_dedup, mixing, packing, shingle_join, toxicity
 from patronlens.llm.queries import tokenizer_file, with_quality
-from patronlens.llm.tables import stored, word_count
+from patronlens.llm.tables import only_last_stored, sent, stored, word_count
 from patronlens.queries import read_table
 
 
@@ -32,24 +32,34 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return shorter.select(*docs.columns)
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Every document packed in ``row``, with ``key``: equal for rows equal in id and text."""
+    return docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by Jaccard 0.8 or more over 5-word shingles.
 
-    Rows equal in id and text count as one document.
+    Rows equal in id and text count as one document. Which rows go is settled on
+    keys alone; the texts of all others stay where they are.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = shingle_join.near_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), width=5, threshold=0.8)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)
+    rows = keyed_rows(docs)
+    near = shingle_join.near_documents(rows.select(F.col("key").alias("doc_id"), "row.text"), width=5, threshold=0.8)
+    groups = stored(near.groupBy(F.col("doc_id").alias("key")).agg(
+        F.min("component_id").alias("keeper"), F.count("*").alias("times")), "near-groups")
+    touched = sent(groups.where("key <> keeper or times > 1").select("key"))
+    repeated = sent(groups.where("key = keeper and times > 1").select("key"))
+    one_each = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(touched, "key", "left_anti").select("row.*").union(one_each.select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents so that sources, weighted 5, 2, 1 in turn, fill the same number of words."""
-    labelled = with_quality(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), read_table(spark, sf_dir, "labels"))
-    key = mixing.sampling_key(F.col("doc_id"), mixing.quality_weight(F.col("quality")))
-    cuts = mixing.source_cuts(stored(labelled.select("source", "size", key.alias("key")), "stage-sizes"))
-    whole = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
-    taken = mixing.mix(with_quality(whole, read_table(spark, sf_dir, "labels")).withColumn("key", key), cuts)
+    labels = read_table(spark, sf_dir, "labels")
+    rows = with_quality(keyed_rows(docs).select("row", "key", "row.doc_id", "row.source"), labels)
+    rows = rows.withColumn("key", mixing.sampling_key(F.col("key"), mixing.quality_weight(F.col("quality"))))
+    sizes = rows.select("source", "key", word_count(F.col("row.text")).alias("size"))
+    taken = mixing.mix(rows.select("row", "source", "key"), mixing.source_cuts(stored(sizes, "stage-sizes")))
     return (taken.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("row.*"))
 
@@ -69,8 +79,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
+    """Apply all stages to the table ``documents``; tables written on the way are deleted again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "stage-" + name.replace(" ", "-"))
+    with only_last_stored(spark):
+        for name, stage in STAGES:
+            with only_last_stored(spark):
+                docs = stored(stage(spark, docs, sf_dir), "stage-" + name.replace(" ", "-"))
     return docs
