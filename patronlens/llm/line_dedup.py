@@ -11,8 +11,8 @@ change no more than ``EDIT_SHARE`` of the shorter line.
 All lines that meet at a segment are first compared with a few of them, which
 joins large groups of copies in linear time. Lines still in different groups are
 then compared with each other if they could be close by their letters: an edit
-changes the counts of two letters at most, so of ``2 * edits + 2`` classes of
-letters two must have the same counts in both lines. That leaves out most variants
+changes the counts of two letters at most, so of ``2 * edits + 3`` classes of
+letters three must have the same counts in both lines. That leaves out most variants
 of a line that differ by whole words. Everything is DataFrame operations.
 """
 
@@ -64,13 +64,37 @@ def segment_keys(found: DataFrame, edits: int) -> DataFrame:
 
 
 def letter_keys(texts: DataFrame, edits: int) -> DataFrame:
-    """``id, classes, counts``: a hash of how often a line has each character, for every two classes of characters."""
-    n = 2 * edits + 2
-    of = lambda k: F.xxhash64(F.array_sort(F.filter(F.split("line", ""), lambda c: F.ascii(c) % n == k)))
-    hashes = texts.select("id", F.array(*map(of, range(n))).alias("hashes"))
-    both = [F.struct(F.lit(n * i + j).alias("classes"), F.xxhash64(F.col("hashes")[i], F.col("hashes")[j]).alias("counts"))
-            for i, j in combinations(range(n), 2)]
-    return hashes.select("id", F.inline(F.array(*both)))
+    """``id, hashes, last, letters``: a key for every three classes of characters.
+
+    ``hashes`` tells how often the line has each character, by class; ``letters`` is
+    the hash of three of them, ``last`` the last of these classes.
+    """
+    n = 2 * edits + 3
+    sorted_texts = texts.select("id", F.array_sort(F.split("line", "")).alias("letters"))
+    of = lambda k: F.xxhash64(F.filter("letters", lambda c: F.ascii(c) % n == k))
+    hashes = sorted_texts.select("id", F.array(*map(of, range(n))).alias("hashes"))
+    kinds = F.array(*[F.struct(*[F.lit(k).alias(c) for c, k in zip("xyz", three)]) for three in combinations(range(n), 3)])
+    return hashes.select("id", "hashes", F.inline(kinds)).select("id", "hashes", F.col("z").alias("last"), F.xxhash64(
+        "x", "y", "z", *[F.get("hashes", F.col(c)) for c in "xyz"]).alias("letters"))
+
+
+def open_pairs(rest: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``a, b``: lines of different groups that share a segment and three letter keys; most pairs come once.
+
+    Two lines may share several segments and many letter keys. They meet at the
+    first classes with equal counts only and, where both are filed under the
+    segment, at the smallest such segment.
+    """
+    letters = stored(letter_keys(texts.join(rest.select("id").distinct(), "id", "left_semi"), edits), "letters")
+    own = rest.where("filed").groupBy("id").agg(F.collect_set("segment").alias("own"))
+    rest = rest.join(letters, "id").join(own, "id", "left")
+    a = rest.where("filed").select("segment", "letters", "last", *[F.col(c).alias(f"{c}_a") for c in ("id", "grp", "hashes", "own")])
+    b = rest.select("segment", "letters", "filed", *[F.col(c).alias(f"{c}_b") for c in ("id", "grp", "hashes", "own")])
+    equal_before = sum(((F.col("hashes_a")[k] == F.col("hashes_b")[k]) & (F.col("last") > k)).cast("int") for k in range(2 * edits + 3))
+    first_segment = F.array_min(F.array_intersect("own_a", "own_b")) == F.col("segment")
+    return (a.join(b, ["segment", "letters"]).where("grp_a <> grp_b").where(equal_before == 2)
+            .where(~F.col("filed") | (F.col("id_a") < F.col("id_b")) & first_segment)
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
 
 
 def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
@@ -98,13 +122,7 @@ def line_groups(found: DataFrame, edits: int = EDITS) -> DataFrame:
         "segment", "id", "filed", F.coalesce("component", "id").alias("grp"))
     split = members.groupBy("segment").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("segment")
     rest = stored(members.join(split, "segment", "left_semi"), "open-segments")
-    letters = stored(letter_keys(texts.join(rest.select("id").distinct(), "id", "left_semi"), edits), "letters")
-    rest = rest.join(letters, "id")
-    at = ["segment", "classes", "counts"]
-    a = rest.where("filed").select(*at, F.col("id").alias("id_a"), F.col("grp").alias("grp_a"))
-    b = rest.select(*at, F.col("id").alias("id_b"), F.col("grp").alias("grp_b"))
-    open_ = (a.join(b, at).where("grp_a <> grp_b").select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-             .distinct().join(led, ["a", "b"], "left_anti"))
+    open_ = open_pairs(rest, texts, edits).distinct().join(led, ["a", "b"], "left_anti")
     more = stored(_near(open_, texts, edits), "more-line-links")
     return (groups if more.isEmpty() else components(links.union(more))).select(F.col("node").alias("id"), F.col("component").alias("grp"))
 
