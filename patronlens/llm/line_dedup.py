@@ -11,8 +11,8 @@ change no more than ``EDIT_SHARE`` of the shorter line.
 All lines that meet at a segment are first compared with a few of them, which
 joins large groups of copies in linear time. Lines still in different groups are
 then compared with each other if they could be close by their letters: an edit
-changes the counts of two letters at most, so of ``2 * edits + 3`` classes of
-letters three must have the same counts in both lines. That leaves out most variants
+changes the counts of two letters at most, so of ``2 * edits + 2`` classes of
+letters two must have the same counts in both lines. That leaves out most variants
 of a line that differ by whole words. Everything is DataFrame operations.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.components import components
-from patronlens.llm.tables import sent, stored
+from patronlens.llm.tables import only_last_stored, sent, stored
 
 EDITS = 2
 #: Share of a line's characters that edits may change; more would turn a short line into another one.
@@ -64,22 +64,22 @@ def segment_keys(found: DataFrame, edits: int) -> DataFrame:
 
 
 def letter_keys(texts: DataFrame, edits: int) -> DataFrame:
-    """``id, hashes, last, letters``: a key for every three classes of characters.
+    """``id, hashes, last, letters``: a key for every two classes of characters.
 
     ``hashes`` tells how often the line has each character, by class; ``letters`` is
-    the hash of three of them, ``last`` the last of these classes.
+    the hash of two of them, ``last`` the second of these classes.
     """
-    n = 2 * edits + 3
+    n = 2 * edits + 2
     sorted_texts = texts.select("id", F.array_sort(F.split("line", "")).alias("letters"))
     of = lambda k: F.xxhash64(F.filter("letters", lambda c: F.ascii(c) % n == k))
     hashes = sorted_texts.select("id", F.array(*map(of, range(n))).alias("hashes"))
-    kinds = F.array(*[F.struct(*[F.lit(k).alias(c) for c, k in zip("xyz", three)]) for three in combinations(range(n), 3)])
-    return hashes.select("id", "hashes", F.inline(kinds)).select("id", "hashes", F.col("z").alias("last"), F.xxhash64(
-        "x", "y", "z", *[F.get("hashes", F.col(c)) for c in "xyz"]).alias("letters"))
+    kinds = F.array(*[F.struct(*[F.lit(k).alias(c) for c, k in zip("xy", two)]) for two in combinations(range(n), 2)])
+    return hashes.select("id", "hashes", F.inline(kinds)).select("id", "hashes", F.col("y").alias("last"), F.xxhash64(
+        "x", "y", *[F.get("hashes", F.col(c)) for c in "xy"]).alias("letters"))
 
 
 def open_pairs(rest: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """``a, b``: lines of different groups that share a segment and three letter keys; most pairs come once.
+    """``a, b``: lines of different groups that share a segment and a letter key; most pairs come once.
 
     Two lines may share several segments and many letter keys. They meet at the
     first classes with equal counts only and, where both are filed under the
@@ -90,9 +90,9 @@ def open_pairs(rest: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     rest = rest.join(letters, "id").join(own, "id", "left")
     a = rest.where("filed").select("segment", "letters", "last", *[F.col(c).alias(f"{c}_a") for c in ("id", "grp", "hashes", "own")])
     b = rest.select("segment", "letters", "filed", *[F.col(c).alias(f"{c}_b") for c in ("id", "grp", "hashes", "own")])
-    equal_before = sum(((F.col("hashes_a")[k] == F.col("hashes_b")[k]) & (F.col("last") > k)).cast("int") for k in range(2 * edits + 3))
+    equal_before = sum(((F.col("hashes_a")[k] == F.col("hashes_b")[k]) & (F.col("last") > k)).cast("int") for k in range(2 * edits + 2))
     first_segment = F.array_min(F.array_intersect("own_a", "own_b")) == F.col("segment")
-    return (a.join(b, ["segment", "letters"]).where("grp_a <> grp_b").where(equal_before == 2)
+    return (a.join(b, ["segment", "letters"]).where("grp_a <> grp_b").where(equal_before == 1)
             .where(~F.col("filed") | (F.col("id_a") < F.col("id_b")) & first_segment)
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
 
@@ -106,6 +106,11 @@ def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
 def line_groups(found: DataFrame, edits: int = EDITS) -> DataFrame:
     """``id, grp`` of lines (see ``lines``) that others resemble within ``edits``; equal lines share an id."""
+    with only_last_stored(found.sparkSession):
+        return stored(_line_groups(found, edits), "line-groups")
+
+
+def _line_groups(found: DataFrame, edits: int) -> DataFrame:
     keyed = segment_keys(found.where(F.col("length") * EDIT_SHARE >= 1), edits)  # others allow no edit
     shared = stored(keyed.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                     .where("low < high").select("segment"), "shared-segments")
