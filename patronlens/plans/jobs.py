@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.plans import churn, cross_selling, demand, reviews, targeting
+from patronlens.plans import backtests, churn, cross_selling, demand, reviews, targeting
 from patronlens.sources import campaign as campaign_src
 from patronlens.sources import purchases as purchase_src
 from patronlens.sources import reviews as review_src
@@ -110,3 +110,44 @@ def cross_sell_job(spark: SparkSession, sales: DataFrame, output_dir: str) -> Da
     holdings = _stage(cross_selling.customer_brands(sales), f"{output_dir}/holdings")
     pairs = _stage(cross_selling.brand_pairs(holdings), f"{output_dir}/brand_pairs")
     return _stage(cross_selling.recommendations(holdings, pairs), f"{output_dir}/recommendations")
+
+
+def demand_backtest_job(spark: SparkSession, sales: DataFrame, output_dir: str) -> DataFrame:
+    """Sales → monthly panel → trends without the last five periods → how far they miss.
+
+    Writes ``panel`` and ``errors``; returns the latter.
+    """
+    indexed = _stage(demand.with_period_index(demand.monthly_resample(sales)), f"{output_dir}/panel")
+    return _stage(backtests.forecast_errors(indexed), f"{output_dir}/errors")
+
+
+def churn_clv_backtest_job(spark: SparkSession, purchases: DataFrame, output_dir: str,
+                           horizon: int = backtests.YEAR) -> DataFrame:
+    """Purchases → labels and values as of ``horizon`` weeks ago → what customers bought since.
+
+    Writes ``panel``, ``split``, ``customers``, ``returned_by_label`` and
+    ``value_by_tenth``; returns the customers. Without earlier rows there are none.
+    """
+    panel = _stage(churn.weekly_panel(purchase_src.dated_purchases(purchases)), f"{output_dir}/panel")
+    today = churn.latest_week(panel).first().today or 0
+    past = panel.where(F.col("week") <= today - horizon)
+    if past.isEmpty():
+        return spark.createDataFrame([], "custKey long, fixed_churned int, adaptive_churned int, clv double, "
+                                         "later_weeks int, returned int, actual_value double")
+    split = _stage(churn.train_test_split(churn.training_panel(churn.customer_week_features(past))), f"{output_dir}/split")
+    customers = churn.customer_table(split)
+    clv = churn.future_clv(churn.remaining_lifetime(customers), churn.alive_probability(split, churn.fit_churn_model(split)))
+    judged = _stage(backtests.judged_then(customers, clv, backtests.since_then(panel, today, horizon)), f"{output_dir}/customers")
+    backtests.returned_by_label(judged).write.parquet(f"{output_dir}/returned_by_label")
+    backtests.value_by_tenth(judged).write.parquet(f"{output_dir}/value_by_tenth")
+    return judged
+
+
+def uplift_targeting_job(spark: SparkSession, campaign: DataFrame, output_dir: str) -> DataFrame:
+    """Campaign → expected ad effect per customer → extra sales of audiences picked by effect and by cart total.
+
+    Writes ``customers``, ``effects`` and ``gain_curves``; returns the last.
+    """
+    customers = _stage(campaign_src.one_row_per_customer(campaign), f"{output_dir}/customers")
+    effects = _stage(targeting.expected_effects(customers), f"{output_dir}/effects")
+    return _stage(targeting.gain_curves(effects), f"{output_dir}/gain_curves")

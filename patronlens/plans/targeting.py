@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronlens.operators.ranking import global_ntile
+from patronlens.operators.ranking import global_ntile, global_row_number
 from patronlens.operators.regression import LinearFit, fit_ols
 from patronlens.session import ensure_checkpoint_dir
 
@@ -129,3 +129,58 @@ def uplift_by_decile(customers: DataFrame) -> DataFrame:
                  F.avg(F.when(assigned, F.col("CART_TOTAL"))).alias("mean_assigned"),
                  F.avg(F.when(~assigned, F.col("CART_TOTAL"))).alias("mean_control"))
             .withColumn("observed_uplift", F.col("mean_assigned") - F.col("mean_control")))
+
+
+TEST_MEASURES = ["CART_TOTAL", "PREVIOUS_CHECKOUTS", "PAGE_VIEWS", "PRODUCT_VIEWS", "ESTIMATED_INCOME_DECILE"]
+
+
+def ad_test_readout(customers: DataFrame, measures: list[str] = TEST_MEASURES, z: float = 1.96) -> DataFrame:
+    """Assigned against other customers, per measure: means, their difference and its band.
+
+    The first measure is the ad's effect; the others tell whether both groups were
+    alike before. All figures come from one pass over the customers.
+    """
+    value = {(m, g): F.when(F.col("ASSIGNED_DISPLAY_AD") == g, F.col(m).cast("double")) for m in measures for g in (0, 1)}
+    found = customers.agg(*[f(v).alias(f"{name}_{m}_{g}") for (m, g), v in value.items()
+                            for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))])
+    rows = []
+    for m in measures:
+        n1, n0, mean1, mean0, v1, v0 = (F.col(f"{name}_{m}_{g}") for name in ("n", "mean", "var") for g in (1, 0))
+        error, spread = F.sqrt(F.try_divide(v1, n1) + F.try_divide(v0, n0)), F.sqrt((v1 + v0) / 2)
+        rows.append(F.struct(
+            F.lit(m).alias("measure"), n1.alias("n1"), n0.alias("n0"), mean1.alias("mean1"), mean0.alias("mean0"),
+            (mean1 - mean0).alias("diff"), error.alias("std_error"), (mean1 - mean0 - z * error).alias("lwr"),
+            (mean1 - mean0 + z * error).alias("upr"), F.try_divide(mean1 - mean0, spread).alias("std_diff")))
+    return found.select(F.inline(F.array(*rows)))
+
+
+def expected_effects(customers: DataFrame) -> DataFrame:
+    """``CUSTID, effect, cart, gain``: expected ad effect, expected cart total and true effect.
+
+    The expected effect is the difference of both potential-outcome fits. Customers
+    that miss a feature are left out.
+    """
+    features = outcome_features(customers)
+    with_ad, without = (fit_ols(customers, column, features).linear_predictor() for column in ("CART_TOTAL_Y1", "CART_TOTAL_Y0"))
+    return customers.dropna(subset=features).select(
+        "CUSTID", (with_ad - without).alias("effect"), cart_total_model(customers).linear_predictor().alias("cart"),
+        (F.col("CART_TOTAL_Y1") - F.col("CART_TOTAL_Y0")).alias("gain"))
+
+
+def gain_curves(effects: DataFrame) -> DataFrame:
+    """Extra sales of the best 1 to 10 tenths of customers, picked by effect and by cart total.
+
+    A customer enters at the first tenth whose audience reaches its rank, so each
+    policy needs one ranking, and sums over ten rows give the curve.
+    """
+    spark = effects.sparkSession
+    entered = reduce(DataFrame.unionByName, [
+        global_row_number(effects, [-F.col(score), F.col("CUSTID")], "rank", total_out="n")
+        .groupBy(F.lit(policy).alias("policy"), (F.floor(10 * (F.col("rank") - 1) / F.col("n")) + 1).cast("int").alias("tenth"))
+        .agg(F.sum("gain").alias("own"), F.count(F.lit(1)).alias("new")) for policy, score in (("effect", "effect"), ("cart", "cart"))])
+    steps = spark.createDataFrame([(p, t) for p in ("effect", "cart") for t in range(1, 11)], "policy string, tenth int")
+    so_far, whole = Window.partitionBy("policy").orderBy("tenth"), Window.partitionBy("policy")
+    curve = steps.join(entered, ["policy", "tenth"], "left").select(
+        "policy", "tenth", F.sum(F.coalesce("new", F.lit(0))).over(so_far).alias("customers"),
+        F.sum(F.coalesce("own", F.lit(0.0))).over(so_far).alias("gain"), (F.sum("own").over(whole) / F.sum("new").over(whole)).alias("mean"))
+    return curve.where("customers > 0").select("policy", "tenth", "customers", "gain", (F.col("customers") * F.col("mean")).alias("random_gain"))

@@ -30,3 +30,15 @@ def review_mining_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_sell_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.cross_sell_job(spark, read_table(spark, tables_dir, "dose_orders"), fresh_path(spark, "cross-sell"))
+
+
+def demand_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.demand_backtest_job(spark, read_table(spark, tables_dir, "dose_orders"), fresh_path(spark, "demand-backtest"))
+
+
+def churn_clv_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.churn_clv_backtest_job(spark, read_table(spark, tables_dir, "purchases"), fresh_path(spark, "churn-backtest"))
+
+
+def uplift_targeting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.uplift_targeting_job(spark, read_table(spark, tables_dir, "ad_campaign"), fresh_path(spark, "uplift-targeting"))

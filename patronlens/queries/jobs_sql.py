@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the results of whole jobs."""
 
+from patronlens.queries.demand_sql import MONTHLY
+
 CROSS_SELL_JOB = r"""
 WITH holdings AS (
     SELECT DISTINCT customer_id, upper(regexp_replace(brand, '^\s+|\s+$', '', 'g')) AS brand FROM dose_orders
@@ -18,3 +20,23 @@ WITH holdings AS (
 )
 SELECT customer_id, rank, brand, because, score FROM ranked WHERE rank <= 3
 """
+
+DEMAND_BACKTEST_JOB = MONTHLY + """
+, known AS (SELECT *, (SELECT max(t) FROM indexed) - 5 AS cut FROM indexed WHERE doses IS NOT NULL
+), pairs AS (
+    SELECT customer_id, brand, regr_slope(doses, t) AS b, regr_intercept(doses, t) AS a, avg(doses) AS mean
+    FROM known WHERE t <= cut GROUP BY customer_id, brand HAVING count(DISTINCT t) > 1
+), brands AS (
+    SELECT brand, regr_slope(doses, t) AS b, regr_intercept(doses, t) AS a FROM known WHERE t <= cut
+    GROUP BY brand HAVING count(DISTINCT t) > 1
+), later AS (
+    SELECT k.brand, k.doses, p.a + p.b * t AS series, s.a + s.b * t AS of_brand, p.mean
+    FROM known k JOIN pairs p USING (customer_id, brand) JOIN brands s ON s.brand = k.brand WHERE t > cut
+), errors AS (
+    SELECT brand, 'series' AS model, series - doses AS error FROM later
+    UNION ALL SELECT brand, 'brand', of_brand - doses FROM later
+    UNION ALL SELECT brand, 'mean', mean - doses FROM later
+)
+SELECT brand, model, count(*)::BIGINT AS n, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
+FROM errors GROUP BY brand, model
+"""

@@ -63,3 +63,8 @@ def uplift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True mean ad effect and observed assigned-minus-control uplift per income decile."""
     return plan.uplift_by_decile(_customers(spark, tables_dir)).select(
         "decile", "n", "mean_effect", "n_assigned", "mean_assigned", "mean_control", "observed_uplift")
+
+
+def ad_test_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The display ad's effect on cart total, and whether both groups were alike beforehand."""
+    return plan.ad_test_readout(_customers(spark, tables_dir))
