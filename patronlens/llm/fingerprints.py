@@ -20,7 +20,10 @@ SIZE = 128
 WIDTH = 5
 #: Shingle hashes keep 48 bits, written as twelve hexadecimal digits.
 BITS = 48
+#: Documents in a range that is sorted by itself, while there are at most
+#: ``TASK_RANGES`` ranges for every shuffle partition; then ranges grow.
 SLICE_ROWS = 20_000
+TASK_RANGES = 8
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -93,14 +96,17 @@ def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
     """Add ``next_<column>``: the value in the next document by falling ``doc_id``.
 
     After the last document comes the first again. Rows that share an id follow
-    each other by their carried columns, rows without an id come last. Ids are cut into
-    ranges of about ``SLICE_ROWS`` rows, each sorted by itself; the first rows of
-    a range also visit the end of the range above, where the last row looks for
-    its successor.
+    each other by their carried columns, rows without an id come last. A column that
+    is already named ``next_<column>`` is replaced; a table without rows gives none.
+
+    Ids are cut into ranges, each sorted by itself; the first rows of a range also
+    visit the end of the range above, where the last row looks for its successor.
+    The number of ranges follows the session's shuffle partitions, not the documents.
     """
     spark = docs.sparkSession
     ids = docs.select("doc_id")
-    slices = max(shuffle_partitions(spark), ids.count() // SLICE_ROWS)
+    tasks = shuffle_partitions(spark)
+    slices = min(max(tasks, ids.count() // SLICE_ROWS), TASK_RANGES * tasks)
     cuts = ids.agg(F.percentile_approx("doc_id", [i / slices for i in range(1, slices)] or [0.5], 100 * slices)
                    .alias("cuts")).first().cuts
     bounds = sorted(set(cuts or []))
@@ -108,20 +114,19 @@ def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
              .agg(F.max("doc_id").alias("first")).collect()}  # a row for each range
     order = sorted(first)
     above = dict(zip(order, order[1:] + order[:1], strict=True))
-    at = F.col("_slice")
     firsts = F.lit([first.get(s) for s in range(len(bounds) + 1)]).cast("array<bigint>")
     hosts = F.lit([above.get(s, 0) for s in range(len(bounds) + 1)])
-    visits = F.when(F.get(firsts, at).eqNullSafe(F.col("doc_id")),
-                    F.array(F.struct(at.alias("at"), F.lit(0).alias("guest")),
-                            F.struct(F.get(hosts, at).alias("at"), F.lit(1).alias("guest")))
-                    ).otherwise(F.array(F.struct(at.alias("at"), F.lit(0).alias("guest"))))
-    placed = (docs.withColumn("_slice", _slice_of(F.col("doc_id"), bounds))
-              .select("*", F.inline(visits)))
+    place = lambda at, guest: F.struct(at.alias("at"), F.lit(guest).alias("guest"))
+    at = F.col("slice")
+    visits = F.when(F.get(firsts, at).eqNullSafe(F.col("row.doc_id")),
+                    F.array(place(at, 0), place(F.get(hosts, at), 1))).otherwise(F.array(place(at, 0)))
+    placed = (docs.drop(*[f"next_{c}" for c in carried]).select(F.struct("*").alias("row"))
+              .withColumn("slice", _slice_of(F.col("row.doc_id"), bounds)).select("row", F.inline(visits)))
     order_in = Window.partitionBy("at").orderBy(
-        "guest", F.col("doc_id").desc_nulls_last(), *[F.col(c).desc() for c in carried])
+        "guest", F.col("row.doc_id").desc_nulls_last(), *[F.col(f"row.{c}").desc() for c in carried])
     # One projection for all of them: a second window would shuffle the texts again.
-    return (placed.select("*", *[F.lead(c).over(order_in).alias(f"next_{c}") for c in carried])
-            .where("guest = 0").drop("_slice", "at", "guest"))
+    return (placed.select("*", *[F.lead(f"row.{c}").over(order_in).alias(f"next_{c}") for c in carried])
+            .where("guest = 0").select("row.*", *[f"next_{c}" for c in carried]))
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:

@@ -38,28 +38,42 @@ BACKOFF = 16.0
 #: Number of characters a token can hold.
 ALPHABET = 66
 
-_OPEN, _SHUT, _PLAIN = "\x01", "\x02", "\x03"
+_OPEN, _SHUT, _PLAIN, _MASK = "\x01", "\x02", "\x03", "\x04"
 _SPAN = "array<struct<start:int,end:int,text:string>>"
+#: Matches whose positions are added up in one go.
+BLOCK = 64
+
+
+def _parts(text: Column, pattern: str) -> Column:
+    """``text`` cut before every match of ``pattern``; in all parts but the first, ``_SHUT`` ends the match.
+
+    The text's own control characters of that kind are replaced first, which moves nothing.
+    """
+    own = F.translate(text, _OPEN + _SHUT, _PLAIN * 2)
+    return F.split(F.regexp_replace(own, pattern, f"{_OPEN}$0{_SHUT}"), _OPEN)
 
 
 def spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches of ``pattern``: start, end and text of each.
 
-    Matches are put between two control characters; the lengths of the parts
-    between those give the positions. The text's own ones of that kind are
-    replaced first, which moves nothing.
+    The lengths of the parts between matches give the positions. They are added
+    up within blocks of matches, whose own starts are added up before, so that the
+    work stays in proportion to the text however many matches it has.
     """
-    marked = F.regexp_replace(F.translate(text, _OPEN + _SHUT, _PLAIN * 2), pattern, f"{_OPEN}$0{_SHUT}")
-    # Every part after the first begins with a match and goes on with plain text.
-    parts = F.split(marked, _OPEN)
     step = lambda found, part: let(F.instr(part, _SHUT) - 1, lambda n: F.struct(
         (found["at"] + F.char_length(part) - 1).alias("at"),
         F.concat(found["spans"], F.array(F.struct(
             found["at"].alias("start"), (found["at"] + n).alias("end"), F.substring(part, F.lit(1), n).alias("text")))).alias("spans")))
-    walk = lambda p: F.aggregate(
-        F.slice(p, F.lit(2), F.size(p)),
-        F.struct(F.char_length(p[0]).alias("at"), F.array().cast(_SPAN).alias("spans")), step)["spans"]
-    return F.when(F.rlike(text, F.lit(pattern)), let(parts, walk)).otherwise(F.array().cast(_SPAN))
+    within = lambda block, at: F.aggregate(
+        block, F.struct(at.alias("at"), F.array().cast(_SPAN).alias("spans")), step)["spans"]
+    length = lambda block: F.aggregate(block, F.lit(0), lambda n, part: n + F.char_length(part) - 1)
+    starts = lambda blocks, first: F.aggregate(
+        blocks, F.array(first), lambda at, block: F.concat(at, F.array(F.element_at(at, -1) + length(block))))
+    blocks = lambda p: F.transform(
+        F.sequence(F.lit(2), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, F.lit(BLOCK)))
+    walk = lambda p: let(blocks(p), lambda cut: F.flatten(F.zip_with(
+        cut, F.slice(starts(cut, F.char_length(p[0])), F.lit(1), F.size(cut)), within)))
+    return F.when(F.rlike(text, F.lit(pattern)), let(_parts(text, pattern), walk)).otherwise(F.array().cast(_SPAN))
 
 
 def _group(pattern: str, group: int) -> Callable[[Column], Column]:
@@ -76,23 +90,34 @@ def pattern_spans(text: Column) -> list[Column]:
 
 
 def with_patterns(docs: DataFrame) -> DataFrame:
-    """Add a column of spans for every pattern, named by its kind; null texts count as empty."""
+    """Add a column of spans for every pattern, named by its kind; null texts count as empty.
+
+    Columns of ``docs`` that have such a name are replaced. A table without rows gives none.
+    """
+    kinds = [kind for kind, *_ in PATTERNS]
     text = F.coalesce("text", F.lit(""))
-    return docs.select("*", *[s.alias(kind) for (kind, *_), s in zip(PATTERNS, pattern_spans(text))])
+    return docs.drop(*kinds).select("*", *[s.alias(kind) for kind, s in zip(kinds, pattern_spans(text))])
+
 
+def _covered(text: Column, pattern: str, group: int, least: int) -> Column:
+    """``text`` with ``_MASK`` in place of every character in a match that is long enough."""
+    def cover(part: Column, i: Column) -> Column:
+        match, rest = F.substring_index(part, _SHUT, 1), F.substring_index(part, _SHUT, -1)
+        long = F.char_length(F.regexp_extract(match, pattern, group)) >= least
+        return F.when(i == 0, part).otherwise(
+            F.concat(F.when(long, F.repeat(F.lit(_MASK), F.char_length(match))).otherwise(match), rest))
+    return F.array_join(F.transform(_parts(text, pattern), cover), "")
 
-def apart(span: Column, others: list[Column]) -> Column:
-    """Whether a span overlaps none of the spans in ``others``."""
-    clear = F.lit(True)
-    for other in others:
-        clear = clear & ~F.exists(other, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
-    return clear
 
+def masked(text: Column) -> Column:
+    """``text`` with ``_MASK`` in place of every character in a span of a pattern.
 
-def without(text: Column, others: list[Column]) -> Column:
-    """``text`` with blanks in place of the spans in ``others``."""
-    blank = lambda t, s: F.overlay(t, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"])
-    return F.aggregate(F.flatten(F.array(*others)), text, blank)
+    Needs the columns of ``with_patterns``; a pattern without spans costs nothing.
+    """
+    text = F.translate(text, _MASK, _PLAIN)
+    for kind, pattern, group, least in PATTERNS:
+        text = let(text, lambda t: F.when(F.size(kind) > 0, _covered(t, pattern, group, least)).otherwise(t))
+    return text
 
 
 def pair_codes(token: Column) -> Column:
@@ -111,7 +136,7 @@ def train(docs: DataFrame) -> list[float]:
     """
     kinds = [F.col(kind) for kind, *_ in PATTERNS]
     random = F.concat(*[F.transform(kind, _group(pattern, group)) for kind, (_, pattern, group, _) in zip(kinds, PATTERNS)])
-    plain = F.regexp_extract_all(without(F.coalesce("text", F.lit("")), kinds), F.lit(ORDINARY), F.lit(0))
+    plain = F.regexp_extract_all(F.translate(masked(F.coalesce("text", F.lit(""))), _MASK, " "), F.lit(ORDINARY), F.lit(0))
     sampled = docs.select(F.inline(F.concat(
         F.transform(random, lambda s: F.struct(F.lit(1).alias("random"), s.alias("token"))),
         F.transform(plain, lambda s: F.struct(F.lit(0).alias("random"), s.alias("token"))))))
@@ -144,9 +169,10 @@ def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """Add ``markov``: long tokens outside the patterns' spans that look random."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")  # folds into one constant
     ratio = lambda token: F.aggregate(pair_codes(token), F.lit(0.0), lambda a, p: a + table[p]) / (F.char_length(token) - 1)
-    kinds = [F.col(kind) for kind, *_ in PATTERNS]
+    # Masked characters count as part of a token, so that one which touches a span is left out whole.
+    tokens = let(masked(F.coalesce("text", F.lit(""))), lambda text: spans(text, TOKEN.replace("[", "[" + _MASK)))
     return docs.withColumn("markov", F.filter(
-        spans(F.coalesce("text", F.lit("")), TOKEN), lambda s: apart(s, kinds) & (ratio(s["text"]) > RATIO)))
+        tokens, lambda s: ~F.contains(s["text"], F.lit(_MASK)) & (ratio(s["text"]) > RATIO)))
 
 
 def _named(rank: int, kind: str) -> Callable[[Column], Column]:

@@ -135,6 +135,18 @@ def test_secret_spans(spark, documents):
             assert [(s.start, s.end) for s in found[n][kind]] == want
 
 
+def test_spans_of_texts_with_many_matches(spark, documents):
+    """More matches than one block holds, a column named like a kind, and a table without rows."""
+    draw = random.Random(8)
+    runs = ["".join(draw.choices("0123456789abcdef", k=24 + n % 5)) for n in range(300)]  # made up
+    text = " é ".join(f"{run} token={run[:n % 9]}" for n, run in enumerate(runs))
+    docs = secret_scan.with_patterns(documents(text, runs[0] + "-tail").withColumn("hex", F.lit("own")))
+    rows = secret_scan.scan(docs, secret_scan.train(docs)).orderBy("doc_id").collect()
+    assert [(s.start, s.end) for s in rows[0].hex] == [m.span() for m in re.finditer("[0-9a-f]{24,}", text)]
+    assert [s.text for s in rows[1].hex] == [runs[0]] and rows[1].markov == []  # the tail belongs to a known span
+    assert secret_scan.scan(docs.limit(0), secret_scan.train(docs.limit(0))).count() == 0
+
+
 def test_character_models_find_other_random_strings(spark, documents):
     draw = random.Random(4)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -156,6 +168,16 @@ def test_character_models_judge_letters_and_dates(spark, documents):
     assert [tuple(r) for r in found] == [(20, random_letters)]
 
 
+def test_next_document_in_few_ranges(spark, documents, monkeypatch):
+    monkeypatch.setattr(fingerprints, "SLICE_ROWS", 1)
+    texts = [f"text {n}" for n in range(200)]
+    docs = documents(*texts).withColumn("at", F.lit(1)).withColumn("guest", F.lit(2)).withColumn("next_text", F.lit("old"))
+    rows = fingerprints.with_next(docs, ["text"]).collect()
+    assert {r.doc_id: r.next_text for r in rows} == {n: texts[n - 1] for n in range(200)}
+    assert len(rows) == 200 and {(r.at, r.guest) for r in rows} == {(1, 2)}
+    assert fingerprints.with_next(docs.limit(0), ["text"]).count() == 0
+
+
 def test_source_targets_and_samples(spark):
     rows = [(i, s, 1 + i % 9, 1.0) for i, s in enumerate(["a"] * 40 + ["b"] * 400 + ["c"] * 400 + [None] * 5)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, weight double").withColumn(
