@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.plans import backtests, churn, cross_selling, demand, reviews, targeting
+from patronlens.plans import backtests, churn, cross_selling, demand, retention_offer, reviews, sales_review, segments, targeting
 from patronlens.sources import campaign as campaign_src
 from patronlens.sources import purchases as purchase_src
 from patronlens.sources import reviews as review_src
@@ -151,3 +151,35 @@ def uplift_targeting_job(spark: SparkSession, campaign: DataFrame, output_dir: s
     customers = _stage(campaign_src.one_row_per_customer(campaign), f"{output_dir}/customers")
     effects = _stage(targeting.expected_effects(customers), f"{output_dir}/effects")
     return _stage(targeting.gain_curves(effects), f"{output_dir}/gain_curves")
+
+
+def sales_change_job(spark: SparkSession, sales: DataFrame, output_dir: str) -> DataFrame:
+    """Sales → change from last year per brand and customer, by cause → the same per brand.
+
+    Writes ``customers`` and ``brands``; returns the latter.
+    """
+    customers = _stage(sales_review.customer_changes(sales), f"{output_dir}/customers")
+    return _stage(sales_review.brand_changes(customers), f"{output_dir}/brands")
+
+
+def retention_offer_job(spark: SparkSession, purchases: DataFrame, output_dir: str) -> DataFrame:
+    """Purchases → value per customer → the customers most worth keeping, in an offer and a comparison group.
+
+    Writes ``audience`` beside the tables of the value job in ``value``; returns the audience.
+    """
+    customers = churn_clv_job(spark, purchases, f"{output_dir}/value")
+    return _stage(retention_offer.offer_groups(customers), f"{output_dir}/audience")
+
+
+def customer_segments_job(spark: SparkSession, purchases: DataFrame, output_dir: str) -> DataFrame:
+    """Purchases → recency, frequency and value per customer → segments and their mean figures.
+
+    Writes ``measures``, ``features``, ``customers`` and ``segments``; returns the customers.
+    """
+    panel = churn.weekly_panel(purchase_src.dated_purchases(purchases))
+    profile = churn.customer_table(churn.customer_week_features(panel, purchase_src.latest_week(purchases)))
+    measured = _stage(profile.select("custKey", *segments.MEASURES), f"{output_dir}/measures")
+    rows = _stage(segments.with_features(measured), f"{output_dir}/features")
+    customers = _stage(segments.segmented(rows).select("custKey", *segments.MEASURES, "segment"), f"{output_dir}/customers")
+    segments.segment_profile(customers).write.parquet(f"{output_dir}/segments")
+    return customers

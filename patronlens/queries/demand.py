@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.operators.smoothing import loess_smooth
-from patronlens.plans import demand
+from patronlens.plans import demand, sales_review
 from patronlens.queries import read_table
 from patronlens.sources import sales as src
 
@@ -97,3 +97,8 @@ def brand_monthly_smooth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def brand_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly share of all doses per brand with the linear trend of that share."""
     return demand.brand_share_trend(_indexed(spark, tables_dir))
+
+
+def brand_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses that customers moved between brands from one year to the next."""
+    return sales_review.brand_switches(_sales(spark, tables_dir))

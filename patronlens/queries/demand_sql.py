@@ -114,3 +114,22 @@ SELECT brand, t, 'actual' AS kind, avg(doses) AS value FROM indexed GROUP BY bra
 UNION ALL
 SELECT brand, t, 'forecast' AS kind, intercept + slope * t AS value FROM brand_fits, horizon
 """
+
+BRAND_SWITCHING = r"""
+WITH latest AS (SELECT date_trunc('month', max(date)) AS month FROM dose_orders
+), changes AS (
+    SELECT customer_id, upper(regexp_replace(brand, '^\s+|\s+$', '', 'g')) AS brand,
+           sum(CASE WHEN date >= month - INTERVAL 11 MONTH THEN 1 ELSE -1 END * coalesce(doses, 0)) AS change
+    FROM dose_orders, latest WHERE date >= month - INTERVAL 23 MONTH GROUP BY ALL
+), sums AS (
+    SELECT customer_id, -coalesce(sum(change) FILTER (change < 0), 0) AS l, coalesce(sum(change) FILTER (change > 0), 0) AS g
+    FROM changes GROUP BY customer_id
+), moves AS (
+    SELECT a.brand AS from_brand, b.brand AS to_brand, -a.change * b.change / greatest(l, g) AS doses
+    FROM changes a JOIN changes b USING (customer_id) JOIN sums USING (customer_id) WHERE a.change < 0 AND b.change > 0
+    UNION ALL SELECT brand, NULL, -change * (1 - g / l) FROM changes JOIN sums USING (customer_id) WHERE change < 0 AND l > g
+    UNION ALL SELECT NULL, brand, change * (1 - l / g) FROM changes JOIN sums USING (customer_id) WHERE change > 0 AND g > l
+)
+SELECT from_brand, to_brand, sum(doses) AS doses, count(*) AS customers FROM moves WHERE doses >= 0.000001
+GROUP BY from_brand, to_brand
+"""

@@ -42,3 +42,15 @@ def churn_clv_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uplift_targeting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.uplift_targeting_job(spark, read_table(spark, tables_dir, "ad_campaign"), fresh_path(spark, "uplift-targeting"))
+
+
+def sales_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.sales_change_job(spark, read_table(spark, tables_dir, "dose_orders"), fresh_path(spark, "sales-change"))
+
+
+def retention_offer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.retention_offer_job(spark, read_table(spark, tables_dir, "purchases"), fresh_path(spark, "retention-offer"))
+
+
+def customer_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.customer_segments_job(spark, read_table(spark, tables_dir, "purchases"), fresh_path(spark, "customer-segments"))

@@ -40,3 +40,21 @@ DEMAND_BACKTEST_JOB = MONTHLY + """
 SELECT brand, model, count(*)::BIGINT AS n, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
 FROM errors GROUP BY brand, model
 """
+
+SALES_CHANGE_JOB = r"""
+WITH latest AS (SELECT date_trunc('month', max(date)) AS month FROM dose_orders
+), sides AS (
+    SELECT upper(regexp_replace(brand, '^\s+|\s+$', '', 'g')) AS brand, customer_id, doses, gross,
+           date >= month - INTERVAL 11 MONTH AS recent
+    FROM dose_orders, latest WHERE date >= month - INTERVAL 23 MONTH AND doses IS NOT NULL AND gross IS NOT NULL
+), totals AS (
+    SELECT brand, customer_id, sum(doses) FILTER (NOT recent) AS q0, sum(gross) FILTER (NOT recent) AS g0,
+           sum(doses) FILTER (recent) AS q1, sum(gross) FILTER (recent) AS g1 FROM sides GROUP BY ALL
+)
+SELECT brand, coalesce(sum(g0), 0) AS earlier_gross, coalesce(sum(g1), 0) AS recent_gross,
+       coalesce(sum(g1) FILTER (g0 IS NULL), 0) AS new_customers, coalesce(-sum(g0) FILTER (g1 IS NULL), 0) AS lost_customers,
+       coalesce(sum((q1 - q0) * g0 / q0) FILTER (q0 >= 1 AND g1 IS NOT NULL), 0) AS volume,
+       coalesce(sum(g1 - q1 * g0 / q0) FILTER (q0 >= 1 AND g1 IS NOT NULL), 0) AS price,
+       coalesce(sum(g1 - g0) FILTER (q0 < 1 AND g1 IS NOT NULL), 0) AS other
+FROM totals GROUP BY brand
+"""
