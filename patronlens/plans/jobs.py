@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.plans import backtests, churn, cross_selling, demand, retention_offer, reviews, sales_review, segments, targeting
+from patronlens.plans import backtests, churn, cross_selling, demand, retention_offer, reviews, sales_review, segments, stock, targeting
 from patronlens.sources import campaign as campaign_src
 from patronlens.sources import purchases as purchase_src
 from patronlens.sources import reviews as review_src
@@ -183,3 +183,11 @@ def customer_segments_job(spark: SparkSession, purchases: DataFrame, output_dir:
     customers = _stage(segments.segmented(rows).select("custKey", *segments.MEASURES, "segment"), f"{output_dir}/customers")
     segments.segment_profile(customers).write.parquet(f"{output_dir}/segments")
     return customers
+
+
+def stock_plan_job(spark: SparkSession, sales: DataFrame, output_dir: str) -> DataFrame:
+    """Sales → doses to hold per brand and state, beside what the same rule would have held last quarter.
+
+    Writes ``stock_plan`` and returns it.
+    """
+    return _stage(stock.stock_plan(sales), f"{output_dir}/stock_plan")

@@ -54,3 +54,7 @@ def retention_offer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.customer_segments_job(spark, read_table(spark, tables_dir, "purchases"), fresh_path(spark, "customer-segments"))
+
+
+def stock_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.stock_plan_job(spark, read_table(spark, tables_dir, "dose_orders"), fresh_path(spark, "stock-plan"))

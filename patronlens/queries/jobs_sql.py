@@ -58,3 +58,18 @@ SELECT brand, coalesce(sum(g0), 0) AS earlier_gross, coalesce(sum(g1), 0) AS rec
        coalesce(sum(g1 - g0) FILTER (q0 < 1 AND g1 IS NOT NULL), 0) AS other
 FROM totals GROUP BY brand
 """
+
+STOCK_PLAN_JOB = r"""
+WITH aged AS (
+    SELECT upper(regexp_replace(brand, '^\s+|\s+$', '', 'g')) AS brand, customer_state, doses,
+           datediff('month', date, (SELECT max(date) FROM dose_orders)) AS age
+    FROM dose_orders
+), quarters AS (
+    SELECT brand, customer_state, w, coalesce(sum(doses) FILTER (age BETWEEN w AND w + 2), 0) AS late,
+           coalesce(sum(doses) FILTER (age BETWEEN w + 3 AND w + 5), 0) AS early, max(age) AS oldest
+    FROM aged, range(12) r(w) GROUP BY brand, customer_state, w
+)
+SELECT brand, customer_state, greatest(max(late), 0) AS stock, CASE WHEN max(oldest) >= 3 THEN greatest(max(early), 0) END AS hindsight,
+       CASE WHEN max(oldest) >= 3 THEN sum(late) FILTER (w = 0) END AS actual
+FROM quarters GROUP BY brand, customer_state
+"""

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from patronlens.plans import jobs, retention_offer, sales_review, segments
+from patronlens.plans import jobs, retention_offer, sales_review, segments, stock
 
 SALES = "customer_id string, brand string, date date, customer_type string, customer_state string, doses double, gross double"
 
@@ -67,3 +67,33 @@ def test_offer_groups(spark):
     assert [r[:2] for r in got] == [(i + 1, i) for i in range(7)] and got[0][2] == pytest.approx(9.592326)
     assert sum(r[3] for r in got) in (3, 4)
     assert retention_offer.offer_groups(rows.limit(0)).count() == 0
+
+
+def test_stock_plan_never_looks_ahead(spark):
+    draw = random.Random(5)
+    month = lambda n: datetime.date(2016 + n // 12, n % 12 + 1, 9)
+    rows = [("a", b, month(n), None, s, float(draw.randrange(-2, 20)), 1.0) for b in "XY" for s in ("NY", None) for n in range(30)]
+    rows.append(("a", "NEW", month(29), None, "NY", 4.0, 1.0))
+    plan = lambda kept: {(r.brand, r.customer_state): r for r in stock.stock_plan(spark.createDataFrame(kept, SALES)).collect()}
+    full = plan(rows)
+    changed = plan([(*r[:5], r[5] * 3, r[6]) if r[2] >= month(27) else r for r in rows])
+    assert tuple(full["NEW", "NY"]) == ("NEW", "NY", 4.0, None, None)
+    for key in full:
+        assert changed[key].hindsight == full[key].hindsight
+    months = [r[5] for r in rows if (r[1], r[4]) == ("X", None)]
+    sums = [sum(months[i:i + 3]) for i in range(28)]
+    assert tuple(full["X", None])[2:] == (max(sums[-12:]), max(sums[-15:-3]), sums[-1])
+
+
+def test_stock_plan_costs_less_than_the_largest_demand(spark, medium_dir):
+    sales = spark.read.parquet(f"{medium_dir}/dose_orders.parquet")
+    plan = stock.stock_plan(sales).toPandas().dropna(subset=["hindsight"])
+    rows = sales.select("brand", "customer_state", "date", "doses").toPandas()
+    rows["brand"], rows["month"] = rows.brand.str.strip().str.upper(), [d.year * 12 + d.month for d in rows.date]
+    rows["customer_state"] = rows.customer_state.fillna("")
+    months = range(rows.month.min(), rows.month.max() - 2)
+    past = rows.pivot_table(index=["brand", "customer_state"], columns="month", values="doses", aggfunc="sum", fill_value=0).reindex(columns=months, fill_value=0)
+    largest = past.T.rolling(3).sum().max().clip(lower=0)
+    held = largest.reindex(list(zip(plan.brand, plan.customer_state.fillna("")))).fillna(0).to_numpy()
+    cost = lambda stock_: sum(max(9 * (a - s), s - a) for a, s in zip(plan.actual, stock_))
+    assert cost(plan.hindsight) <= cost(held)
