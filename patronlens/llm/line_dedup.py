@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.components import components
-from patronlens.llm.tables import only_last_stored, sent, stored
+from patronlens.llm.tables import only_last_stored, sent, sifted, stored
 
 EDITS = 2
 #: Share of a line's characters that edits may change; more would turn a short line into another one.
@@ -63,36 +63,52 @@ def segment_keys(found: DataFrame, edits: int) -> DataFrame:
             .select(F.xxhash64(segment, total, part).alias("segment"), "id", "filed", "line"))
 
 
+def _classes(edits: int) -> tuple[int, int]:
+    """Number of classes of letters, and bits for each when all share one number."""
+    n = 2 * edits + 2
+    return n, 63 // n
+
+
 def letter_keys(texts: DataFrame, edits: int) -> DataFrame:
-    """``id, hashes, last, letters``: a key for every two classes of characters.
+    """``id, marks, sizes, last, letters``: a key for every two classes of characters.
 
-    ``hashes`` tells how often the line has each character, by class; ``letters`` is
-    the hash of two of them, ``last`` the second of these classes.
+    ``marks`` holds a few bits of a hash for each class, which tell how often the
+    line has each of its characters, and ``sizes`` as many bits of their number.
+    ``letters`` is the hash of both for two classes, ``last`` the second of these.
     """
-    n = 2 * edits + 2
+    n, bits = _classes(edits)
     sorted_texts = texts.select("id", F.array_sort(F.split("line", "")).alias("letters"))
-    of = lambda k: F.xxhash64(F.filter("letters", lambda c: F.ascii(c) % n == k))
-    hashes = sorted_texts.select("id", F.array(*map(of, range(n))).alias("hashes"))
+    of_class = lambda k: F.filter("letters", lambda c: F.ascii(c) % n == k)
+    classes = sorted_texts.select("id", F.array(*map(of_class, range(n))).alias("classes"))
+    packed = lambda of: sum(F.shiftleft(F.pmod(of(F.col("classes")[k]), F.lit(1 << bits)).cast("long"), bits * k) for k in range(n))
+    marked = classes.select("id", packed(F.xxhash64).alias("marks"), packed(F.size).alias("sizes"))
     kinds = F.array(*[F.struct(*[F.lit(k).alias(c) for c, k in zip("xy", two)]) for two in combinations(range(n), 2)])
-    return hashes.select("id", "hashes", F.inline(kinds)).select("id", "hashes", F.col("y").alias("last"), F.xxhash64(
-        "x", "y", *[F.get("hashes", F.col(c)) for c in "xy"]).alias("letters"))
+    part = lambda packed, c: F.expr(f"shiftright({packed}, {bits} * {c}) & {(1 << bits) - 1}")
+    return marked.select("id", "marks", "sizes", F.inline(kinds)).select("id", "marks", "sizes", F.col("y").alias("last"), F.xxhash64(
+        "x", "y", *[part(packed, c) for packed in ("marks", "sizes") for c in "xy"]).alias("letters"))
 
 
 def open_pairs(rest: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """``a, b``: lines of different groups that share a segment and a letter key; most pairs come once.
 
     Two lines may share several segments and many letter keys. They meet at the
-    first classes with equal counts only and, where both are filed under the
-    segment, at the smallest such segment.
+    first classes with equal marks and sizes only and, where both are filed under the
+    segment, at the smallest such segment. An edit changes the sizes of two classes
+    by one at most. Rows are narrow, since each line has a row for every segment and key.
     """
     letters = stored(letter_keys(texts.join(rest.select("id").distinct(), "id", "left_semi"), edits), "letters")
     own = rest.where("filed").groupBy("id").agg(F.collect_set("segment").alias("own"))
-    rest = rest.join(letters, "id").join(own, "id", "left")
-    a = rest.where("filed").select("segment", "letters", "last", *[F.col(c).alias(f"{c}_a") for c in ("id", "grp", "hashes", "own")])
-    b = rest.select("segment", "letters", "filed", *[F.col(c).alias(f"{c}_b") for c in ("id", "grp", "hashes", "own")])
-    equal_before = sum(((F.col("hashes_a")[k] == F.col("hashes_b")[k]) & (F.col("last") > k)).cast("int") for k in range(2 * edits + 2))
+    rest = rest.join(own, "id", "left").withColumn("own", F.when(F.col("filed"), F.col("own"))).join(letters, "id")
+    columns = ("id", "grp", "marks", "sizes", "own")
+    a = rest.where("filed").select("segment", "letters", "last", *[F.col(c).alias(f"{c}_a") for c in columns])
+    b = rest.select("segment", "letters", "filed", *[F.col(c).alias(f"{c}_b") for c in columns])
+    n, bits = _classes(edits)
+    part = lambda c, k: F.shiftright(c, bits * k).bitwiseAND(F.lit((1 << bits) - 1))
+    moved = [F.abs(part("sizes_a", k) - part("sizes_b", k)) for k in range(n)]
+    equal_before = sum(((part("marks_a", k) == part("marks_b", k)) & (moved[k] == 0) & (F.col("last") > k)).cast("int") for k in range(n))
     first_segment = F.array_min(F.array_intersect("own_a", "own_b")) == F.col("segment")
     return (a.join(b, ["segment", "letters"]).where("grp_a <> grp_b").where(equal_before == 1)
+            .where(sum(F.least(m, (1 << bits) - m) for m in moved) <= 2 * edits)
             .where(~F.col("filed") | (F.col("id_a") < F.col("id_b")) & first_segment)
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
 
@@ -114,9 +130,9 @@ def _line_groups(found: DataFrame, edits: int) -> DataFrame:
     keyed = segment_keys(found.where(F.col("length") * EDIT_SHARE >= 1), edits)  # others allow no edit
     shared = stored(keyed.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                     .where("low < high").select("segment"), "shared-segments")
-    met = stored(keyed.join(sent(shared), "segment", "left_semi").distinct(), "segments")
+    met = stored(sifted(keyed, "segment", shared), "segments")  # with lines, so nothing is exchanged here
     texts = stored(met.select("id", "line").distinct(), "line-texts")
-    members = met.drop("line")
+    members = stored(met.drop("line").distinct(), "segment-members")
     leaders = members.groupBy("segment").agg(F.array_distinct(F.array(*[
         F.min(F.col("id").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)) for o in ORDERS])).alias("leaders"))
     led = stored(members.join(leaders, "segment").select("id", F.explode("leaders").alias("leader")).where("id <> leader")
@@ -150,9 +166,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     gone = stored(placed.join(first, "grp").where("at <> first").groupBy("at.key").agg(F.collect_set("at.place").alias("gone")), "removed-lines")
     # The row is packed, so that its columns cannot clash with these names.
     packed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
-    keys = sent(gone.select("key"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    changed = packed.join(keys, "key", "left_semi").join(gone, "key").select(
-        F.col("row").withField("text", kept).alias("row"), F.size("gone").alias("removed_lines"))
-    same = packed.join(keys, "key", "left_anti").select("row", F.lit(0).alias("removed_lines"))
-    return changed.union(same).select("row.*", "removed_lines")
+    return (packed.join(gone, "key", "left")
+            .select(F.when(F.col("gone").isNull(), F.col("row")).otherwise(F.col("row").withField("text", kept)).alias("row"),
+                    F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))
+            .select("row.*", "removed_lines"))

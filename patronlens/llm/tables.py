@@ -49,6 +49,25 @@ def sent(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
 
 
+def sifted(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``rows`` whose long ``column`` is among ``keys``; with many keys, also about one in a hundred others.
+
+    Rows are never exchanged. Many keys are sent as a bitmap of 64 to 128 bits a
+    key, at most 256 MB; beyond that, more others pass.
+    """
+    count = keys.count()
+    if count <= SENT_KEYS:
+        return rows.join(F.broadcast(keys), column, "left_semi")
+    bits = min((count * 64).bit_length(), 31)
+    place = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
+    words = (keys.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, int({column} & 63))").alias("bits"))
+             .union(keys.sparkSession.range(1 << (bits - 6)).select("id", F.lit(0).cast("long"))).groupBy("word").agg(F.bit_or("bits").alias("bits")))
+    blocks = words.groupBy(F.shiftright("word", 9).alias("_block")).agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("_words"))
+    word = F.get("_words", F.shiftright(place, 6).bitwiseAND(F.lit(511)).cast("int"))
+    return (rows.withColumn("_at", F.shiftright(place, 15)).join(F.broadcast(blocks), F.col("_at") == F.col("_block"))
+            .where(F.getbit(word, F.col(column).bitwiseAND(F.lit(63)).cast("int")) == 1).select(*rows.columns))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

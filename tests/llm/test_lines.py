@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from patronlens.llm import line_dedup
+from patronlens.llm import line_dedup, tables
 
 
 def distance(a, b):
@@ -62,3 +62,21 @@ def test_removed_lines_equal_all_pairs(spark, documents):
     result = line_dedup.without_repeated_lines(clashing)
     assert {r.doc_id: (r.text, r.removed_lines) for r in result.collect()} == want
     assert result.where("key = 'own' and row = 'own' and gone = 'own' and grp = 'own'").count() == len(want)
+
+
+def test_many_keys_pass_rows_without_an_exchange(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SENT_KEYS", 0)
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("segment"), F.col("id").alias("line"))
+    found = tables.sifted(rows, "segment", rows.where("line % 10 = 0").select("segment"))
+    lines = {r.line for r in found.select("line").collect()}
+    assert lines >= set(range(0, 20_000, 10)) and len(lines) < 2_000 + 600
+    assert "hashpartitioning(segment" not in found._jdf.queryExecution().toString()
+
+
+def test_many_shared_segments_remove_the_same_lines(spark, documents, monkeypatch):
+    rows = variants(random.Random(5))
+    docs = documents(*[(i, "\n".join(rows[i: i + 5])) for i in range(0, len(rows), 5)])
+    removed = lambda: sorted((r.doc_id, r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(docs).collect())
+    few = removed()
+    monkeypatch.setattr(tables, "SENT_KEYS", 0)
+    assert removed() == few and sum(r[2] for r in few) > 0
