@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronlens.functions.dates import elapsed_week, month_start, parse_ymd, with_ymd_day, year_start
+from patronlens.session import fresh_path
 
 RAW_SCHEMA = T.StructType([
     T.StructField("custKey", T.LongType()),
@@ -88,8 +89,13 @@ def valid_purchases(raw: DataFrame, origin: str | None = None) -> DataFrame:
 
 def split_purchases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed purchases and quarantined rows (invalid day, unchanged)."""
-    dated = with_day(raw)
-    valid = with_week(dated).where(F.col("purchase_day").isNotNull())
+    return _split_dated(with_day(raw))
+
+
+def _split_dated(dated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    first = dated.agg(year_start(F.min("purchase_day")).alias("_d0"))
+    valid = (dated.where(F.col("purchase_day").isNotNull()).crossJoin(F.broadcast(first))
+             .withColumn("week", elapsed_week(F.col("purchase_day"), F.col("_d0"))))
     typed = valid.select(
         "custKey", "purchase_day",
         F.year("purchase_day").alias("year"), F.month("purchase_day").alias("month"),
@@ -104,10 +110,12 @@ def load_purchases(spark: SparkSession, extract_path: str, output_path: str,
 
     Writes ``{output_path}/purchases`` (parquet, partitioned by year so later
     jobs prune by time) and ``{output_path}/quarantine``; returns the typed
-    table as read back.
+    table as read back. The extract is read and its days are parsed once, into a
+    table in the shared folder from which both are written.
     """
-    raw = read_delimited(spark, extract_path, sep)
-    typed, quarantine = split_purchases(raw)
+    staged = fresh_path(spark, "purchases-dated")
+    with_day(read_delimited(spark, extract_path, sep)).write.parquet(staged)
+    typed, quarantine = _split_dated(spark.read.parquet(staged))
     typed.write.mode("errorifexists").partitionBy("year").parquet(f"{output_path}/purchases")
     quarantine.write.mode("errorifexists").parquet(f"{output_path}/quarantine")
     back = spark.read.parquet(f"{output_path}/purchases")
