@@ -1,24 +1,25 @@
 """Panels kept current while rows arrive, with restart and exactly-once output.
 
-Each stream reads new files from a landing folder, keeps the running
-aggregate per key in Structured Streaming state (so late rows of any age
-update the right key), and hands every micro-batch's changed keys, with
-their full current values, to ``foreachBatch``. A batch is written to a folder
+Each stream reads new files from a landing folder; late rows of any age update
+the right key. Where amounts only add up, a micro-batch writes its own sums per
+key. Other streams keep the running values per key in Structured Streaming state
+and write the changed keys with their full current values. A batch is written to a folder
 of its own in the panel's table, named by its number, and nothing else is
 touched: late rows cost what they change, and a batch replayed after a crash
-replaces its own half-written folder. ``read_panel`` takes the newest row of
-each key from the complete folders. ``compact`` now and then writes the current
+replaces its own half-written folder. ``read_panel`` takes the newest row, or the
+sums, of each key from the complete folders. ``compact`` now and then writes the current
 rows as a new version, which counts once it is complete.
 
-With no watermark the state keeps every key; on a cluster, use the RocksDB
+With no watermark such state keeps every key; on a cluster, use the RocksDB
 state store provider so state lives on local disk rather than the heap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +45,19 @@ class Panel:
     """What a stream's table holds: its key columns and all columns with their types.
 
     A stream that withdraws rows writes them again with NULL in the column ``withdrawn``.
+    With ``added``, each batch writes only its own amounts, and all columns but the
+    keys are sums over the batches: such a stream keeps no state.
     """
 
     keys: tuple[str, ...]
     schema: str
     withdrawn: str | None = None
+    added: bool = False
 
 
-WEEKLY_PURCHASES = Panel(("custKey", "week"), "custKey bigint, week int, gross double, num_sku bigint")
+WEEKLY_PURCHASES = Panel(("custKey", "week"), "custKey bigint, week int, gross double, num_sku bigint", added=True)
 MONTHLY_SALES = Panel(tuple(PANEL_KEYS), "customer_id string, month date, customer_type string, customer_state string, "
-                                         "brand string, num_trans bigint, doses double, gross double")
+                                         "brand string, num_trans bigint, doses double, gross double", added=True)
 RETURNING_CUSTOMERS = Panel(("custKey", "week"), "custKey bigint, week int, away int, gross double", "away")
 DAILY_TERM_SHARE = Panel(("date",), "date date, hits bigint, total bigint, pct double")
 
@@ -70,18 +74,19 @@ def _complete(spark: SparkSession, table_path: str) -> list[tuple[str, int]]:
     return found
 
 
-def write_changes(table_path: str, panel: Panel) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler that writes a batch's changed keys to the batch's own folder."""
+def write_changes(table_path: str, panel: Panel, rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+                  ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler that writes a batch's rows of the panel, ``rows_of`` it, to the batch's own folder."""
     columns = T.StructType.fromDDL(panel.schema).names
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed.select(*columns).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        rows_of(changed).select(*columns).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     return handle
 
 
 def read_panel(spark: SparkSession, table_path: str, panel: Panel) -> DataFrame:
-    """The current state of a stream's table: the newest row of each key (NULL is a key of its own)."""
+    """The current state of a stream's table: the newest row of each key (NULL is a key of its own), or its sums."""
     found = _complete(spark, table_path)
     version = max((n for kind, n in found if kind == "version"), default=-1)
     rows = spark.createDataFrame([], panel.schema).withColumn("_batch", F.lit(-1))
@@ -92,6 +97,8 @@ def read_panel(spark: SparkSession, table_path: str, panel: Panel) -> DataFrame:
         number = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/[^/]*$", 1).cast("int")
         rows = rows.unionByName(spark.read.schema(panel.schema).parquet(*newer).withColumn("_batch", number))
     names = T.StructType.fromDDL(panel.schema).names
+    if panel.added:
+        return rows.groupBy(*panel.keys).agg(*[F.sum(c).alias(c) for c in names if c not in panel.keys]).select(*names)
     newest = rows.groupBy(*panel.keys).agg(F.max_by(F.struct(*names), "_batch").alias("_row"))
     current = newest.select("_row.*")
     return current.where(F.col(panel.withdrawn).isNotNull()) if panel.withdrawn else current
@@ -122,52 +129,60 @@ def purchases_weekly_stream(spark: SparkSession, landing_dir: str, table_path: s
     The week origin is fixed, since a stream cannot wait for its earliest day.
     """
     rows = spark.readStream.schema(purchase_src.RAW_SCHEMA).parquet(landing_dir)
-    panel = weekly_panel(purchase_src.dated_purchases(rows, origin))
-    return _run(panel, write_changes(table_path, WEEKLY_PURCHASES), checkpoint_path, available_now)
+    weekly = lambda batch: weekly_panel(purchase_src.dated_purchases(batch, origin))
+    return _run(rows, write_changes(table_path, WEEKLY_PURCHASES, weekly), checkpoint_path, available_now)
+
+
+#: A customer's spend in one week, as the stream of returning customers keeps it.
+SPEND = np.dtype([("custKey", "i8"), ("week", "i4"), ("gross", "f8")])
+
+
+def _spend(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    """Spend per customer and week, in this order; NaN where no amount is known. Rows without a week are left out."""
+    spend = pd.concat(frames).groupby(["custKey", "week"], as_index=False)["gross"].sum(min_count=1)
+    return spend.astype({"week": "int32"})
 
 
 def _partial_weeks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spend per customer and week within each batch of rows, so that a busy customer sends few rows on."""
     for frame in frames:
-        yield frame.groupby(["custKey", "week"], as_index=False)["gross"].sum(min_count=1)
+        yield _spend([frame])
 
 
-def returns(spend: dict[int, float | None], weeks_away: int) -> dict[int, tuple[int, float | None]]:
-    """Weeks in which a customer came back after more than ``weeks_away`` weeks: weeks away and spend."""
-    weeks = sorted(spend)
-    return {b: (b - a, spend[b]) for a, b in zip(weeks, weeks[1:]) if b - a > weeks_away}
+def returns(spend: pd.DataFrame, weeks_away: int) -> pd.DataFrame:
+    """Rows of ``spend`` (see ``_spend``) in which a customer came back after more than ``weeks_away`` weeks, with ``away``."""
+    away = spend["week"].diff().where(spend["custKey"].diff() == 0)
+    return spend.assign(away=away)[away > weeks_away]
 
 
 def returning_customers_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
                                weeks_away: int = FIXED_HORIZON_WEEKS, origin: str = STREAM_WEEK_ORIGIN,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, parts: int = 512) -> StreamingQuery:
     """Customers who bought again after more than ``weeks_away`` weeks, from purchase files as they land.
 
-    The state of a customer is its spend in each active week, so it is bounded by
-    the calendar. A late purchase may fill a gap: the rows that this changes are
-    written again, and those that no longer hold are withdrawn.
+    The state is the spend of each customer in each active week. Customers are dealt
+    into ``parts``, each one state, so that a batch updates thousands of customers at
+    once; the number stays fixed for a checkpoint. A late purchase may fill a gap: the
+    rows that this changes are written again, and those that no longer hold are withdrawn.
     """
     ship_package(spark)
 
     def update(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        spend = dict(zip(*state.get)) if state.exists else {}
-        before = returns(spend, weeks_away)
-        for frame in frames:
-            for week, gross in zip(frame["week"].tolist(), frame["gross"].tolist()):
-                known = spend.get(week)
-                spend[week] = known if gross is None or gross != gross else gross + (known or 0.0)
-        state.update((list(spend), list(spend.values())))
-        after = returns(spend, weeks_away)
-        changed = [(*key, week, *after.get(week, (None, None))) for week in sorted(before | after)
-                   if before.get(week) != after.get(week)]
-        frame = pd.DataFrame(changed, columns=["custKey", "week", "away", "gross"])
-        yield frame.astype({"custKey": "int64", "week": "int32", "away": "Int32", "gross": "float64"})
+        held = np.frombuffer(state.get[0] if state.exists else b"", SPEND)
+        known = pd.DataFrame({name: held[name] for name in SPEND.names})
+        spend = _spend([known, *[frame[list(SPEND.names)] for frame in frames]])
+        state.update((spend.to_records(index=False).astype(SPEND).tobytes(),))
+        both = returns(spend, weeks_away).merge(returns(known, weeks_away), "outer", ["custKey", "week"], suffixes=("", "_before"))
+        same = lambda name: (both[name] == both[f"{name}_before"]) | both[name].isna() & both[f"{name}_before"].isna()
+        changed = both[~(same("away") & same("gross"))]
+        yield changed[["custKey", "week", "away", "gross"]].astype({"custKey": "int64", "week": "int32", "away": "Int32", "gross": "float64"})
 
     rows = spark.readStream.schema(purchase_src.RAW_SCHEMA).parquet(landing_dir)
-    weekly = (purchase_src.valid_purchases(rows, origin).select("custKey", "week", "gross")
-              .mapInPandas(_partial_weeks, "custKey bigint, week int, gross double"))
-    found = weekly.groupBy("custKey").applyInPandasWithState(
-        update, RETURNING_CUSTOMERS.schema, "weeks array<int>, gross array<double>", "update", GroupStateTimeout.NoTimeout)
+    weekly = (purchase_src.dated_purchases(rows, origin).where(F.col("custKey").isNotNull()).select("custKey", "week", "gross")
+              .mapInPandas(_partial_weeks, "custKey bigint, week int, gross double")
+              .withColumn("part", F.pmod(F.xxhash64("custKey"), F.lit(parts))))
+    found = weekly.groupBy("part").applyInPandasWithState(
+        update, RETURNING_CUSTOMERS.schema, "spend binary", "update", GroupStateTimeout.NoTimeout)
     return _run(found, write_changes(table_path, RETURNING_CUSTOMERS), checkpoint_path, available_now)
 
 
@@ -175,10 +190,10 @@ def monthly_sales_stream(spark: SparkSession, landing_dir: str, table_path: str,
                          checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Monthly customer-brand panel from sales files as they land."""
     rows = spark.readStream.schema(sales_src.RAW_SCHEMA).parquet(landing_dir)
-    panel = (sales_src.normalise(rows).groupBy(*PANEL_KEYS)
-             .agg(F.count(F.lit(1)).alias("num_trans"), F.sum("doses").alias("doses"),
-                  F.sum("gross").alias("gross")))
-    return _run(panel, write_changes(table_path, MONTHLY_SALES), checkpoint_path, available_now)
+    monthly = lambda batch: (sales_src.normalise(batch).groupBy(*PANEL_KEYS)
+                             .agg(F.count(F.lit(1)).alias("num_trans"), F.sum("doses").alias("doses"),
+                                  F.sum("gross").alias("gross")))
+    return _run(rows, write_changes(table_path, MONTHLY_SALES, monthly), checkpoint_path, available_now)
 
 
 def _stem_hits(stem: str):
