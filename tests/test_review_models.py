@@ -22,6 +22,14 @@ def test_neighbours_skip_stop_words(spark):
     assert got == [("box", "toy"), ("toy", "box")]
 
 
+def test_neighbours_count_a_phrase_once_per_review(spark):
+    reviews = spark.createDataFrame([(1, 4.0, "Toy box. TOY box, toy"), (2, None, "toy box")], "review_id long, overall double, text string")
+    pairs = phrases.neighbours(reviews, spark.createDataFrame([], "term string"))
+    assert sorted(tuple(r) for r in pairs.select("review_id", "first", "second", "n").collect()) == [
+        (1, "box", "toy", 2), (1, "toy", "box", 2), (2, "toy", "box", 1)]
+    assert {r.phrase: tuple(r)[1:4] for r in phrases.phrases(pairs).collect()} == {"toy box": (3, 2, 4.0), "box toy": (2, 1, 4.0)}
+
+
 def test_held_out_scores_equal_separate_models(spark):
     draw = random.Random(8)
     texts = {i: {s: draw.randrange(1, 4) for s in draw.sample("abcdefgh", draw.randrange(5))} for i in range(60)}
