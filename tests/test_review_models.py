@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from patronlens.plans import phrases, sentiment_validation, topics
@@ -48,6 +49,23 @@ def test_held_out_scores_equal_separate_models(spark):
     assert all(r.accuracy == pytest.approx((r.tp + r.tn) / (r.tp + r.fp + r.fn + r.tn)) for r in metrics)
 
 
+def test_one_pass_over_topics_equals_a_plain_one(spark):
+    draw = random.Random(10)
+    texts = [sorted((place, draw.randrange(1, 4)) for place in draw.sample(range(9), draw.randrange(1, 6))) for _ in range(1500)]
+    chance = np.random.default_rng(1).dirichlet(np.ones(9), 3).T
+    expected = np.full((9, 3), topics.STEM_PRIOR)
+    for text in texts:
+        held = np.full(3, sum(n for _, n in text) / 3)
+        for _ in range(topics.STEPS):
+            parts = [chance[place] * (held + topics.REVIEW_PRIOR / 3) for place, _ in text]
+            parts = [part / part.sum() * n for part, (_, n) in zip(parts, text)]
+            held = sum(parts)
+        for part, (place, _) in zip(parts, text):
+            expected[place] += part
+    table = spark.createDataFrame([(text,) for text in texts], "stems array<struct<place: int, count: int>>")
+    assert topics.next_chance(table, chance) == pytest.approx(expected / expected.sum(axis=0), abs=1e-6)
+
+
 def test_planted_topics_are_found_again(spark):
     draw = random.Random(9)
     planted = [[f"t{t}w{i}" for i in range(12)] for t in range(4)]
