@@ -4,7 +4,7 @@
 documents its predecessor kept, and the folder of the other tables. All but the
 last return documents again, with the same columns. ``run`` applies them one
 after the other and writes each result to the shared folder, where the next
-stage reads it.
+stage reads it; then the documents before it are deleted.
 """
 
 from __future__ import annotations
@@ -81,8 +81,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``; tables written on the way are deleted again."""
     docs = read_table(spark, sf_dir, "documents")
-    with only_last_stored(spark):
+    with only_last_stored(spark) as keep_last:
         for name, stage in STAGES:
-            with only_last_stored(spark):
-                docs = stored(stage(spark, docs, sf_dir), "stage-" + name.replace(" ", "-"))
+            docs = stored(stage(spark, docs, sf_dir), "stage-" + name.replace(" ", "-"))
+            keep_last()
     return docs

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.bytewords import LOWER_VALUES, blocks, mixed, runs, span_hashes, words
 from patronlens.llm.components import components
-from patronlens.llm.tables import stored, whole_units, work_units
+from patronlens.llm.tables import sifted, stored, whole_units, work_units
 from patronlens.session import ship_package
 
 #: Bits of the bitmap that bounds an overlap.
@@ -222,9 +222,10 @@ def near_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = stored(filed(docs, width, threshold), "shingle-keys")
     keyed = sets.select("node", F.explode("keys").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("key"))
-    members = stored(keyed.join(shared, "key").distinct(), "tiles")
+    shared = stored(keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                    .where("low < high").select("key"), "shared-keys")
+    # Most keys belong to one set only; they are dropped where they lie.
+    members = stored(sifted(keyed, "key", shared).join(shared, "key").distinct(), "tiles")
 
     wanted = stored(sets.join(members.select("node").distinct(), "node", "left_semi")
                     .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "compared")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -34,14 +34,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def only_last_stored(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables that ``stored`` wrote within the block when it ends, all but the last."""
+def only_last_stored(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Delete the tables that ``stored`` wrote within the block when it ends, all but the last.
+
+    Gives a function that does the same earlier, between the steps of the block.
+    """
     start = len(_written)
-    yield
-    for path in _written[start:-1]:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    del _written[start:-1]
+
+    def keep_last() -> None:
+        for path in _written[start:-1]:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        del _written[start:-1]
+
+    yield keep_last
+    keep_last()
 
 
 def sent(keys: DataFrame) -> DataFrame:

@@ -49,6 +49,29 @@ def test_source_mix_meets_its_targets_without_ids(spark, documents, tables):
     assert [taken[f"s{k}"] for k in range(3)] == pytest.approx(targets, abs=20)
 
 
+def test_stages_find_only_the_documents_before_them(spark, documents, tmp_path, monkeypatch):
+    documents("one", "two").write.parquet(f"{tmp_path}/documents.parquet")
+    root = spark.conf.get("spark.checkpoint.dir")
+    held = lambda: set(os.listdir(root)) if os.path.isdir(root) else set()
+    before, found = held(), []
+
+    def stage(spark, docs, sf_dir):
+        found.append(sorted(name.rsplit("-", 1)[0] for name in held() - before))
+        return docs
+
+    monkeypatch.setattr(pipeline, "STAGES", [(name, stage) for name in "abc"])
+    assert pipeline.run(spark, str(tmp_path)).count() == 2
+    assert found == [[], ["stage-a"], ["stage-b"]]
+
+
+@pytest.mark.parametrize("sent_keys", [0, 1000])
+def test_near_duplicates_with_many_shared_keys(spark, documents, monkeypatch, sent_keys):
+    monkeypatch.setattr("patronlens.llm.tables.SENT_KEYS", sent_keys)
+    docs = documents(*[prose(i // 2, 200) + " more" * (i % 2) for i in range(20)], prose(99, 200))
+    found = pipeline.shingle_join.near_documents(docs.select("doc_id", "text")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(21)}
+
+
 def test_whole_pipeline_leaves_one_table(spark, documents, tables, tokenizer):
     documents(*[(i, prose(i, 50)) for i in range(30)]).write.parquet(f"{tables}/documents.parquet")
     root = spark.conf.get("spark.checkpoint.dir")
