@@ -29,6 +29,8 @@ from patronlens.llm.tables import only_last_stored, sent, sifted, stored
 EDITS = 2
 #: Share of a line's characters that edits may change; more would turn a short line into another one.
 EDIT_SHARE = 0.11
+#: Bits of a line's hash that are exchanged with each of its segments; the segment has the other bits of 64.
+ID_BITS = 28
 #: Masks that reorder the line hashes; the smallest hash in each order leads its segment.
 ORDERS = [0, 0x1F3D5B79A2C4E608, 0x3A5C7E9012B4D6F8, 0x5E1F90A7C36B48D2]
 
@@ -63,6 +65,20 @@ def segment_keys(found: DataFrame, edits: int) -> DataFrame:
             .select(F.xxhash64(segment, total, part).alias("segment"), "id", "filed", "line"))
 
 
+def shared_segments(keyed: DataFrame) -> DataFrame:
+    """``short``: the first bits of all segments (see ``segment_keys``) that different lines have.
+
+    Each key is exchanged as one number: first bits of the segment, last bits of the
+    line's hash. A few other segments begin alike. Two lines whose hashes end alike
+    count as one, which has a chance of one in 250 million.
+    """
+    low = (1 << ID_BITS) - 1
+    both = keyed.select(F.col("segment").bitwiseAND(F.lit(~low)).bitwiseOR(F.col("id").bitwiseAND(F.lit(low))).alias("both"))
+    short = F.shiftright("both", ID_BITS)
+    return (both.repartition(short).groupBy(short.alias("short")).agg(F.min("both").alias("low"), F.max("both").alias("high"))
+            .where("low < high").select("short"))
+
+
 def _classes(edits: int) -> tuple[int, int]:
     """Number of classes of letters, and bits for each when all share one number."""
     n = 2 * edits + 2
@@ -128,9 +144,9 @@ def line_groups(found: DataFrame, edits: int = EDITS) -> DataFrame:
 
 def _line_groups(found: DataFrame, edits: int) -> DataFrame:
     keyed = segment_keys(found.where(F.col("length") * EDIT_SHARE >= 1), edits)  # others allow no edit
-    shared = stored(keyed.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                    .where("low < high").select("segment"), "shared-segments")
-    met = stored(sifted(keyed, "segment", shared), "segments")  # with lines, so nothing is exchanged here
+    shared = stored(shared_segments(keyed), "shared-segments")
+    short = keyed.withColumn("short", F.shiftright("segment", ID_BITS))
+    met = stored(sifted(short, "short", shared).drop("short"), "segments")  # with lines, so nothing is exchanged here
     texts = stored(met.select("id", "line").distinct(), "line-texts")
     members = stored(met.drop("line").distinct(), "segment-members")
     leaders = members.groupBy("segment").agg(F.array_distinct(F.array(*[

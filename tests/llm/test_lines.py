@@ -80,3 +80,12 @@ def test_many_shared_segments_remove_the_same_lines(spark, documents, monkeypatc
     few = removed()
     monkeypatch.setattr(tables, "SENT_KEYS", 0)
     assert removed() == few and sum(r[2] for r in few) > 0
+
+
+def test_shared_segments_exchange_one_number_a_key(spark):
+    segment = lambda n: n << line_dedup.ID_BITS
+    keyed = spark.createDataFrame([(segment(1), 5), (segment(1) + 9, 6), (segment(-2), 5), (segment(-2), 5), (segment(-3), -1), (segment(-3), 5)],
+                                  "segment long, id long")
+    found = line_dedup.shared_segments(keyed)
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(") == 1
+    assert sorted(r.short for r in found.collect()) == [-3, 1]
