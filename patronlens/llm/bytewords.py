@@ -17,7 +17,7 @@ _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
 _powers: list[np.ndarray] = []
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

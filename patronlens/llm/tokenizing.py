@@ -18,10 +18,12 @@ from pyspark.sql import SparkSession
 
 from patronlens.llm.bytewords import BYTE_VALUES, blocks, span_hashes
 
-#: Distinct pieces a worker remembers; beyond that it starts afresh.
-REMEMBERED = 4_000_000
+#: Distinct pieces a worker remembers from one block of texts to the next.
+REMEMBERED = 500_000
 #: New pieces are joined into strings of this many for encoding.
 JOINED = 256
+#: Strings encoded at once; the library's results take many times their size.
+ENCODED = 64
 
 # Bytes that begin a character which is certainly not white space.
 _PLAIN = np.zeros(256, bool)
@@ -79,9 +81,20 @@ class Encoder:
         self.known = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
+        self.again = np.zeros(0, bool)  # met in a later block than the first
         self.pool = np.zeros(0, np.uint32)
         self.pooled = 0
 
+    def forget_rare(self) -> None:
+        """Keep the pieces that came again since the last time, unless they are too many as well."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) > REMEMBERED // 2:
+            return self.forget()
+        length = self.length[kept]
+        self.pool = self.pool[_runs(self.at[kept], length)]
+        self.known, self.length, self.again = self.known[kept], length, np.zeros(len(kept), bool)
+        self.at, self.pooled = np.cumsum(length) - length, len(self.pool)
+
     def encode(self, texts: pa.Array | pa.ChunkedArray):
         """Yield runs of texts: first, end, their ids, and the offsets between texts."""
         for first, end, data, offsets in blocks(texts):
@@ -92,7 +105,13 @@ class Encoder:
                 yield first, end, np.concatenate([*ids, np.zeros(0, np.uint32)]), np.cumsum([0, *map(len, ids)])
 
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, np.uint32) for i in range(0, len(texts), ENCODED)
+                for e in self.tokenizer.encode_batch_fast(texts[i: i + ENCODED], add_special_tokens=False)]
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of pieces among the known ones, and which are new."""
+        place = np.searchsorted(self.known, hashes)
+        return place, (np.append(self.known, np.uint64(0))[place] != hashes) | (place == len(self.known))
 
     def _by_piece(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
@@ -105,19 +124,16 @@ class Encoder:
         starts = np.flatnonzero((cut | opening)[:-1])
         ends = np.append(starts[1:], len(data))
         hashes, sample, which = np.unique(span_hashes(BYTE_VALUES[data], starts, ends), return_index=True, return_inverse=True)
-        place = np.searchsorted(self.known, hashes)
-        new = np.append(self.known, np.uint64(0))[place] != hashes
-        new |= place == len(self.known)
+        place, new = self._find(hashes)
         if new.any():
-            if len(self.known) + new.sum() > REMEMBERED and len(self.known):
-                self.forget()
-                return self._by_piece(data, offsets)
+            self.again[place[~new]] = True
+            if len(self.known) + new.sum() > REMEMBERED:
+                self.forget_rare()
+                place, new = self._find(hashes)
             self._learn(hashes[new], data, starts[sample[new]], ends[sample[new]], opening)
             place = np.searchsorted(self.known, hashes)
         length = self.length[place][which]
-        through = np.cumsum(length)
-        source = np.repeat(self.at[place][which] - through + length, length) + np.arange(through[-1])
-        return self.pool[source], np.append(0, through)[np.searchsorted(starts, offsets)]
+        return self.pool[_runs(self.at[place][which], length)], np.append(0, np.cumsum(length))[np.searchsorted(starts, offsets)]
 
     def _learn(self, hashes, data, starts, ends, opening) -> None:
         """Encode new pieces, many in one string where each begins at a safe cut."""
@@ -141,3 +157,10 @@ class Encoder:
         self.known = np.insert(self.known, place, hashes)
         self.at = np.insert(self.at, place, at)
         self.length = np.insert(self.length, place, length)
+        self.again = np.insert(self.again, place, False)
+
+
+def _runs(at: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``at, at + 1, ...`` for each run, one after the other."""
+    through = np.cumsum(length)
+    return np.repeat(at - through + length, length) + np.arange(length.sum())

@@ -89,3 +89,20 @@ def test_near_vectors_equal_all_pairs(spark):
     assert 0.99 * near.sum() <= found <= near.sum() > 1000
     assert all(got[r[0]] == (0, r[0], True) for r in rows if r[0] >= 700)
     assert {got[600 + i][1] for i in range(5)} == {0}
+
+
+def test_encoder_forgets_rare_pieces_only(tokenizer):
+    """Made-up words: one comes again and again, 700,000 others once each."""
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    texts = pa.array([" ".join(["again", *(f"{n:x}" for n in range(i, i + 7_000)), "again"]) for i in range(1 << 20, (1 << 20) + 700_000, 7_000)])
+    most = 0
+    for first, end, ids, offsets in encoder.encode(texts):
+        most = max(most, len(encoder.known))
+        plain = encoder.tokenizer.encode(texts[first].as_py(), add_special_tokens=False).ids
+        assert ids[: offsets[1]].tolist() == plain
+    assert most <= 500_000
+    known = len(encoder.known)
+    encoder.forget_rare()
+    assert 0 < len(encoder.known) < known
+    assert [ids.tolist() for _, _, ids, _ in encoder.encode(pa.array(["so again"]))] == [encoder.tokenizer.encode("so again").ids]
