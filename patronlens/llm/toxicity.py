@@ -31,6 +31,8 @@ from patronlens.session import ship_package
 TRAIN_DOCS = 600
 #: Longer texts are left out of training, never out of scoring.
 TRAIN_CHARS = 50_000
+#: Bytes of text and number of words that training works on at once, which bounds its memory.
+TRAIN_BLOCK, TRAIN_WORDS = 1 << 18, 4_000
 LANDMARKS = 192
 DECAY = 0.6
 #: Distances between the letters of a triple; up to two inserted letters are bridged.
@@ -90,10 +92,10 @@ def fit_svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, ridge: float) -
     coefficients = np.zeros(x.shape[1] + 1)
     for _ in range(8):
         left, right = ridge * np.eye(len(coefficients)), np.zeros(len(coefficients))
-        for i in range(0, len(x), 20_000):
-            part = np.column_stack([x[i: i + 20_000], np.ones(len(x[i: i + 20_000]))])
+        for i in range(0, len(x), TRAIN_WORDS):
+            part = np.column_stack([x[i: i + TRAIN_WORDS], np.ones(len(x[i: i + TRAIN_WORDS]))])
             margin = part @ coefficients
-            more, less = toxic[i: i + 20_000] * (margin < 1), clean[i: i + 20_000] * (margin > -1)
+            more, less = toxic[i: i + TRAIN_WORDS] * (margin < 1), clean[i: i + TRAIN_WORDS] * (margin > -1)
             left += (part * (more + less)[:, None]).T @ part
             right += part.T @ (more - less)
         new = np.linalg.solve(left, right)
@@ -145,18 +147,28 @@ class Model:
         return out
 
 
+def _vocabulary(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes and spans of the distinct words of labelled texts, and the share of toxic and of clean texts with each."""
+    found, length = [], 0
+    for a, _, data, offsets in blocks(pa.array(texts, pa.string()), TRAIN_BLOCK):
+        starts, ends, text = units(data, offsets)
+        distinct, sample, which = np.unique(span_hashes(LOWER_VALUES[data], starts, ends), return_index=True, return_inverse=True)
+        pair = np.unique(text * len(distinct) + which)
+        of_toxic = toxic[a + pair // max(len(distinct), 1)] == 1
+        counts = [np.bincount(pair[of] % max(len(distinct), 1), minlength=len(distinct)) for of in (of_toxic, ~of_toxic)]
+        starts, size = starts[sample], ends[sample] - starts[sample]
+        first = np.cumsum(size) - size
+        found.append((distinct, data[np.arange(size.sum()) + np.repeat(starts - first, size)], first + length, first + length + size, *counts))
+        length += size.sum()
+    hashes, data, starts, ends, bad, good = (np.concatenate(f) for f in zip(*found))
+    distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+    bad, good = (np.bincount(which, n, len(distinct)) for n in (bad, good))
+    return data, starts[sample], ends[sample], bad / max(toxic.sum(), 1), good / max((1 - toxic).sum(), 1)
+
+
 def _word_machine(texts: list[str], toxic: np.ndarray) -> Model:
     """Train the SVM on the words of labelled texts, each text's distinct words once."""
-    parts = []
-    for a, b, data, offsets in blocks(pa.array(texts, pa.string()), 1 << 40):
-        parts = [data, *units(data, offsets)]
-    data, starts, ends, text = parts
-    distinct, sample, which = np.unique(span_hashes(LOWER_VALUES[data], starts, ends), return_index=True, return_inverse=True)
-    pair = np.unique(text * len(distinct) + which)
-    of_toxic = toxic[pair // len(distinct)] == 1
-    bad = np.bincount(pair[of_toxic] % len(distinct), minlength=len(distinct)) / max(toxic.sum(), 1)
-    good = np.bincount(pair[~of_toxic] % len(distinct), minlength=len(distinct)) / max((1 - toxic).sum(), 1)
-    starts, ends = starts[sample], ends[sample]
+    data, starts, ends, bad, good = _vocabulary(texts, toxic)
     typical = np.argsort(-(bad - good) * np.log((bad + 1e-3) / (good + 1e-3)) * np.sign(bad - good), kind="stable")
     marks = typical[:LANDMARKS]
     found = list(triples(data, starts[marks], ends[marks]))
@@ -171,15 +183,18 @@ def _word_machine(texts: list[str], toxic: np.ndarray) -> Model:
     whiten = vectors[:, held] / np.sqrt(values[held])
     row_of = np.full(1 << 18, -1)
     row_of[used] = np.arange(len(used))
-    norm, met = np.zeros(len(starts)), []
-    for word, code, weight in triples(data, starts, ends):
-        norm += np.bincount(word, minlength=len(starts)) * weight**2
-        shared = row_of[code] >= 0
-        met.append((word[shared].astype(np.int32), row_of[code[shared]].astype(np.int32), np.full(shared.sum(), weight, np.float32)))
-    word, row, weight = (np.concatenate(m) for m in zip(*met))
-    x = np.empty((len(starts), whiten.shape[1]), np.float32)
-    for j, direction in enumerate((rows.T @ whiten).T.astype(np.float32)):
-        x[:, j] = np.bincount(word, direction[row] * weight, len(starts)) / np.sqrt(np.maximum(norm, 1))
+    directions = (rows.T @ whiten).T.astype(np.float32)
+    x = np.empty((len(starts), len(directions)), np.float32)
+    for i in range(0, len(starts), TRAIN_WORDS):
+        part = x[i: i + TRAIN_WORDS]
+        norm, met = np.zeros(len(part)), []
+        for word, code, weight in triples(data, starts[i: i + TRAIN_WORDS], ends[i: i + TRAIN_WORDS]):
+            norm += np.bincount(word, minlength=len(part)) * weight**2
+            shared = row_of[code] >= 0
+            met.append((word[shared], row_of[code[shared]], np.full(shared.sum(), weight, np.float32)))
+        word, row, weight = (np.concatenate(m) for m in zip(*met))
+        for j, direction in enumerate(directions):
+            part[:, j] = np.bincount(word, direction[row] * weight, len(part)) / np.sqrt(np.maximum(norm, 1))
     # Every word counts as toxic and as clean by its share of the texts of either
     # class. Harmless words cancel out; the triples of insults do not.
     fitted = fit_svm(x, bad, good, RIDGE)
@@ -212,7 +227,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCS) -> Model:
     for h in (0, 1):
         machine = _word_machine([t for t, k in zip(texts, half) if k != h], toxic[half != h])
         own = pa.array([t for t, k in zip(texts, half) if k == h], pa.string())
-        pooled[half == h] = np.vstack([machine.pooled(data, offsets) for _, _, data, offsets in blocks(own)])
+        pooled[half == h] = np.vstack([machine.pooled(data, offsets) for _, _, data, offsets in blocks(own, TRAIN_BLOCK)])
     weight = np.where(toxic == 1, prior / (toxic == 1).mean(), (1 - prior) / (toxic == 0).mean())
     model = _word_machine(texts, toxic)
     model.document = fit_logistic(pooled, toxic, weight, ridge=0.02)

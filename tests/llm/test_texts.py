@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -209,6 +210,25 @@ def test_toxicity_of_held_out_and_disguised_insults(spark, documents):
     assert got[120] > 0.5 > got[121] and 0 <= got[122] == got[123] < 0.5
 
 
+def test_toxicity_training_takes_portions_of_text_and_words(monkeypatch):
+    texts = [prose(i, 2000) + " nitwit" * (i % 2) for i in range(200)] + ["", " \n"]  # made up; 1.6 MB
+    toxic = np.arange(202) % 2
+    toxicity.span_hashes(np.zeros(1, np.uint64), np.array([0]), np.array([1]))  # tables that stay
+    tracemalloc.start()
+    machine = toxicity._word_machine(texts, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+    monkeypatch.setattr(toxicity, "TRAIN_BLOCK", 1 << 40)
+    monkeypatch.setattr(toxicity, "TRAIN_WORDS", 1 << 40)
+    whole = toxicity._word_machine(texts, toxic)
+    assert np.allclose(machine.triple_weights, whole.triple_weights, atol=1e-6) and np.isclose(machine.intercept, whole.intercept)
+    monkeypatch.setattr(toxicity, "TRAIN_BLOCK", 1)
+    monkeypatch.setattr(toxicity, "TRAIN_WORDS", 100)
+    least = toxicity._word_machine(texts, toxic)
+    assert np.allclose(machine.triple_weights, least.triple_weights, atol=1e-6) and np.isclose(machine.intercept, least.intercept)
+
+
 def test_triples_bridge_two_inserted_letters():
     data = np.frombuffer(b"nit nixxt nxxit", np.uint8)
     found = [set(), set(), set()]
