churn_train_test_split: number only the rows around the training cut

Symptom: churn_train_test_split wrote 155 MB of shuffle data for a purchases table of 41 MB.
Evidence: the largest exchange, 61 MB, sent the whole customer-week panel to be sorted and numbered, only to find where the first 70% end.
Fix: rows are counted per slice of the seeded hash, and only the slice that holds the cut is sorted and numbered; all other rows are train or test by their slice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 896 -> 779 s, shuffle 1.68 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3696 -> 3052 s, shuffle 10.08 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 834 -> 812 s, shuffle 1.60 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,6 +15,9 @@ customer, not a second aggregation.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from patronlens.functions.aggregates import null_aware_sum
 from patronlens.functions.dates import week_of_year
 from patronlens.operators.ranking import global_row_number
 from patronlens.operators.regression import LogisticFit, fit_logistic
-from patronlens.session import shuffle_partitions
+from patronlens.session import ensure_checkpoint_dir, shuffle_partitions
 from patronlens.sources.purchases import unit_hash
 
 
@@ -172,20 +175,32 @@ def train_test_split(panel: DataFrame, share: float = 0.7, seed: int = 42,
     """Mark exactly ceil(share * N) rows 'train' and the rest 'test'.
 
     Rows are ordered by a seeded hash of the key columns (the keys break
-    ties), numbered with a distributed range rank, and cut. The split depends
-    only on the seed and the key values.
+    ties) and cut. The hash is uniform on [0, 1), so equal-width slices of it
+    are ranges of the order: their row counts tell which slice holds the cut,
+    and only that one has to be sorted and numbered. The panel itself is not
+    exchanged. The split depends only on the seed and the key values.
     """
-    order_key = unit_hash(seed, *[F.col(k) for k in keys])
-    keyed = panel.withColumn("_u", order_key)
-    # The hash is uniform on [0, 1), so equal-width slices of it are ranges of
-    # the order with no sampling pass.
-    slices = F.floor(F.col("_u") * shuffle_partitions(panel.sparkSession))
-    numbered = global_row_number(keyed, [F.col("_u")] + [F.col(k) for k in keys], "_rn",
-                                 total_out="_n", bucket=slices)
+    spark = panel.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = shuffle_partitions(spark)
+    place = F.col("_u") * parts
+    sliced = (panel.withColumn("_u", unit_hash(seed, *[F.col(k) for k in keys]))
+              .withColumn("_slice", F.floor(place)).checkpoint())
+    sizes = sorted(sliced.groupBy("_slice").count().collect())
     # Decimal arithmetic, so ceil(0.7 * 10) is 7 and not 8.
-    cut = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)"))
-    return (numbered.withColumn("split", F.when(F.col("_rn") <= cut, "train").otherwise("test"))
-            .drop("_u", "_rn", "_n"))
+    cut = math.ceil(Decimal(str(share)) * sum(n for _, n in sizes))
+    cut_slice, before, seen = 0, 0, 0
+    for k, n in sizes:
+        if seen < cut:
+            cut_slice, before = k, seen
+        seen += n
+
+    whole = sliced.where(F.col("_slice") != cut_slice).withColumn(
+        "split", F.when(F.col("_slice") < cut_slice, "train").otherwise("test"))
+    numbered = global_row_number(sliced.where(F.col("_slice") == cut_slice), ["_u", *keys], "_rn",
+                                 bucket=F.floor((place - cut_slice) * parts))
+    divided = numbered.withColumn("split", F.when(F.col("_rn") <= cut - before, "train").otherwise("test"))
+    return whole.unionByName(divided.drop("_rn")).drop("_u", "_slice")
 
 
 def fit_churn_model(split_panel: DataFrame, features=LOGIT_FEATURES) -> LogisticFit:

@@ -14,6 +14,7 @@ from patronlens.operators import distributions as dist
 from patronlens.operators.ranking import competition_rank, exact_quantiles, global_ntile, global_row_number
 from patronlens.operators.regression import fit_logistic, fit_ols
 from patronlens.plans import churn, demand, reviews, targeting
+from patronlens.sources.purchases import unit_hash
 
 
 def test_parse_ymd_rejects_impossible_days(spark):
@@ -104,6 +105,31 @@ def test_exact_cut_for_round_shares(spark):
     assert counts["train"] == 7
 
 
+def test_only_rows_near_the_cut_are_numbered(spark, monkeypatch):
+    panel = spark.range(4000).select(F.col("id").alias("custKey"), F.lit(1).alias("week"))
+    number, numbered = churn.global_row_number, []
+    monkeypatch.setattr(churn, "global_row_number",
+                        lambda df, *args, **kw: numbered.append(df.count()) or number(df, *args, **kw))
+    got = churn.train_test_split(panel, 0.7, seed=5)
+    assert 0 < sum(numbered) < 1000
+    # The whole table ordered and cut in one window.
+    order = Window.orderBy(unit_hash(5, F.col("custKey"), F.col("week")), "custKey", "week")
+    plain = panel.withColumn("split", F.when(F.row_number().over(order) <= 2800, "train").otherwise("test"))
+    assert got.columns == plain.columns
+    assert got.exceptAll(plain).count() == 0 and got.count() == 4000
+
+
+def test_split_is_exact_for_repeated_null_and_no_keys(spark):
+    rows = [(None, 1)] * 30 + [(7, None)] * 50 + [(k, 2) for k in range(21)]
+    for some in (rows, [(7, 1)] * 10, [(None, None)], []):
+        panel = spark.createDataFrame(some, "custKey long, week int")
+        got = churn.train_test_split(panel, 0.7)
+        train = -(-7 * len(some) // 10)
+        assert got.where("split = 'train'").count() == train
+        assert got.where("split = 'test'").count() == len(some) - train
+        assert got.drop("split").exceptAll(panel).count() == 0
+
+
 def test_global_ntile_equals_window_ntile(spark):
     for n in (1, 2, 5, 7, 13, 60):
         df = spark.range(n).select(F.col("id"), ((F.col("id") * 37) % 11).alias("score"))
