@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronlens.functions.dates import elapsed_week, month_start, parse_ymd, with_ymd_day, year_start
-from patronlens.session import fresh_path
+from patronlens.session import fresh_path, open_partitions
 
 RAW_SCHEMA = T.StructType([
     T.StructField("custKey", T.LongType()),
@@ -15,6 +15,9 @@ RAW_SCHEMA = T.StructType([
     T.StructField("gross", T.DoubleType()),
 ])
 
+# Years of purchases that one task writes side by side.
+OPEN_YEARS = 20
+
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Read a delimited extract with a header and the declared schema.
@@ -116,7 +119,8 @@ def load_purchases(spark: SparkSession, extract_path: str, output_path: str,
     staged = fresh_path(spark, "purchases-dated")
     with_day(read_delimited(spark, extract_path, sep)).write.parquet(staged)
     typed, quarantine = _split_dated(spark.read.parquet(staged))
-    typed.write.mode("errorifexists").partitionBy("year").parquet(f"{output_path}/purchases")
+    with open_partitions(spark, OPEN_YEARS):
+        typed.write.mode("errorifexists").partitionBy("year").parquet(f"{output_path}/purchases")
     quarantine.write.mode("errorifexists").parquet(f"{output_path}/quarantine")
     back = spark.read.parquet(f"{output_path}/purchases")
     return back.select("custKey", "purchase_day", F.col("year").cast("int").alias("year"),

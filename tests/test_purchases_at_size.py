@@ -1,7 +1,9 @@
 """Purchases in large tables: read once, counted exactly, streamed with little state. All rows are made up for the tests."""
 
 import os
+from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from patronlens.queries import churn
@@ -26,6 +28,23 @@ def test_extract_is_parsed_once(spark, tmp_path, monkeypatch):
     assert read and all(name.endswith(".parquet") for name in read)
 
 
+def test_years_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    own, by, files = spark.conf.get(key), DataFrameWriter.partitionBy, []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *args: files.append(int(spark.conf.get(key))) or by(*args))
+    # More years than files a task may have open, in mixed order; rows that come twice, without a price, or without a day.
+    years = [1980 + 7 * i % 30 for i in range(60)]
+    rows = [(i % 4, f"{y}0105", None if i % 5 == 0 else float(y)) for i, y in enumerate(years)]
+    raw = spark.createDataFrame([*rows, *rows, (1, "junk", 2.0)], purchases.RAW_SCHEMA).coalesce(1)
+    purchases.write_csv_extract(raw, f"{tmp_path}/extract", "\t")
+    typed = purchases.load_purchases(spark, f"{tmp_path}/extract", f"{tmp_path}/typed")
+    got = typed.select("custKey", F.date_format("purchase_day", "yyyyMMdd"), "gross", "year").collect()
+    assert Counter(map(tuple, got)) == Counter((*r, int(r[1][:4])) for r in [*rows, *rows])
+    assert spark.read.parquet(f"{tmp_path}/typed/quarantine").count() == 1
+    assert files == [purchases.OPEN_YEARS] and len(set(years)) > purchases.OPEN_YEARS
+    assert spark.conf.get(key) == own
+
+
 def test_weekly_stream_keeps_no_state(spark, tmp_path):
     table(spark, 5).write.parquet(f"{tmp_path}/landing/a")
     panels.purchases_weekly_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
