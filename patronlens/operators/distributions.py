lifetime_density: compute the customers' lifetimes once

Symptom: lifetime_density took 1336 CPU seconds a GB of purchases and read 66 million rows for a table of 11 million.
Evidence: quartiles, spread and counts of the density each started from the raw purchases again, so the days were parsed and the weekly panel was built twice, and the customer windows ran three times.
Fix: the density keeps the values it is given in a checkpoint, one number for each repeat customer, and takes all its passes over that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 981 -> 513 s, shuffle 1.25 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.23 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4341 -> 2204 s, shuffle 7.48 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 1.35 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 959 -> 600 s, shuffle 1.19 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators.ranking import exact_quantiles
+from patronlens.session import ensure_checkpoint_dir
 
 
 def _assign_bins(x, origin, width, bins: int):
@@ -119,9 +120,12 @@ def gaussian_density(df: DataFrame, value: str, points: int = 512, cut: float =
     Bandwidth ``0.9 min(sd, IQR / 1.34) n^-0.2`` (falling back to sd, then
     |x|, then 1 when that is 0); the grid runs from min - cut h to
     max + cut h. Each distinct value adds its weighted kernel to every grid
-    point, and the sums are combined map-side.
+    point, and the sums are combined map-side. Quartiles, spread and counts
+    are separate passes over the values, so these are kept in a checkpoint
+    and ``df`` is computed once.
     """
-    x = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    ensure_checkpoint_dir(df.sparkSession)
+    x = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull()).checkpoint()
     quart = exact_quantiles(x, "x", [0.25, 0.75]).agg(
         (F.max(F.when(F.col("p") == 0.75, F.col("value")))
          - F.max(F.when(F.col("p") == 0.25, F.col("value")))).alias("_iqr"))

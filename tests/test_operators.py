@@ -311,6 +311,25 @@ def test_gaussian_density_matches_numpy(spark):
     assert [r.density for r in got] == pytest.approx(list(dens), rel=1e-9)
 
 
+def test_density_computes_its_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    once = F.udf(lambda v: computed.add(1) or v, "double").asNondeterministic()
+    values = [None, 1.0, 2.0, 2.0, None, 3.5, 7.0, 8.25]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = sorted(dist.gaussian_density(df.select(once("x").alias("x")), "x", points=16).collect())
+    assert computed.value == len(values)
+    assert got == sorted(dist.gaussian_density(df.where("x IS NOT NULL"), "x", points=16).collect())
+
+
+def test_density_of_equal_and_of_no_values(spark):
+    same = spark.createDataFrame([(0.1,)] * 3, "x double")
+    h = 0.9 * 0.1 * 3 ** -0.2
+    got = sorted(dist.gaussian_density(same, "x", points=3).collect())
+    assert [r.x for r in got] == pytest.approx([0.1 - 3 * h, 0.1, 0.1 + 3 * h])
+    assert got[1].density == pytest.approx(1 / (h * math.sqrt(2 * math.pi)))
+    assert dist.gaussian_density(same.where("x IS NULL"), "x", points=3).collect() == []
+
+
 def test_small_distinct_counts_are_exact(spark):
     rows = [("p1", f"r{i % 37}") for i in range(500)] + [("p2", "x"), ("p2", "x")]
     df = spark.createDataFrame(rows, "asin string, reviewerID string")
